@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logbrook import tables
 from logbrook.functions.access import PARSED_COLUMNS, parse_access_fields
+from logbrook.functions import reference_sql as rsql
 from logbrook.functions.text import decode_utf8, field_at, java_split, split_access_fields, TAB
 from logbrook.operators.counts import count_by, top_n, windowed_count
 from logbrook.operators.sequences import with_previous, with_running_max
@@ -233,3 +234,24 @@ __all__ = ["parse_records", "requests", "access_log_parse", "ip_count", "top_ips
            "error_spike_minutes", "late_event_report", "latency_percentiles_approx",
            "approx_distinct_clients", "approx_heavy_hitter_ips", "client_sessions",
            "traffic_anomaly_minutes", "error_minutes", "spike_filter", "access_ips"]
+
+
+# Reference SQL (DuckDB) of what the field-4 jobs return, over the input tables as views.
+_ACCESS_ONCE = rsql.records_once("topic = 'web.access' AND value IS NOT NULL")
+_ACCESS_FIELDS = (f"SELECT {rsql.utc('timestamp')} AS ts, {rsql.java_split(rsql.utf8_text('value'), 'chr(9)', chr(9))} AS f "
+                  f"FROM {_ACCESS_ONCE}")
+_ACCESS_IPS = f"SELECT ts, f[5] AS ip FROM ({_ACCESS_FIELDS}) WHERE len(f) >= 5"
+
+IP_COUNT_SQL = f"SELECT ip, count(*) AS cnt FROM ({_ACCESS_IPS}) GROUP BY ip"
+
+TOP_IPS_PER_WINDOW_SQL = (
+    "SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, ip) AS INTEGER) AS rank, "
+    "ip, cnt FROM (SELECT to_timestamp((epoch_us(ts) // 10000000 + 1) * 10) AT TIME ZONE 'UTC' AS window_end, ip, "
+    f"count(*) AS cnt FROM ({_ACCESS_IPS}) GROUP BY ALL) QUALIFY rank <= 10")
+
+_LEGACY_ONCE = rsql.records_once("topic = 'web.access.legacy' AND value IS NOT NULL")
+LIVE_IP_SLIDING_COUNT_SQL = (
+    "SELECT to_timestamp((epoch_us(ts) // 10000000 + k) * 10) AT TIME ZONE 'UTC' AS window_end, f[5] AS ip, "
+    "count(*) AS cnt "
+    f"FROM (SELECT {rsql.utc('timestamp')} AS ts, {rsql.java_split(rsql.utf8_text('value'), chr(39) + '//t' + chr(39), '//t')} AS f "
+    f"FROM {_LEGACY_ONCE}), range(1, 4) r(k) WHERE len(f) >= 5 GROUP BY window_end, ip")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logbrook import tables
 from logbrook.functions.records import connection_line, record_summary
+from logbrook.functions.reference_sql import java_split, records_once, utc, utf8_text
 from logbrook.functions.text import decode_utf8, split_access_fields
 from logbrook.functions.unicode import first_invalid_utf8
 from logbrook.operators.counts import top_n
@@ -224,3 +225,85 @@ def archive_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def merge_into_archive(archive_dir: str, batch: DataFrame) -> None:
     """Insert the batch's records whose triple is not yet in the archive table."""
     insert_new(archive_dir, batch.select(*ARCHIVE_COLUMNS), RECORD_ID, partition_by=["topic"])
+
+
+# Reference SQL (DuckDB) of what the archive jobs return, over the input tables as views.
+_P, _O = '"partition"', '"offset"'
+_ONCE = records_once()
+
+DECODE_RECORDS_SQL = (f"SELECT topic, {_P}, {_O}, {utf8_text('key')} AS key, {utf8_text('value')} AS value, "
+                      f"{utc('timestamp')} AS timestamp FROM topic_records")
+
+TOPIC_PARTITION_SCAN_SQL = (f"SELECT {_P}, {_O}, {utf8_text('value')} AS value "
+                            f"FROM {records_once(chr(39).join(['topic = ', 'web.access', ' AND partition % 2 = 0']))}")
+
+PARTITION_OFFSET_RANGES_SQL = (
+    f"SELECT topic, {_P}, min({_O}) AS first_offset, max({_O}) + 1 AS end_offset, "
+    f"count(DISTINCT {_O}) AS records, max({_O}) + 1 - min({_O}) - count(DISTINCT {_O}) AS missing, "
+    f"count(*) - count(DISTINCT {_O}) AS copies FROM topic_records GROUP BY ALL")
+
+OFFSET_GAPS_SQL = (
+    f"SELECT topic, {_P}, prev + 1 AS gap_first, {_O} - 1 AS gap_last, {_O} - prev - 1 AS gap_size FROM ("
+    f"SELECT topic, {_P}, {_O}, lag({_O}) OVER (PARTITION BY topic, {_P} ORDER BY {_O}) AS prev "
+    f"FROM (SELECT DISTINCT topic, {_P}, {_O} FROM topic_records)) WHERE {_O} - prev > 1")
+
+REDELIVERED_RECORDS_SQL = (
+    f"SELECT topic, {_P}, {_O}, count(*) AS copies, count(DISTINCT (key, value, timestamp, timestamp_type, "
+    f"headers)) > 1 AS conflicting FROM topic_records GROUP BY ALL HAVING count(*) > 1")
+
+HOURLY_TOPIC_THROUGHPUT_SQL = (
+    f"SELECT topic, date_trunc('hour', {utc('timestamp')}) AS hour, count(*) AS records, "
+    f"coalesce(sum(octet_length(value)), 0) AS value_bytes, count(*) FILTER (WHERE value IS NULL) AS null_values, "
+    f"count(key) AS keyed FROM {_ONCE} GROUP BY ALL")
+
+PARTITION_SKEW_REPORT_SQL = (
+    "SELECT topic, count(*) AS partitions, sum(n) AS records, max(n) AS max_records, min(n) AS min_records, "
+    "max(n) / (sum(n) / count(*)) AS skew FROM "
+    f"(SELECT topic, {_P}, count(*) AS n FROM {_ONCE} GROUP BY ALL) GROUP BY topic")
+
+HOT_KEYS_PER_TOPIC_SQL = (
+    "SELECT topic, CAST(rank AS INTEGER) AS rank, " + utf8_text("key") + " AS key, records, share FROM ("
+    "SELECT topic, key, records, records / sum(records) OVER (PARTITION BY topic) AS share, "
+    "row_number() OVER (PARTITION BY topic ORDER BY records DESC, key) AS rank FROM "
+    f"(SELECT topic, key, count(*) AS records FROM {records_once('key IS NOT NULL')} GROUP BY ALL)) "
+    "WHERE rank <= 10")
+
+KEY_PARTITION_CONSISTENCY_SQL = (
+    f"SELECT topic, {utf8_text('key')} AS key, count(DISTINCT {_P}) AS partitions, count(*) AS records "
+    f"FROM {records_once('key IS NOT NULL')} GROUP BY topic, key HAVING count(DISTINCT {_P}) >= 2")
+
+OFFSETS_FOR_TIMES_SQL = (
+    f"WITH r AS (SELECT topic, {_P}, {_O}, {utc('timestamp')} AS ts FROM topic_records), "
+    "b AS (SELECT date_trunc('hour', min(ts)) AS lo, date_trunc('hour', max(ts)) AS hi FROM r), "
+    f"h AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS at FROM b), "
+    f"p AS (SELECT DISTINCT topic, {_P} FROM r) "
+    f"SELECT p.topic, p.{_P}, h.at, (SELECT min(r.{_O}) FROM r WHERE r.topic = p.topic AND r.{_P} = p.{_P} "
+    "AND r.ts >= h.at) AS offset FROM p, h")
+
+HEADER_KEY_COUNTS_SQL = (
+    f"WITH h AS (SELECT topic, {_P}, {_O}, unnest(headers) AS h FROM {records_once('len(headers) > 0')}) "
+    f"SELECT topic, h.key AS header_key, count(DISTINCT ({_P}, {_O})) AS records, count(*) AS occurrences, "
+    "count(DISTINCT h.value) AS distinct_values FROM h GROUP BY topic, h.key")
+
+TOPIC_CONNECTION_LOG_SQL = (
+    f"SELECT {_P}, {_O}, CAST({_O} AS VARCHAR) AS url, {utc('timestamp')} AS local_date, "
+    f"CAST({_O} AS VARCHAR) || '-' || strftime({utc('timestamp')}, '%a %b %d %H:%M:%S UTC %Y') AS line "
+    f"FROM {records_once(chr(39).join(['topic = ', 'web.access', '']))}")
+
+GROUP_REPLAY_SUMMARIES_SQL = (
+    f"SELECT CAST({_P} % 3 AS INTEGER) AS reader, {_P}, {_O}, {utf8_text('value')} AS value, "
+    f"'{{partition=' || {_P} || ', offset=' || {_O} || ', value=' || coalesce({utf8_text('value')}, 'null') || '}}' "
+    f"AS line FROM {records_once(chr(39).join(['topic = ', 'web.access', '']))}")
+
+_ACCESS_ROWS = records_once("topic IN ('web.access', 'web.access.legacy') AND value IS NOT NULL")
+ACCESS_SPLIT_FIELDS_SQL = (
+    f"SELECT topic, {_P}, {_O}, CAST(len(fields) AS INTEGER) AS n_fields, fields FROM ("
+    f"SELECT topic, {_P}, {_O}, CASE WHEN topic = 'web.access.legacy' THEN "
+    f"{java_split(utf8_text('value'), chr(39) + '//t' + chr(39), '//t')} ELSE "
+    f"{java_split(utf8_text('value'), 'chr(9)', chr(9))} END AS fields FROM {_ACCESS_ROWS})")
+
+ARCHIVE_DEDUPE_SQL = (f"SELECT topic, {_P}, {_O}, key, value, {utc('timestamp')} AS timestamp, timestamp_type, "
+                      f"headers FROM {_ONCE}")
+
+ARCHIVE_UPSERT_MERGE_SQL = (f"SELECT topic, {_P}, {_O}, key, value, {utc('timestamp')} AS timestamp, "
+                            f"timestamp_type FROM {_ONCE}")

@@ -77,3 +77,39 @@ def stalled_partitions(spark: SparkSession, data_dir: str, idle_minutes: int = 3
     return (j.where((lag > 0) & (idle_us > idle_minutes * 60 * 1_000_000))
             .select(*GROUP_PARTITION, "last_commit_ts", "committed_offset", "end_offset",
                     lag.alias("lag"), F.floor(idle_us / 60_000_000).cast("long").alias("idle_minutes")))
+
+
+# Reference SQL (DuckDB) of what the group jobs return, over the input tables as views.
+_LAST_COMMIT = (
+    "SELECT group_id, topic, \"partition\", committed_offset, timezone('UTC', commit_ts) AS last_commit_ts "
+    "FROM group_commits QUALIFY row_number() OVER (PARTITION BY group_id, topic, \"partition\" "
+    "ORDER BY commit_ts DESC, committed_offset DESC) = 1")
+_ENDS = ("SELECT topic, \"partition\", min(\"offset\") AS first_offset, max(\"offset\") + 1 AS end_offset "
+         "FROM topic_records GROUP BY ALL")
+
+CONSUMER_GROUP_LAG_SQL = (
+    f"SELECT c.group_id, c.topic, c.\"partition\", c.committed_offset, c.last_commit_ts, e.end_offset, "
+    f"e.end_offset - c.committed_offset AS lag FROM ({_LAST_COMMIT}) c LEFT JOIN ({_ENDS}) e "
+    "USING (topic, \"partition\")")
+
+GROUP_RESUME_OFFSETS_SQL = (
+    f"SELECT g.group_id, e.topic, e.\"partition\", CASE WHEN c.committed_offset BETWEEN e.first_offset AND "
+    "e.end_offset THEN c.committed_offset ELSE e.first_offset END AS start_offset, CASE WHEN "
+    "c.committed_offset IS NULL THEN 'no_commit' WHEN c.committed_offset BETWEEN e.first_offset AND e.end_offset "
+    f"THEN 'committed' ELSE 'out_of_range' END AS reason FROM (SELECT DISTINCT group_id, topic FROM group_commits) g "
+    f"JOIN ({_ENDS}) e USING (topic) LEFT JOIN ({_LAST_COMMIT}) c ON c.group_id = g.group_id AND "
+    "c.topic = e.topic AND c.\"partition\" = e.\"partition\"")
+
+COMMIT_REGRESSIONS_SQL = (
+    "SELECT group_id, topic, \"partition\", commit_ts, committed_offset, previous_offset, "
+    "previous_offset - committed_offset AS rewind FROM (SELECT *, lag(committed_offset) OVER (PARTITION BY "
+    "group_id, topic, \"partition\" ORDER BY commit_ts, committed_offset) AS previous_offset FROM "
+    "(SELECT DISTINCT group_id, topic, \"partition\", committed_offset, timezone('UTC', commit_ts) AS commit_ts "
+    "FROM group_commits)) WHERE committed_offset < previous_offset")
+
+STALLED_PARTITIONS_SQL = (
+    f"SELECT c.group_id, c.topic, c.\"partition\", c.last_commit_ts, c.committed_offset, e.end_offset, "
+    "e.end_offset - c.committed_offset AS lag, CAST(floor((epoch_us(a.as_of) - epoch_us(c.last_commit_ts)) / "
+    f"60000000) AS BIGINT) AS idle_minutes FROM ({_LAST_COMMIT}) c JOIN ({_ENDS}) e USING (topic, \"partition\"), "
+    "(SELECT timezone('UTC', max(timestamp)) AS as_of FROM topic_records) a WHERE e.end_offset - c.committed_offset > 0 "
+    "AND epoch_us(a.as_of) - epoch_us(c.last_commit_ts) > 30 * 60000000")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logbrook import tables
 from logbrook.functions.json_check import profile_check
+from logbrook.functions.reference_sql import utf8_text
 from logbrook.functions.text import decode_utf8
 from logbrook.session import new_work_dir
 from logbrook.sources.topics import PROFILES_TOPIC, RECORD_ID, distinct_records, select_topics
@@ -74,3 +75,11 @@ def profile_value_validation(spark: SparkSession, data_dir: str, out_dir: str |
      .write.mode("overwrite").partitionBy("outcome").parquet(out))
     return (spark.read.parquet(out).where(F.col("outcome") == "quarantine")
             .select("partition", "offset", "key", "reason"))
+
+
+# Reference SQL (DuckDB) of the compacted profile state, over the input tables as views.
+COMPACTED_PROFILES_SQL = (
+    f"SELECT {utf8_text('key')} AS key, \"partition\", \"offset\", timezone('UTC', timestamp) AS timestamp, "
+    f"{utf8_text('value')} AS value FROM (SELECT * FROM topic_records WHERE topic = 'user.profiles' AND key IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY key, \"partition\" ORDER BY \"offset\" DESC) = 1) "
+    "QUALIFY row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, \"partition\" DESC) = 1 AND value IS NOT NULL")
