@@ -14,6 +14,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,7 +37,7 @@ def profile_problem(text, key):
     return None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def profile_check(texts: pd.Series, keys: pd.Series) -> pd.Series:
     out = [profile_problem(t, None if k is None or (isinstance(k, float) and k != k) else k)
            for t, k in zip(texts, keys)]

@@ -18,6 +18,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType, StringType
 
 # Ship these helpers to the Python workers by value, so executors need not
 # have this package installed.
@@ -30,7 +31,7 @@ def _fold(text):
     return unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).casefold())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_text(texts: pd.Series) -> pd.Series:
     return texts.map(_fold, na_action="ignore")
 
@@ -45,7 +46,7 @@ def _first_bad(data):
     return -1
 
 
-@pandas_udf("long")
+@pandas_udf(LongType())
 def first_invalid_utf8(values: pd.Series) -> pd.Series:
     """Byte position of the first invalid sequence; -1 when valid, null for null."""
     return values.map(_first_bad, na_action="ignore").astype("Int64")
