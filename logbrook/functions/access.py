@@ -38,9 +38,12 @@ def parse_event_time(text: Column) -> Column:
     return F.coalesce(iso, clf)
 
 
-def parse_access_fields(df: DataFrame, fields: str = "fields") -> DataFrame:
+def parse_access_fields(df: DataFrame, fields: str = "fields", good_only: bool = False) -> DataFrame:
     """Add ``reason`` and the typed request columns (null when quarantined).
 
+    With ``good_only`` the quarantined rows are dropped and the typed columns
+    are left unguarded, which keeps the generated code of later stages small.
+
     The work is staged through columns so that each field is split, parsed
     and checked once; the optimizer keeps stages apart when merging them
     would repeat an expensive expression.
@@ -66,9 +69,11 @@ def parse_access_fields(df: DataFrame, fields: str = "fields") -> DataFrame:
                       & F.col("_duration").isNotNull()), F.lit("bad_number")))
     staged = staged.withColumn("reason", reason)
     good = F.col("reason").isNull()
+    if good_only:
+        staged = staged.where(good)
 
     def keep(c: Column) -> Column:
-        return F.when(good, c)
+        return c if good_only else F.when(good, c)
 
     target = F.get(F.col("_parts"), 1)
     out = staged.select(

@@ -22,7 +22,7 @@ from logbrook.sources.topics import ACCESS_TOPIC, ACCESS_TOPICS, RECORD_ID, sele
 PARSE_COLUMNS = ["topic", "partition", "offset", "reason", *PARSED_COLUMNS]
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, good_only: bool = False) -> DataFrame:
     """Parse access records (any topics given) into one row per record with a reason.
 
     Lines are decoded and split before the deduplicating shuffle, so the
@@ -32,12 +32,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     rec = (select_topics(records, ACCESS_TOPICS).where(F.col("value").isNotNull())
            .select(*RECORD_ID, "timestamp",
                    split_access_fields(decode_utf8("value"), F.col("topic")).alias("fields")))
-    return parse_access_fields(distinct_records(rec))
+    return parse_access_fields(distinct_records(rec), good_only=good_only)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed requests of both access topics, each record once, with record time."""
-    return parse_records(tables.topic_records(spark, data_dir)).where(F.col("reason").isNull())
+    return parse_records(tables.topic_records(spark, data_dir), good_only=True)
 
 
 def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,6 +78,11 @@ def access_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.where(F.size("fields") >= 5).select("timestamp", field_at("fields", 4).alias("ip"))
 
 
+def extract_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field 4 (the client value) of every ``web.access`` record with five or more fields."""
+    return access_ips(spark, data_dir).select("ip")
+
+
 def top_ips_per_window(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` client values with most ``web.access`` records per 10-second window."""
     counts = windowed_count(access_ips(spark, data_dir), "timestamp", "ip", "10 seconds")

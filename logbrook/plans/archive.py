@@ -211,6 +211,22 @@ def archive_columns() -> list[str]:
     return list(ENVELOPE_COLUMNS)
 
 
+def project_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the envelope and keep the payload text of every archived record."""
+    return _records(spark, data_dir).select(decode_utf8("value").alias("value"))
+
+
+def topic_replay(spark: SparkSession, data_dir: str, topic: str = ACCESS_TOPIC) -> DataFrame:
+    """Replay a topic from its earliest offset without saving a position: every run sees it all."""
+    rec = distinct_records(select_topics(_records(spark, data_dir), topic).select(*RECORD_ID, "value"))
+    return rec.select("partition", "offset", decode_utf8("value").alias("value"))
+
+
+def record_metadata(spark: SparkSession, data_dir: str, topic: str = ACCESS_TOPIC) -> DataFrame:
+    """Partition, offset and value of each record, with its ``{partition=.., offset=.., value=..}`` text."""
+    return group_replay_summaries(spark, data_dir, topic).drop("reader")
+
+
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 
 

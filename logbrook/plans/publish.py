@@ -113,3 +113,12 @@ def hdfs_lines_to_topic_receipts(spark: SparkSession, data_dir: str, topic: str
     receipts = written.join(F.broadcast(before), "partition", "left").where(
         F.col("offset") >= F.coalesce("end_offset", F.lit(0)))
     return receipts.select("topic", "partition", "offset", "value")
+
+
+def publish_lines(spark: SparkSession, data_dir: str, topic: str = "landing.all",
+                  target_dir: str | None = None) -> DataFrame:
+    """Publish every line of every landed file as a keyless record; read the topic back."""
+    target = target_dir or new_work_dir(spark, "publish_lines")
+    lines = number_lines(file_lines(tables.landed_files(spark, data_dir)))
+    append_records(assign_offsets(lines, "seq", 1), target, topic)
+    return read_back(spark, target, topic).select("topic", "key", "value")

@@ -37,17 +37,18 @@ def _print_top(df: DataFrame, key: str, batch_id: int, n: int = 10) -> None:
 
 # -- replay and positions ---------------------------------------------------------------
 
-def replay_topic(spark: SparkSession, table_dir: str, topic: str, state_dir: str,
+def replay_topic(spark: SparkSession, table_dir: str, topic: str | list[str], state_dir: str,
                  trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
-    """Replay a topic from saved progress (or from the earliest offset with a new state folder).
+    """Replay one or more topics as one stream from saved progress.
 
-    Returns every row emitted so far with its ``batch_id``.
+    A new state folder starts at the earliest offset.  Returns every row
+    emitted so far with its ``batch_id``.
     """
     stream = read_topic_stream(spark, table_dir, topic).select(
-        "partition", "offset", decode_utf8("value").alias("value"))
+        "topic", "partition", "offset", decode_utf8("value").alias("value"))
     out = f"{state_dir}/out"
     _await(run(stream, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b), trigger=trigger))
-    return read_batches(spark, out, "partition INT, offset BIGINT, value STRING")
+    return read_batches(spark, out, "topic STRING, partition INT, offset BIGINT, value STRING")
 
 
 def subscribe_latest(spark: SparkSession, table_dir: str, topics: list[str], state_dir: str,
