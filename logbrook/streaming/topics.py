@@ -52,28 +52,43 @@ def _end_offsets(spark: SparkSession, table_dir: str, topics: list[str]) -> Data
 
 
 def latest_start(spark: SparkSession, table_dir: str, topics: list[str], state_dir: str) -> DataFrame:
-    """Per partition, the first offset to read when starting at ``latest``.
-
-    At first start the current end offset of every partition is saved under
-    ``state_dir``; later starts reuse the saved positions, so a restart never
-    jumps to the end again.  Partitions created later start at their first
-    record.
+    """The backlog present at first start, to be skipped when starting at ``latest``.
+
+    At first start the end offset of every partition and the data files that
+    hold the backlog are saved under ``state_dir``; later starts reuse them,
+    so a restart never jumps to the end again.  On a topic table the backlog
+    is skipped by file (records appended later may carry any offset and
+    still count as new); the saved end offsets are the positions a broker
+    source would start from (``startingOffsets`` of the Kafka source).
     """
-    path = f"{state_dir}/start_offsets"
+    path, ends = f"{state_dir}/start_files", f"{state_dir}/start_offsets"
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    _end_offsets(spark, table_dir, topics).write.mode("overwrite").parquet(path)
+    _end_offsets(spark, table_dir, topics).write.mode("overwrite").parquet(ends)
+    try:
+        files = (spark.read.schema(TOPIC_TABLE_SCHEMA).parquet(table_dir)
+                 .select(F.col("_metadata.file_path").alias("file_path")).distinct())
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        files = spark.createDataFrame([], "file_path STRING")
+    files.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def from_positions(stream: DataFrame, starts: DataFrame) -> DataFrame:
-    """Keep records at or after their partition's start offset (a stream-static join)."""
-    joined = stream.join(F.broadcast(starts), ["topic", "partition"], "left")
-    return joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))) \
-                 .drop("start_offset")
+#: Largest backlog file list that is broadcast into the stream's tasks.
+BROADCAST_MAX_FILES = 200_000
+
+
+def from_positions(stream: DataFrame, backlog_files: DataFrame) -> DataFrame:
+    """Drop the records of the saved backlog files (a stream-static anti-join)."""
+    tagged = stream.withColumn("file_path", F.col("_metadata.file_path"))
+    if backlog_files.count() <= BROADCAST_MAX_FILES:
+        backlog_files = F.broadcast(backlog_files)
+    return tagged.join(backlog_files, "file_path", "left_anti").drop("file_path")
 
 
 def run(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None] | None = None,
