@@ -57,8 +57,17 @@ def even_partitions() -> Column:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record triple; copies of a triple are identical, any is kept."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per record triple; copies of a triple are identical, any is kept.
+
+    Because copies agree in every column, a plain ``distinct`` over the
+    projected columns is the same as deduplicating on the triple, and it runs
+    as a hash aggregate (partial and final) instead of sorting the records.
+    The input must include the triple.
+    """
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"records lack {missing}")
+    return records.distinct()
 
 
 def decode_envelope(records: DataFrame) -> DataFrame:
