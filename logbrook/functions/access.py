@@ -69,15 +69,13 @@ def parse_access_fields(df: DataFrame, fields: str = "fields", good_only: bool =
                       & F.col("_duration").isNotNull()), F.lit("bad_number")))
     staged = staged.withColumn("reason", reason)
     good = F.col("reason").isNull()
-    if good_only:
-        staged = staged.where(good)
 
     def keep(c: Column) -> Column:
         return c if good_only else F.when(good, c)
 
     target = F.get(F.col("_parts"), 1)
-    out = staged.select(
-        *[c for c in df.columns if c != fields], "reason",
+    parsed = F.struct(
+        F.col("reason"),
         keep(f[0]).alias("request_id"),
         keep(F.col("_time")).alias("event_time"),
         keep(f[2]).alias("vhost"),
@@ -89,4 +87,8 @@ def parse_access_fields(df: DataFrame, fields: str = "fields", good_only: bool =
         keep(F.when(f[7] != "-", f[7])).alias("referer"),
         keep(f[8]).alias("user_agent"),
         keep(F.col("_duration")).alias("duration_ms"))
-    return out
+    # The parsed row is emitted through a one-row generator: filters that
+    # later jobs put on the parsed columns then stay above it instead of
+    # being pushed down and re-expanded into every use of the split fields.
+    out = staged.select(*[c for c in df.columns if c != fields], F.inline(F.array(parsed)))
+    return out.where(F.col("reason").isNull()) if good_only else out
