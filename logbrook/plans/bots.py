@@ -32,7 +32,10 @@ FEATURES = ["log_requests", "path_ratio", "log_vhosts", "log_agents", "share_4xx
 def client_features(req: DataFrame) -> DataFrame:
     """One row per client IP with numeric behaviour features."""
     n = F.count(F.lit(1))
-    share = lambda cond: F.avg(F.when(cond, 1.0).otherwise(0.0))
+
+    def share(cond):
+        return F.avg(F.when(cond, 1.0).otherwise(0.0))
+
     agg = req.groupBy("client_ip").agg(
         n.alias("requests"),
         F.approx_count_distinct("path", 0.02).alias("paths"),
