@@ -181,10 +181,10 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, support: float =
     keeps one counter per distinct value it sees (spilling when needed) and a
     hot value costs one row per task in the shuffle.
     """
-    counts = count_by(access_ips(spark, data_dir).select("ip"), "ip")
-    total = counts.agg(F.sum("cnt").alias("n"))
-    return (counts.join(F.broadcast(total), F.col("cnt") >= F.col("n") * support)
-            .select("ip", F.col("cnt").alias("cnt_est")))
+    counts = count_by(access_ips(spark, data_dir).select("ip"), "ip").persist()
+    # One scalar: the number of kept records, the base of the support threshold.
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
+    return counts.where(F.col("cnt") >= F.lit(total * support)).select("ip", F.col("cnt").alias("cnt_est"))
 
 
 #: Session gap: a longer pause in a client's requests starts a new session.
