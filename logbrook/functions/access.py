@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from logbrook.functions.text import field_at
 
-ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 ISO_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-CLF_TIME_SHAPE = r"^\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} \+0000$"
+CLF_TIME_SHAPE = r"^\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} \+0000\z"
 CLF_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss '+0000'"
-REQUEST_SHAPE = r"^[^ ]+ [^ ]+ [^ ]+$"
+REQUEST_SHAPE = r"^[^ ]+ [^ ]+ [^ ]+\z"
 
 PARSED_COLUMNS = ["request_id", "event_time", "vhost", "method", "path", "client_ip", "status",
                   "bytes", "referer", "user_agent", "duration_ms"]
@@ -57,9 +57,9 @@ def parse_access_fields(df: DataFrame, fields: str = "fields", good_only: bool =
         f[3].rlike(REQUEST_SHAPE).alias("_request_ok"),
         F.split(f[3], " ").alias("_parts"),
         F.trim(f[4]).alias("_client"),
-        (f[5].rlike(r"^[0-9]{1,9}$") & f[5].try_cast("int").between(100, 599)).alias("_status_ok"),
-        F.when(f[6].rlike(r"^[0-9]+$"), F.try_to_number(f[6], F.lit("9" * 18)).cast("long")).alias("_bytes"),
-        F.when(f[9].rlike(r"^[0-9]+$"), F.try_to_number(f[9], F.lit("9" * 18)).cast("long")).alias("_duration"))
+        (f[5].rlike(r"^[0-9]{1,9}\z") & f[5].try_cast("int").between(100, 599)).alias("_status_ok"),
+        F.when(f[6].rlike(r"^[0-9]+\z"), f[6].try_cast("long")).alias("_bytes"),
+        F.when(f[9].rlike(r"^[0-9]+\z"), f[9].try_cast("long")).alias("_duration"))
     reason = (F.when(F.col("_n") < 10, F.lit("short"))
               .when(F.col("_n") > 10, F.lit("long"))
               .when(F.col("_time").isNull(), F.lit("bad_time"))

@@ -215,7 +215,11 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("vhost").alias("vhosts")))
 
 
-def traffic_anomaly_minutes(spark: SparkSession, data_dir: str, z_min: float = 3.0) -> DataFrame:
+#: Length of the baseline before each minute, in minutes.
+BASELINE_MINUTES = 60
+
+
+def traffic_anomaly_minutes(spark: SparkSession, data_dir: str, z_min: int = 3) -> DataFrame:
     """Host minutes whose requests are at least 3 standard deviations above the previous hour."""
     per_minute = (requests(spark, data_dir)
                   .groupBy("vhost", F.date_trunc("minute", "event_time").alias("minute"))
@@ -224,14 +228,25 @@ def traffic_anomaly_minutes(spark: SparkSession, data_dir: str, z_min: float = 3
     minutes = span.select("vhost", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
     filled = (minutes.join(per_minute, ["vhost", "minute"], "left")
               .withColumn("requests", F.coalesce("requests", F.lit(0)).cast("long")))
-    w = Window.partitionBy("vhost").orderBy("minute").rowsBetween(-60, -1)
-    stats = (filled.withColumn("_n", F.count(F.lit(1)).over(w))
-             .withColumn("baseline_mean", F.avg("requests").over(w).cast("double"))
-             .withColumn("baseline_std", F.stddev_pop("requests").over(w).cast("double")))
-    z = (F.col("requests") - F.col("baseline_mean")) / F.col("baseline_std")
-    return (stats.where((F.col("_n") == 60) & (F.col("baseline_std") > 0))
-            .withColumn("z", z).where(F.col("z") >= z_min)
-            .select("vhost", "minute", "requests", "baseline_mean", "baseline_std", "z"))
+    w = Window.partitionBy("vhost").orderBy("minute").rowsBetween(-BASELINE_MINUTES, -1)
+    exact = "decimal(38,0)"
+    r = F.col("requests").cast(exact)
+    stats = (filled.withColumn("_k", F.count(F.lit(1)).over(w))
+             .withColumn("_s1", F.sum(r).over(w).cast(exact))
+             .withColumn("_s2", F.sum(r * r).over(w).cast(exact)))
+    # With n = 60, s1 = sum and s2 = sum of squares of the baseline:
+    # std = sqrt(n*s2 - s1^2) / n and z = (n*r - s1) / sqrt(n*s2 - s1^2), so
+    # "std > 0 and z >= z_min" is decided exactly in integers.
+    n = F.lit(BASELINE_MINUTES).cast(exact)
+    spread = n * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    excess = n * r - F.col("_s1")
+    cond = ((F.col("_k") == BASELINE_MINUTES) & (spread > 0) & (excess >= 0)
+            & (excess * excess >= F.lit(z_min * z_min) * spread))
+    return (stats.where(cond).select(
+        "vhost", "minute", "requests",
+        (F.col("_s1").cast("double") / BASELINE_MINUTES).alias("baseline_mean"),
+        (F.sqrt(spread.cast("double")) / BASELINE_MINUTES).alias("baseline_std"),
+        (excess.cast("double") / F.sqrt(spread.cast("double"))).alias("z")))
 
 
 __all__ = ["parse_records", "requests", "access_log_parse", "ip_count", "top_ips_per_window",
@@ -260,3 +275,100 @@ LIVE_IP_SLIDING_COUNT_SQL = (
     "count(*) AS cnt "
     f"FROM (SELECT {rsql.utc('timestamp')} AS ts, {rsql.java_split(rsql.utf8_text('value'), chr(39) + '//t' + chr(39), '//t')} AS f "
     f"FROM {_LEGACY_ONCE}), range(1, 4) r(k) WHERE len(f) >= 5 GROUP BY window_end, ip")
+
+
+def _field(i: int) -> str:
+    return f"f[{i + 1}]"
+
+
+_ACCESS_BOTH = rsql.records_once("topic IN ('web.access', 'web.access.legacy') AND value IS NOT NULL")
+_SPLIT = (f"CASE WHEN topic = 'web.access.legacy' THEN {rsql.java_split('text', chr(39) + '//t' + chr(39), '//t')} "
+          f"ELSE {rsql.java_split('text', 'chr(9)', chr(9))} END")
+_TIME = (f"CASE WHEN regexp_full_match({_field(1)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+         f"THEN try_strptime({_field(1)}, '%Y-%m-%d %H:%M:%S') "
+         f"WHEN regexp_full_match({_field(1)}, '[0-9]{{2}}/[A-Z][a-z]{{2}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+]0000') "
+         f"THEN try_strptime({_field(1)}, '%d/%b/%Y:%H:%M:%S +0000') END")
+_REASON = (
+    f"CASE WHEN len(f) < 10 THEN 'short' WHEN len(f) > 10 THEN 'long' WHEN t IS NULL THEN 'bad_time' "
+    f"WHEN NOT regexp_full_match({_field(3)}, '[^ ]+ [^ ]+ [^ ]+') THEN 'bad_request' "
+    f"WHEN trim({_field(4)}, ' ') = '' THEN 'no_client' "
+    f"WHEN NOT (regexp_full_match({_field(5)}, '[0-9]{{1,9}}') AND TRY_CAST({_field(5)} AS INTEGER) BETWEEN 100 AND 599) "
+    f"OR NOT ({_field(6)} = '-' OR (regexp_full_match({_field(6)}, '[0-9]+') AND TRY_CAST({_field(6)} AS BIGINT) IS NOT NULL)) "
+    f"OR NOT (regexp_full_match({_field(9)}, '[0-9]+') AND TRY_CAST({_field(9)} AS BIGINT) IS NOT NULL) THEN 'bad_number' END")
+
+_PARSED = (
+    "SELECT topic, \"partition\", \"offset\", reason, "
+    f"CASE WHEN reason IS NULL THEN {_field(0)} END AS request_id, CASE WHEN reason IS NULL THEN t END AS event_time, "
+    f"CASE WHEN reason IS NULL THEN {_field(2)} END AS vhost, "
+    f"CASE WHEN reason IS NULL THEN split_part({_field(3)}, ' ', 1) END AS method, "
+    f"CASE WHEN reason IS NULL THEN split_part(split_part({_field(3)}, ' ', 2), '?', 1) END AS path, "
+    f"CASE WHEN reason IS NULL THEN trim({_field(4)}, ' ') END AS client_ip, "
+    f"CASE WHEN reason IS NULL THEN CAST({_field(5)} AS INTEGER) END AS status, "
+    f"CASE WHEN reason IS NULL AND {_field(6)} <> '-' THEN CAST({_field(6)} AS BIGINT) END AS bytes, "
+    f"CASE WHEN reason IS NULL THEN nullif({_field(7)}, '-') END AS referer, "
+    f"CASE WHEN reason IS NULL THEN {_field(8)} END AS user_agent, "
+    f"CASE WHEN reason IS NULL THEN CAST({_field(9)} AS BIGINT) END AS duration_ms, ts FROM ("
+    f"SELECT *, {_REASON} AS reason FROM (SELECT *, {_TIME} AS t FROM ("
+    f"SELECT topic, \"partition\", \"offset\", {rsql.utc('timestamp')} AS ts, {_SPLIT} AS f FROM ("
+    f"SELECT topic, \"partition\", \"offset\", timestamp, {rsql.utf8_text('value')} AS text FROM {_ACCESS_BOTH}))))")
+
+#: Every access record once, with its quarantine reason and (for good rows) typed fields.
+ACCESS_LOG_PARSE_SQL = f"SELECT * EXCLUDE (ts) FROM ({_PARSED})"
+
+_GOOD = f"(SELECT * FROM ({_PARSED}) WHERE reason IS NULL)"
+
+STATUS_CLASS_PER_MINUTE_SQL = (
+    "SELECT vhost, date_trunc('minute', event_time) AS minute, (status // 100) || 'xx' AS status_class, "
+    f"count(*) AS requests FROM {_GOOD} GROUP BY ALL")
+
+TOP_PATHS_PER_VHOST_SQL = (
+    "SELECT vhost, CAST(row_number() OVER (PARTITION BY vhost ORDER BY requests DESC, path) AS INTEGER) AS rank, "
+    f"path, requests, clients FROM (SELECT vhost, path, count(*) AS requests, count(DISTINCT client_ip) AS clients "
+    f"FROM {_GOOD} GROUP BY ALL) QUALIFY rank <= 10")
+
+VHOST_HOURLY_TRAFFIC_SQL = (
+    "SELECT vhost, date_trunc('hour', event_time) AS hour, count(*) AS requests, coalesce(sum(bytes), 0) AS bytes, "
+    "count(DISTINCT client_ip) AS clients, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors, "
+    f"avg(duration_ms) AS mean_duration_ms FROM {_GOOD} GROUP BY ALL")
+
+ERROR_SPIKE_MINUTES_SQL = (
+    "SELECT vhost, minute, requests, errors, errors / requests AS error_share FROM (SELECT vhost, "
+    "date_trunc('minute', event_time) AS minute, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 500 "
+    f"AND 599) AS errors FROM {_GOOD} GROUP BY ALL) WHERE requests >= 20 AND errors / requests >= 0.05")
+
+LATE_EVENT_REPORT_SQL = (
+    "SELECT topic, date_trunc('hour', ts) AS hour, count(*) AS records, "
+    "count(*) FILTER (WHERE epoch_us(ts) - epoch_us(event_time) > 600000000) AS late, "
+    "count(*) FILTER (WHERE epoch_us(event_time) - epoch_us(ts) > 60000000) AS ahead, "
+    "CAST(max(floor((epoch_us(ts) - epoch_us(event_time)) / 1000000)) FILTER (WHERE epoch_us(ts) - "
+    f"epoch_us(event_time) > 600000000) AS BIGINT) AS max_lag_seconds FROM {_GOOD} GROUP BY ALL")
+
+CLIENT_SESSIONS_SQL = (
+    "SELECT client_ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests, "
+    "count(DISTINCT path) AS paths, count(DISTINCT vhost) AS vhosts FROM (SELECT *, sum(new) OVER (PARTITION BY "
+    "client_ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM (SELECT *, CASE WHEN lag(event_time) OVER w "
+    "IS NULL OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new "
+    f"FROM {_GOOD} WINDOW w AS (PARTITION BY client_ip ORDER BY event_time))) GROUP BY client_ip, sid")
+
+REQUESTS_BY_NETWORK_SQL = (
+    "WITH c AS (SELECT client_ip, count(*) AS n, CASE WHEN regexp_full_match(client_ip, "
+    "'[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}') AND list_max(list_transform(string_split(client_ip, '.'), "
+    "lambda x: CAST(x AS INTEGER))) <= 255 THEN list_reduce(list_transform(string_split(client_ip, '.'), "
+    "lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END AS num "
+    f"FROM {_GOOD} GROUP BY client_ip), m AS (SELECT c.client_ip, c.n, arg_min(r.range_id, (r.last_num - r.first_num, "
+    "r.range_id)) AS range_id FROM c LEFT JOIN ip_ranges r ON c.num BETWEEN r.first_num AND r.last_num "
+    "GROUP BY c.client_ip, c.n) SELECT m.range_id, r.cidr, r.owner, r.country, sum(m.n) AS requests, "
+    "count(*) AS clients FROM m LEFT JOIN ip_ranges r USING (range_id) GROUP BY ALL")
+
+TRAFFIC_ANOMALY_MINUTES_SQL = (
+    "WITH pm AS (SELECT vhost, date_trunc('minute', event_time) AS minute, count(*) AS requests FROM "
+    f"{_GOOD} GROUP BY ALL), span AS (SELECT vhost, min(minute) AS lo, max(minute) AS hi FROM pm GROUP BY vhost), "
+    "allm AS (SELECT vhost, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM span), "
+    "f AS (SELECT a.vhost, a.minute, coalesce(pm.requests, 0) AS requests FROM allm a LEFT JOIN pm USING (vhost, minute)), "
+    "s AS (SELECT *, count(*) OVER w AS k, CAST(sum(requests) OVER w AS HUGEINT) AS s1, "
+    "CAST(sum(requests * requests) OVER w AS HUGEINT) AS s2 FROM f WINDOW w AS (PARTITION BY vhost ORDER BY minute "
+    "ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)), d AS (SELECT *, 60 * s2 - s1 * s1 AS spread, "
+    "60 * CAST(requests AS HUGEINT) - s1 AS excess FROM s) "
+    "SELECT vhost, minute, requests, CAST(s1 AS DOUBLE) / 60 AS baseline_mean, sqrt(CAST(spread AS DOUBLE)) / 60 "
+    "AS baseline_std, CAST(excess AS DOUBLE) / sqrt(CAST(spread AS DOUBLE)) AS z FROM d WHERE k = 60 AND spread > 0 "
+    "AND excess >= 0 AND excess * excess >= 9 * spread")

@@ -47,9 +47,10 @@ def test_reasons_in_order(spark):
 
 
 def test_number_checks(spark):
-    got = parse(spark, [line(f5="600"), line(f6="12x"), line(f9="-"), line(f6="123", f7="http://r/x")])
-    assert [got[i].reason for i in range(3)] == ["bad_number"] * 3
-    assert got[3].reason is None and got[3].bytes == 123 and got[3].referer == "http://r/x"
+    got = parse(spark, [line(f5="600"), line(f6="12x"), line(f9="-"), line(f9="12\r"), line(f5=" 200"),
+                        line(f6="123", f7="http://r/x")])
+    assert [got[i].reason for i in range(5)] == ["bad_number"] * 5
+    assert got[5].reason is None and got[5].bytes == 123 and got[5].referer == "http://r/x"
 
 
 def test_trailing_separators_make_a_short_line(spark):
