@@ -264,6 +264,8 @@ _ACCESS_IPS = f"SELECT ts, f[5] AS ip FROM ({_ACCESS_FIELDS}) WHERE len(f) >= 5"
 
 IP_COUNT_SQL = f"SELECT ip, count(*) AS cnt FROM ({_ACCESS_IPS}) GROUP BY ip"
 
+EXTRACT_FIELD_SQL = f"SELECT ip FROM ({_ACCESS_IPS})"
+
 TOP_IPS_PER_WINDOW_SQL = (
     "SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, ip) AS INTEGER) AS rank, "
     "ip, cnt FROM (SELECT to_timestamp((epoch_us(ts) // 10000000 + 1) * 10) AT TIME ZONE 'UTC' AS window_end, ip, "

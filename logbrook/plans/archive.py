@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logbrook import tables
 from logbrook.functions.records import connection_line, record_summary
-from logbrook.functions.reference_sql import java_split, records_once, utc, utf8_text
+from logbrook.functions.reference_sql import VALID_SEQUENCE, java_split, records_once, utc, utf8_text, utf8_tokens
 from logbrook.functions.text import decode_utf8, split_access_fields
 from logbrook.functions.unicode import first_invalid_utf8
 from logbrook.operators.counts import top_n
@@ -323,3 +323,30 @@ ARCHIVE_DEDUPE_SQL = (f"SELECT topic, {_P}, {_O}, key, value, {utc('timestamp')}
 
 ARCHIVE_UPSERT_MERGE_SQL = (f"SELECT topic, {_P}, {_O}, key, value, {utc('timestamp')} AS timestamp, "
                             f"timestamp_type FROM {_ONCE}")
+
+_TOKENS = "tk"
+INVALID_UTF8_RECORDS_SQL = (
+    f"SELECT topic, {_P}, {_O}, field, CAST(len(array_to_string({_TOKENS}[1:list_position(ok, false) - 1], '')) / 2 "
+    "AS BIGINT) AS first_bad_byte, byte_length FROM (SELECT *, list_transform(tk, lambda t: regexp_full_match(t, "
+    f"'{VALID_SEQUENCE}')) AS ok FROM (SELECT topic, {_P}, {_O}, f.field AS field, octet_length(f.b) AS byte_length, "
+    f"{utf8_tokens('f.b')} AS tk FROM (SELECT topic, {_P}, {_O}, unnest([{{'field': 'key', 'b': key}}, "
+    f"{{'field': 'value', 'b': value}}]) AS f FROM {_ONCE}) WHERE f.b IS NOT NULL)) WHERE NOT list_bool_and(ok)")
+
+_AFTER_NOON = "topic = 'web.access' AND timestamp >= TIMESTAMPTZ '2026-03-02 12:00:00+00'"
+TOPIC_APPENDED_SQL = f"SELECT {_P}, {_O}, {utf8_text('value')} AS value FROM {records_once(_AFTER_NOON)}"
+
+TOPIC_ARCHIVE_STREAM_SQL = (f"SELECT topic, {_P}, {_O}, key, value, {utc('timestamp')} AS timestamp, timestamp_type, "
+                            f"CAST({utc('timestamp')} AS DATE) AS day FROM {_ONCE}")
+
+PROJECT_VALUE_SQL = f"SELECT {utf8_text('value')} AS value FROM topic_records"
+
+TOPIC_REPLAY_SQL = (f"SELECT {_P}, {_O}, {utf8_text('value')} AS value "
+                    f"FROM {records_once(chr(39).join(['topic = ', 'web.access', '']))}")
+
+TOPIC_STREAM_SQL = (f"SELECT {_P}, {_O}, {utf8_text('value')} AS value "
+                    f"FROM {records_once(chr(39).join(['topic = ', 'notes.text_a', '']))}")
+
+TOPIC_UNION_SQL = (f"SELECT topic, {_P}, {_O}, {utf8_text('value')} AS value "
+                   f"FROM {records_once(chr(39) + 'notes.text_a' + chr(39) + ' = topic OR topic = ' + chr(39) + 'notes.text_b' + chr(39))}")
+
+RECORD_METADATA_SQL = f"SELECT * EXCLUDE (reader) FROM ({GROUP_REPLAY_SUMMARIES_SQL})"

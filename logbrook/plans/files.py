@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbrook import tables
+from logbrook.functions.reference_sql import VALID_SEQUENCE, utf8_text, utf8_tokens
 from logbrook.session import new_work_dir
 from logbrook.sources.files import file_lines, line_end_style, split_lines
 
@@ -62,3 +63,37 @@ def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     j = files.join(originals, "digest")
     return (j.where((F.col("path") != F.col("o.path")) & (F.col("content") == F.col("o.content")))
             .select("path", F.col("o.path").alias("original_path"), "size_bytes"))
+
+
+# Reference SQL (DuckDB) of the landed-file jobs, over the input tables as views.
+def landed_lines_sql(where: str = "TRUE") -> str:
+    text = f"regexp_replace({utf8_text('content')}, '^\\x{{FEFF}}', '')"
+    split = (f"CASE WHEN t = '' THEN []::VARCHAR[] ELSE string_split_regex(regexp_replace(t, '(\\r\\n|\\r|\\n)$', ''), "
+             f"'\\r\\n|\\r|\\n') END")
+    return (f"SELECT path, CAST(generate_subscripts(l, 1) AS BIGINT) AS line_no, unnest(l) AS value FROM "
+            f"(SELECT path, {split} AS l FROM (SELECT path, {text} AS t FROM landed_files WHERE {where}))")
+
+
+LANDED_LINES_SQL = landed_lines_sql()
+
+FILE_LINES_NUMBERED_SQL = (
+    "SELECT path, line_no, row_number() OVER (ORDER BY path, line_no) - 1 AS seq, value "
+    f"FROM ({LANDED_LINES_SQL})")
+
+FILE_INGEST_MANIFEST_SQL = (
+    "SELECT path, CAST(coalesce(n, 0) AS BIGINT) AS lines, octet_length(content) AS bytes, "
+    "substr(hex(content), 1, 6) = 'EFBBBF' AS has_bom, CASE WHEN kinds = 0 THEN 'none' WHEN kinds > 1 THEN 'mixed' "
+    "WHEN crlf > 0 THEN 'crlf' WHEN cr > 0 THEN 'cr' ELSE 'lf' END AS line_ends, NOT coalesce(list_bool_and("
+    f"list_transform({utf8_tokens('content')}, lambda t: regexp_full_match(t, '{VALID_SEQUENCE}'))), TRUE) "
+    "AS has_invalid, coalesce(starts_with(first_line, 'request_id' || chr(9)), FALSE) AS has_header FROM ("
+    "SELECT *, (crlf > 0)::INT + (cr > 0)::INT + (lf > 0)::INT AS kinds FROM (SELECT f.path, f.content, "
+    "len(regexp_extract_all(txt, '\\r\\n')) AS crlf, len(regexp_extract_all(txt, '\\r')) - "
+    "len(regexp_extract_all(txt, '\\r\\n')) AS cr, len(regexp_extract_all(txt, '\\n')) - "
+    "len(regexp_extract_all(txt, '\\r\\n')) AS lf, l.n, l.first_line FROM (SELECT path, content, "
+    f"{utf8_text('content')} AS txt FROM landed_files) f LEFT JOIN (SELECT path, count(*) AS n, "
+    f"arg_min(value, line_no) AS first_line FROM ({LANDED_LINES_SQL}) GROUP BY path) l USING (path)))")
+
+DUPLICATE_LANDED_FILES_SQL = (
+    "SELECT path, original_path, size_bytes FROM (SELECT path, size_bytes, arg_min(path, (modified_ts, path)) "
+    "OVER (PARTITION BY content) AS original_path FROM landed_files WHERE octet_length(content) > 0) "
+    "WHERE path <> original_path")

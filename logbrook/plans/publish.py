@@ -15,7 +15,8 @@ from logbrook import tables
 from logbrook.functions.records import md5_partition
 from logbrook.functions.text import decode_utf8
 from logbrook.operators.sequences import number_rows
-from logbrook.plans.files import number_lines
+from logbrook.functions.reference_sql import records_once, utf8_text
+from logbrook.plans.files import LANDED_LINES_SQL, landed_lines_sql, number_lines
 from logbrook.session import new_work_dir
 from logbrook.sinks.topic_table import append_records, assign_offsets, end_offsets_snapshot, read_back
 from logbrook.sources.files import file_lines
@@ -122,3 +123,25 @@ def publish_lines(spark: SparkSession, data_dir: str, topic: str = "landing.all"
     lines = number_lines(file_lines(tables.landed_files(spark, data_dir)))
     append_records(assign_offsets(lines, "seq", 1), target, topic)
     return read_back(spark, target, topic).select("topic", "key", "value")
+
+
+# Reference SQL (DuckDB) of the publishing jobs, over the input tables as views.
+_ACCESS_SEQ = ("SELECT row_number() OVER (ORDER BY \"partition\", \"offset\") - 1 AS seq, "
+               f"{utf8_text('value')} AS value FROM {records_once(chr(39).join(['topic = ', 'web.access', '']))}")
+
+PUBLISH_ROUND_ROBIN_SQL = (f"SELECT CAST(seq % 4 AS INTEGER) AS \"partition\", seq // 4 AS \"offset\", value "
+                           f"FROM ({_ACCESS_SEQ})")
+
+PUBLISH_RANDOM_PARTITION_SQL = (
+    "SELECT CAST(CAST('0x' || substr(md5('42:' || seq), 1, 8) AS BIGINT) % 5 AS INTEGER) AS \"partition\", value "
+    f"FROM ({_ACCESS_SEQ})")
+
+HDFS_LINES_TO_TOPIC_ECHO_SQL = (f"SELECT sink, value FROM ({landed_lines_sql(chr(39).join(['path LIKE ', 'hdfs://%', '']))}), "
+                                "(VALUES ('topic'), ('echo')) s(sink)")
+
+LOCAL_LINES_TO_TOPIC_ECHO_SQL = (f"SELECT sink, value FROM ({landed_lines_sql(chr(39).join(['path LIKE ', 'file:///%', '']))}), "
+                                 "(VALUES ('topic'), ('echo')) s(sink)")
+
+PUBLISH_LINES_SQL = f"SELECT 'landing.all' AS topic, CAST(NULL AS VARCHAR) AS key, value FROM ({LANDED_LINES_SQL})"
+
+INCREMENTAL_FILE_INGEST_SQL = f"SELECT path, line_no, value FROM ({LANDED_LINES_SQL})"
