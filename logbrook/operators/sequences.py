@@ -26,19 +26,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_col: str,
                   bucket: Column, name: str = "prev") -> DataFrame:
     """Add the previous ``order_col`` value within each key (null for the first).
 
-    ``bucket`` must not decrease along ``order_col`` within a key.
+    ``bucket`` must not decrease along ``order_col`` within a key.  The
+    per-bucket table is derived from the bucket-partitioned rows themselves,
+    so both branches share one shuffle of the input and it is read once.
     """
-    b = df.withColumn("_bucket", bucket)
-    local = b.withColumn(
-        "_prev_local",
-        F.lag(order_col).over(Window.partitionBy(*keys, "_bucket").orderBy(order_col)))
-    edges = (b.groupBy(*keys, "_bucket").agg(F.max(order_col).alias("_bmax"))
+    w_bucket = Window.partitionBy(*keys, "_bucket")
+    local = (df.withColumn("_bucket", bucket)
+             .withColumn("_prev_local", F.lag(order_col).over(w_bucket.orderBy(order_col)))
+             .withColumn("_bmax", F.max(order_col).over(w_bucket)))
+    edges = (local.groupBy(*keys, "_bucket").agg(F.max("_bmax").alias("_bmax"))
              .withColumn("_prev_bucket",
                          F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_bucket")))
              .drop("_bmax"))
     return (local.join(edges, [*keys, "_bucket"])
             .withColumn(name, F.coalesce("_prev_local", "_prev_bucket"))
-            .drop("_prev_local", "_prev_bucket", "_bucket"))
+            .drop("_prev_local", "_prev_bucket", "_bucket", "_bmax"))
 
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
@@ -48,17 +50,18 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order_col: str, value:
     Rows are ordered by ``order_col``; rows with equal ``order_col`` see each
     other (a RANGE frame), so the result does not depend on tie order.
     """
-    b = df.withColumn("_bucket", bucket).withColumn("_v", value)
-    w_local = (Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("_run_local", F.max("_v").over(w_local))
-    carried = (b.groupBy(*keys, "_bucket").agg(F.max("_v").alias("_bmax"))
+    w_bucket = Window.partitionBy(*keys, "_bucket")
+    local = (df.withColumn("_bucket", bucket).withColumn("_v", value)
+             .withColumn("_run_local", F.max("_v").over(
+                 w_bucket.orderBy(order_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_bmax", F.max("_v").over(w_bucket)))
+    carried = (local.groupBy(*keys, "_bucket").agg(F.max("_bmax").alias("_bmax"))
                .withColumn("_carry", F.max("_bmax").over(
                    Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*_ALL_BEFORE)))
                .drop("_bmax"))
     return (local.join(carried, [*keys, "_bucket"])
             .withColumn(name, F.greatest("_run_local", "_carry"))
-            .drop("_run_local", "_carry", "_bucket", "_v"))
+            .drop("_run_local", "_carry", "_bucket", "_v", "_bmax"))
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[str], buckets: Sequence[Column],
