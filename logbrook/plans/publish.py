@@ -18,6 +18,7 @@ from logbrook.operators.sequences import number_rows
 from logbrook.functions.reference_sql import records_once, utf8_text
 from logbrook.plans.files import LANDED_LINES_SQL, landed_lines_sql, number_lines
 from logbrook.session import new_work_dir
+from logbrook.sinks import kafka
 from logbrook.sinks.topic_table import append_records, assign_offsets, end_offsets_snapshot, read_back
 from logbrook.sources.files import file_lines
 from logbrook.sources.topics import ACCESS_TOPIC, RECORD_ID, distinct_records, select_topics
@@ -63,39 +64,53 @@ def landed_lines(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
     return number_lines(file_lines(files))
 
 
-def publish_with_echo(lines: DataFrame, target_dir: str, topic: str, echo_dir: str) -> DataFrame:
-    """Publish keyless lines round robin to ``topic`` and write an echo copy of each line.
+def publish_with_echo(lines: DataFrame, target_dir: str, topic: str, echo_dir: str,
+                      kafka_bootstrap: str | None = None, acks: str | None = "all",
+                      retries: int | None = 0) -> DataFrame:
+    """Publish keyless lines to ``topic`` and write an echo copy of each line.
 
     The lines are persisted once and written twice; the result is both outputs
-    read back as ``sink, value``.
+    read back as ``sink, value``.  With ``kafka_bootstrap`` the records go to
+    a Kafka topic with the given delivery settings (``acks``/``retries``;
+    None keeps the client defaults) and a failed send fails the job;
+    otherwise they are appended to the topic table in ``target_dir``.
     """
     spark = lines.sparkSession
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = assign_offsets(lines, "seq", 1, prior_ends=end_offsets_snapshot(spark, target_dir, topic))
-        append_records(rows, target_dir, topic)
+        if kafka_bootstrap:
+            kafka.publish_kafka(lines, kafka_bootstrap, topic, acks=acks, retries=retries)
+        else:
+            rows = assign_offsets(lines, "seq", 1, prior_ends=end_offsets_snapshot(spark, target_dir, topic))
+            append_records(rows, target_dir, topic)
         lines.select("value").write.mode("overwrite").parquet(echo_dir)
     finally:
         lines.unpersist()
-    published = read_back(spark, target_dir, topic).select(F.lit("topic").alias("sink"), "value")
+    if kafka_bootstrap:
+        read = kafka.read_kafka(spark, **kafka.source_options(kafka_bootstrap, topic, ending="latest"))
+        published = read.select(F.lit("topic").alias("sink"), decode_utf8("value").alias("value"))
+    else:
+        published = read_back(spark, target_dir, topic).select(F.lit("topic").alias("sink"), "value")
     echoed = spark.read.parquet(echo_dir).select(F.lit("echo").alias("sink"), "value")
     return published.unionByName(echoed)
 
 
 def hdfs_lines_to_topic_echo(spark: SparkSession, data_dir: str, topic: str = "landing.web",
-                             work_dir: str | None = None) -> DataFrame:
-    """Publish every line of the ``hdfs://`` landed files and echo it to a second output."""
+                             work_dir: str | None = None, kafka_bootstrap: str | None = None) -> DataFrame:
+    """Publish every line of the ``hdfs://`` landed files (acks from all replicas, no retries)
+    and echo it to a second output."""
     work = work_dir or new_work_dir(spark, "hdfs_lines_to_topic_echo")
     return publish_with_echo(landed_lines(spark, data_dir, "hdfs://"), f"{work}/topics", topic,
-                             f"{work}/echo")
+                             f"{work}/echo", kafka_bootstrap=kafka_bootstrap, acks="all", retries=0)
 
 
 def local_lines_to_topic_echo(spark: SparkSession, data_dir: str, topic: str = "landing.local",
-                              work_dir: str | None = None) -> DataFrame:
-    """Publish every line of the ``file:///`` landed files and echo it to a second output."""
+                              work_dir: str | None = None, kafka_bootstrap: str | None = None) -> DataFrame:
+    """Publish every line of the ``file:///`` landed files with default delivery settings,
+    and echo it to a second output."""
     work = work_dir or new_work_dir(spark, "local_lines_to_topic_echo")
     return publish_with_echo(landed_lines(spark, data_dir, "file:///"), f"{work}/topics", topic,
-                             f"{work}/echo")
+                             f"{work}/echo", kafka_bootstrap=kafka_bootstrap, acks=None, retries=None)
 
 
 def hdfs_lines_to_topic_receipts(spark: SparkSession, data_dir: str, topic: str = "landing.web",
