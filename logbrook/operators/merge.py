@@ -13,23 +13,43 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+#: Most distinct values per partition column used to prune the existing table.
+PRUNE_MAX_VALUES = 10_000
 
 
 def insert_new(table_dir: str, batch: DataFrame, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:
-    """Append the rows of ``batch`` whose key is not yet in the table (each key once)."""
+    """Append the rows of ``batch`` whose key is not yet in the table (each key once).
+
+    When the table is partitioned, only the partitions the batch touches are
+    read for the anti-join: the batch's distinct partition values (a short
+    list, checked against a bound) become filters on the partition columns,
+    which Spark applies by listing only those folders.
+    """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(keys))
+    fresh = batch.dropDuplicates(list(keys)).persist()
     try:
-        existing = spark.read.parquet(table_dir).select(*keys)
-        fresh = fresh.join(existing, list(keys), "left_anti")
+        existing = spark.read.parquet(table_dir)
+        if partition_by:
+            touched = fresh.select(*partition_by).distinct().limit(PRUNE_MAX_VALUES + 1).collect()
+            if len(touched) <= PRUNE_MAX_VALUES:
+                for i, col in enumerate(partition_by):
+                    values = {r[i] for r in touched}
+                    cond = F.col(col).isin(sorted((v for v in values if v is not None), key=str))
+                    existing = existing.where(cond | F.col(col).isNull() if None in values else cond)
+        new_rows = fresh.join(existing.select(*keys), list(keys), "left_anti")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    writer = fresh.write.mode("append")
+        new_rows = fresh
+    writer = new_rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_dir)
+    fresh.unpersist()
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
