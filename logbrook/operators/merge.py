@@ -52,8 +52,40 @@ def insert_new(table_dir: str, batch: DataFrame, keys: Sequence[str],
     fresh.unpersist()
 
 
+COMMITTED = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the committed snapshots of a table, oldest first.
+
+    A snapshot counts only once its commit marker exists, so a write that
+    failed half way is never read.
+    """
+    path, fs = _fs(spark, table_dir)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def _commit(spark: SparkSession, version_dir: str) -> None:
+    marker, fs = _fs(spark, f"{version_dir}/{COMMITTED}")
+    fs.create(marker, True).close()
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Number of the newest snapshot of a table, or None when there is none."""
+    """Number of the newest committed snapshot of a table, or None when there is none."""
     vs = versions(spark, table_dir)
     return vs[-1] if vs else None
 
@@ -65,25 +97,16 @@ def read_latest(spark: SparkSession, table_dir: str, name: str) -> DataFrame | N
     return spark.read.parquet(f"{table_dir}/v={v}/{name}")
 
 
-def write_snapshot(table_dir: str, parts: dict[str, DataFrame]) -> int:
-    """Write the next snapshot (all named parts), returning its number."""
+def write_snapshot(table_dir: str, parts: dict[str, DataFrame], version: int | None = None) -> int:
+    """Write and commit the next snapshot (all named parts), returning its number."""
     spark = next(iter(parts.values())).sparkSession
-    v = (latest_version(spark, table_dir) or 0) + 1
+    v = version if version is not None else (latest_version(spark, table_dir) or 0) + 1
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{table_dir}/v={v}/{name}")
+    _commit(spark, f"{table_dir}/v={v}")
     return v
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
-                  if st.isDirectory() and st.getPath().getName().startswith("v="))
-
-
 def update_state(table_dir: str, batch_id: int, batch: DataFrame, combine) -> None:
     """Write state version ``batch_id + 1`` from the newest version at or below ``batch_id``.
 
@@ -93,11 +116,10 @@ def update_state(table_dir: str, batch_id: int, batch: DataFrame, combine) -> No
     """
     spark = batch.sparkSession
     prior = [v for v in versions(spark, table_dir) if v <= batch_id]
-    previous = spark.read.parquet(f"{table_dir}/v={prior[-1]}") if prior else None
-    combine(previous, batch).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id + 1}")
+    previous = spark.read.parquet(f"{table_dir}/v={prior[-1]}/state") if prior else None
+    write_snapshot(table_dir, {"state": combine(previous, batch)}, version=batch_id + 1)
 
 
 def read_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest state version, or None before the first batch."""
-    vs = versions(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/v={vs[-1]}") if vs else None
+    """The newest committed state version, or None before the first batch."""
+    return read_latest(spark, table_dir, "state")

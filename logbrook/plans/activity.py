@@ -1,13 +1,18 @@
 """The client activity table: one row per client IP, merged batch by batch.
 
-State is kept as snapshots of three parts:
+State is kept in two places:
 
-* ``seen``     the record ids already merged, so a repeated batch adds nothing,
-* ``totals``   per client: first and last seen, requests and client errors,
-* ``sets``     the distinct (client, kind, item) pairs for hosts and agents,
-               so distinct counts stay exact across merges.
+* ``state/v=<n>``  committed snapshots of ``totals`` (per client: first and
+  last seen, requests and client errors) and ``sets`` (the distinct
+  (client, kind, item) pairs for hosts and agents, so distinct counts stay
+  exact across merges); both grow with the number of clients, not records;
+* ``seen``  an append-only table of merged record ids, partitioned by topic
+  and partition and tagged with the snapshot they went into.  Ids tagged
+  with a snapshot that was never committed are ignored, so a merge that
+  failed half way is simply redone.
 
-Merging the input in several batches gives the same table as one batch.
+Merging the same batch twice changes nothing, and merging the input in
+several batches gives the same table as one batch.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbrook.operators.merge import read_latest, write_snapshot
+from logbrook.operators.merge import latest_version, read_latest, write_snapshot
 from logbrook.plans.access import requests
 from logbrook.session import new_work_dir
 from logbrook.sources.topics import RECORD_ID
@@ -26,13 +31,18 @@ TABLE_COLUMNS = ["client_ip", "first_seen", "last_seen", "requests", "vhosts", "
 def merge_requests(table_dir: str, batch: DataFrame) -> int:
     """Merge parsed requests into the client table; returns the new snapshot number."""
     spark = batch.sparkSession
-    seen = read_latest(spark, table_dir, "seen")
-    totals = read_latest(spark, table_dir, "totals")
-    sets = read_latest(spark, table_dir, "sets")
+    state_dir, seen_dir = f"{table_dir}/state", f"{table_dir}/seen"
+    current = latest_version(spark, state_dir)
+    version = (current or 0) + 1
     fresh = batch.dropDuplicates(RECORD_ID)
-    if seen is not None:
+    if current is not None:
+        seen = spark.read.parquet(seen_dir).where(F.col("version") <= current)
+        touched = [r[0] for r in fresh.select("topic").distinct().collect()]
+        seen = seen.where(F.col("topic").isin(touched)).select(*RECORD_ID)
         fresh = fresh.join(seen, RECORD_ID, "left_anti")
     fresh = fresh.persist()
+    (fresh.select(*RECORD_ID, F.lit(version).alias("version"))
+     .write.mode("append").partitionBy("topic", "partition").parquet(seen_dir))
     add = fresh.groupBy("client_ip").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("requests"),
@@ -41,22 +51,23 @@ def merge_requests(table_dir: str, batch: DataFrame) -> int:
         F.struct(F.lit("vhost").alias("kind"), F.col("vhost").alias("item")),
         F.struct(F.lit("agent").alias("kind"), F.col("user_agent").alias("item")))).alias("s"))
         .select("client_ip", "s.kind", "s.item").where(F.col("item").isNotNull()))
-    new_seen = fresh.select(*RECORD_ID)
-    if totals is not None:
-        both = totals.unionByName(add).groupBy("client_ip").agg(
+    if current is not None:
+        totals = spark.read.parquet(f"{state_dir}/v={current}/totals")
+        sets = spark.read.parquet(f"{state_dir}/v={current}/sets")
+        add = totals.unionByName(add).groupBy("client_ip").agg(
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
             F.sum("requests").cast("long").alias("requests"),
             F.sum("client_errors").cast("long").alias("client_errors"))
-        add, new_sets, new_seen = both, sets.unionByName(new_sets), seen.unionByName(new_seen)
-    v = write_snapshot(table_dir, {"seen": new_seen, "totals": add, "sets": new_sets.distinct()})
+        new_sets = sets.unionByName(new_sets)
+    v = write_snapshot(state_dir, {"totals": add, "sets": new_sets.distinct()}, version=version)
     fresh.unpersist()
     return v
 
 
 def client_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current client table (hosts and agents counted from the distinct pairs)."""
-    totals = read_latest(spark, table_dir, "totals")
-    sets = read_latest(spark, table_dir, "sets")
+    totals = read_latest(spark, f"{table_dir}/state", "totals")
+    sets = read_latest(spark, f"{table_dir}/state", "sets")
     counts = sets.groupBy("client_ip").agg(
         F.count(F.when(F.col("kind") == "vhost", 1)).alias("vhosts"),
         F.count(F.when(F.col("kind") == "agent", 1)).alias("agents"))

@@ -55,3 +55,15 @@ def test_bot_model_ranks_held_out_clients(spark):
         scored = bots.score(bots.fit_bot_model(train), test).join(test.select("client_ip", "label"), "client_ip")
         aucs.append(BinaryClassificationEvaluator(rawPredictionCol="bot_score", labelCol="label").evaluate(scored))
     assert min(aucs) >= 0.85, aucs
+
+
+def test_half_done_merge_is_redone(spark, sf_small):
+    req = requests(spark, sf_small).persist()
+    table = os.path.join(tempfile.mkdtemp(), "t")
+    cut = F.col("timestamp") < F.lit("2026-03-02 12:00:00").cast("timestamp")
+    activity.merge_requests(table, req.where(cut))
+    # A merge that stopped after recording its ids but before committing its snapshot.
+    (req.where(~cut).select("topic", "partition", "offset", F.lit(2).alias("version"))
+     .write.mode("append").partitionBy("topic", "partition").parquet(os.path.join(table, "seen")))
+    activity.merge_requests(table, req.where(~cut))
+    assert sum(r.requests for r in activity.client_table(spark, table).collect()) == req.count()
