@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbrook.operators.merge import latest_version, read_latest, write_snapshot
-from logbrook.plans.access import requests
+from logbrook.plans.access import ACCESS_LOG_PARSE_SQL, requests
 from logbrook.session import new_work_dir
 from logbrook.sources.topics import RECORD_ID
 
@@ -83,3 +83,11 @@ def client_activity_summary(spark: SparkSession, data_dir: str, table_dir: str |
     table = table_dir or new_work_dir(spark, "client_activity")
     merge_requests(table, requests(spark, data_dir))
     return client_table(spark, table)
+
+
+# Reference SQL (DuckDB) of the client table after merging every request.
+CLIENT_ACTIVITY_SUMMARY_SQL = (
+    "SELECT client_ip, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS requests, "
+    "count(DISTINCT vhost) AS vhosts, count(DISTINCT user_agent) AS agents, "
+    f"count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors FROM ({ACCESS_LOG_PARSE_SQL}) "
+    "WHERE reason IS NULL GROUP BY client_ip")
