@@ -97,3 +97,5 @@ DUPLICATE_LANDED_FILES_SQL = (
     "SELECT path, original_path, size_bytes FROM (SELECT path, size_bytes, arg_min(path, (modified_ts, path)) "
     "OVER (PARTITION BY content) AS original_path FROM landed_files WHERE octet_length(content) > 0) "
     "WHERE path <> original_path")
+
+SCAN_TEXT_LINES_SQL = f"SELECT value FROM ({LANDED_LINES_SQL})"
