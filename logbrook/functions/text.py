@@ -66,6 +66,21 @@ def field_at(fields: Column | str, index: int) -> Column:
     return F.get(_col(fields), F.lit(index))
 
 
+def keep_long_enough(df, fields: str, index: int, on_error: str = "drop"):
+    """Rows whose field list has an ``index`` field; ``on_error="fail"`` raises on a short row.
+
+    Dropping is the default; failing stops the job on the first short record,
+    the behaviour of a program that reads the field without checking.
+    """
+    long_enough = F.size(fields) > index
+    if on_error == "drop":
+        return df.where(long_enough)
+    if on_error == "fail":
+        return df.where(F.when(long_enough, F.lit(True)).otherwise(
+            F.raise_error(F.lit(f"record has no field {index}"))))
+    raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+
+
 def separator_for_topic(topic: Column | str) -> Column:
     """The field separator an access topic uses (tab, or //t for the legacy topic)."""
     return F.when(_col(topic) == F.lit("web.access.legacy"), F.lit(LEGACY_SEPARATOR)).otherwise(F.lit(TAB))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logbrook import tables
 from logbrook.functions.access import PARSED_COLUMNS, parse_access_fields
 from logbrook.functions import reference_sql as rsql
-from logbrook.functions.text import decode_utf8, field_at, java_split, split_access_fields, TAB
+from logbrook.functions.text import TAB, decode_utf8, field_at, java_split, keep_long_enough, split_access_fields
 from logbrook.operators.counts import count_by, top_n, windowed_count
 from logbrook.operators.sequences import with_previous, with_running_max
 from logbrook.session import new_work_dir
@@ -54,11 +54,12 @@ def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(out).select(*PARSE_COLUMNS)
 
 
-def ip_count(spark: SparkSession, data_dir: str, observation=None) -> DataFrame:
+def ip_count(spark: SparkSession, data_dir: str, observation=None, on_error: str = "drop") -> DataFrame:
     """Records of ``web.access`` per field-4 client value; short records are dropped.
 
     Pass a :class:`pyspark.sql.Observation` to receive ``kept`` and
-    ``dropped_short`` once the result has been computed.
+    ``dropped_short`` once the result has been computed; ``on_error="fail"``
+    raises on the first short record instead of dropping it.
     """
     rec = distinct_records(select_topics(tables.topic_records(spark, data_dir), ACCESS_TOPIC)
                            .where(F.col("value").isNotNull()).select(*RECORD_ID, "value"))
@@ -67,20 +68,21 @@ def ip_count(spark: SparkSession, data_dir: str, observation=None) -> DataFrame:
         fields = fields.observe(observation,
                                 F.count(F.when(F.size("fields") >= 5, 1)).alias("kept"),
                                 F.count(F.when(F.size("fields") < 5, 1)).alias("dropped_short"))
-    ips = fields.where(F.size("fields") >= 5).select(field_at("fields", 4).alias("ip"))
+    ips = keep_long_enough(fields, "fields", 4, on_error).select(field_at("fields", 4).alias("ip"))
     return count_by(ips, "ip")
 
 
-def access_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_ips(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Record time and field-4 client value of every ``web.access`` record (each once)."""
     rec = distinct_records(select_topics(tables.topic_records(spark, data_dir), ACCESS_TOPIC)
                            .where(F.col("value").isNotNull()).select(*RECORD_ID, "timestamp", "value"))
     fields = rec.select("timestamp", java_split(decode_utf8("value"), TAB).alias("fields"))
-    return fields.where(F.size("fields") >= 5).select("timestamp", field_at("fields", 4).alias("ip"))
+    return keep_long_enough(fields, "fields", 4, on_error).select("timestamp", field_at("fields", 4).alias("ip"))
 
 
-def extract_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_field(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Field 4 (the client value) of every ``web.access`` record with five or more fields."""
-    return access_ips(spark, data_dir).select("ip")
+    return access_ips(spark, data_dir, on_error).select("ip")
 
 
 def top_ips_per_window(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

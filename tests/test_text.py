@@ -80,3 +80,25 @@ def test_line_end_styles(spark):
     df = spark.createDataFrame([(b"a\nb\n",), (b"a\r\nb",), (b"a\rb",), (b"a\r\nb\n",), (b"ab",)], "c binary")
     got = [r[0] for r in df.select(line_end_style(F.col("c"))).collect()]
     assert got == ["lf", "crlf", "cr", "mixed", "none"]
+
+
+def test_short_rows_drop_or_fail(spark):
+    from pyspark.errors import PySparkException
+
+    from logbrook.functions.text import keep_long_enough
+    df = spark.createDataFrame([("a\tb\tc\td\te",), ("a\tb",)], "v string").select(java_split("v", TAB).alias("f"))
+    assert keep_long_enough(df, "f", 4).count() == 1
+    with pytest.raises(PySparkException):
+        keep_long_enough(df, "f", 4, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        keep_long_enough(df, "f", 4, on_error="skip")
+
+
+def test_observation_reports_dropped_records(spark, sf_small):
+    from pyspark.sql import Observation
+
+    from logbrook.plans.access import ip_count
+    obs = Observation("ip_count")
+    counts = ip_count(spark, sf_small, observation=obs).collect()
+    assert obs.get["kept"] == sum(r.cnt for r in counts)
+    assert obs.get["dropped_short"] >= 0
