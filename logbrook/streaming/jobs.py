@@ -144,26 +144,31 @@ def profile_state_upsert(spark: SparkSession, table_dir: str, state_dir: str,
                          trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
     """Upsert ``user.profiles`` into a table keyed by user; deletion markers remove keys.
 
-    The table keeps the latest record per (key, partition); the visible state
-    picks per key the latest of those and hides deleted keys.
+    The latest record of every (key, partition) is Spark streaming state
+    (kept in the state store and checkpointed, so it survives restarts);
+    each micro-batch writes only the (key, partition) rows it changed, under
+    its batch id.  The keyed table picks per key the latest of those rows
+    (later timestamp, then larger partition) and hides deleted keys.
+    Redelivered copies need no dedupe: taking the largest offset is
+    idempotent, and so is replaying a batch.
     """
-    stream = read_topic_stream(spark, table_dir, PROFILES_TOPIC).where(F.col("key").isNotNull())
-    table = f"{state_dir}/table"
+    stream = read_topic_stream(spark, table_dir, PROFILES_TOPIC, dedupe_delay=None).where(
+        F.col("key").isNotNull())
+    latest = (stream.groupBy("key", "partition")
+              .agg(F.max_by(F.struct("offset", "timestamp", "value"), F.col("offset")).alias("r"))
+              .select("key", "partition", "r.offset", "r.timestamp", "r.value"))
+    changes = f"{state_dir}/changes"
+    _await(run(latest, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, changes, b),
+               output_mode="update", trigger=trigger))
+    return profile_table(spark, state_dir)
 
-    def combine(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select("key", "partition", "offset", "timestamp", "value")
-        if previous is not None:
-            rows = previous.unionByName(rows)
-        return (rows.groupBy("key", "partition")
-                .agg(F.max_by(F.struct("offset", "timestamp", "value"), F.col("offset")).alias("r"))
-                .select("key", "partition", "r.offset", "r.timestamp", "r.value"))
-
-    _await(run(stream, f"{state_dir}/checkpoint", lambda df, b: update_state(table, b, df, combine),
-               trigger=trigger))
-    state = read_state(spark, table)
-    if state is None:
-        return spark.createDataFrame([], "key STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING")
-    latest = latest_profile_per_key(state).where(F.col("value").isNotNull())
+
+def profile_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The keyed profile table from the changed rows written so far."""
+    changes = read_batches(spark, f"{state_dir}/changes",
+                           "key BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY")
+    per_partition = latest_per_key(changes, ["key", "partition"], ["offset", "timestamp", "value"])
+    latest = latest_profile_per_key(per_partition).where(F.col("value").isNotNull())
     return latest.select(decode_utf8("key").alias("key"), "partition", "offset", "timestamp",
                          decode_utf8("value").alias("value"))
 
