@@ -67,3 +67,23 @@ def test_running_totals_and_profile_upserts(spark):
     state = {r.key: (r.partition, r.offset, r.value) for r in
              jobs.profile_state_upsert(spark, table, os.path.join(root, "pr")).collect()}
     assert state == {"u2": (1, 0, '{"user":"u2","v":2}')}
+
+
+def access_line(event_time, vhost="h.test", status="200"):
+    # A made-up access line in the tab-separated layout.
+    return "\t".join(["0123456789abcdef", event_time, vhost, "GET /p HTTP/1.1", "10.0.0.9", status, "12", "-",
+                      "agent/1", "5"])
+
+
+def test_watermark_drops_late_rows(spark):
+    root = fresh()
+    table, state = os.path.join(root, "t"), os.path.join(root, "s")
+    append(spark, table, [("web.access", 0, 0, None, access_line("2026-03-02 12:00:10"), 1)])
+    jobs.watermark_late_drops(spark, table, state)
+    append(spark, table, [("web.access", 0, 1, None, access_line("2026-03-02 12:30:00"), 2)])
+    jobs.watermark_late_drops(spark, table, state)
+    append(spark, table, [("web.access", 0, 2, None, access_line("2026-03-02 12:05:00"), 3)])
+    out = jobs.watermark_late_drops(spark, table, state).collect()
+    assert [(r.minute, r.requests) for r in out] == [(dt.datetime(2026, 3, 2, 12, 0), 1)]
+    dropped = spark.read.parquet(os.path.join(state, "dropped")).agg({"dropped": "sum"}).first()[0]
+    assert dropped == 1
