@@ -15,7 +15,7 @@ Two sources give the same lines:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbrook.functions.text import decode_utf8
@@ -70,3 +70,33 @@ def line_end_style(content: Column) -> Column:
              + F.when(lf > 0, 1).otherwise(0))
     return (F.when(kinds == 0, "none").when(kinds > 1, "mixed")
             .when(crlf > 0, "crlf").when(cr > 0, "cr").otherwise("lf"))
+
+
+def numbered_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files by URI with their 1-based ``line_no``, read in parallel splits.
+
+    Spark's text source splits large files between tasks; every line belongs
+    to the split it starts in, and inside a task rows keep file order.  Each
+    line is tagged with its split (file, block start) and a monotonically
+    increasing id taken at the scan; per-split line counts and first ids form
+    a small table whose prefix sums (by file, then block start) give each
+    split's first line number.  A file holding a large share of all lines is
+    therefore read, decoded and numbered by many tasks.
+    """
+    raw = spark.read.format("text").load(paths).select(
+        F.make_valid_utf8(F.col("value")).alias("value"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_id"))
+    return number_split_lines(raw)
+
+
+def number_split_lines(raw: DataFrame) -> DataFrame:
+    """``line_no`` from ``path, block, _id`` as produced by a split file scan."""
+    splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = splits.select("path", "block", "_first",
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    return (raw.join(bases, ["path", "block"])
+            .select("path", (F.col("_base") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
+                    "value"))

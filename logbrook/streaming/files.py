@@ -1,8 +1,9 @@
 """Incremental ingest of a landing folder into a topic, exactly once across restarts.
 
-New files are picked up by Spark's file stream source (binary-file format,
-oldest first), split into lines, and published round robin as keyless
-records whose headers carry the source ``path`` and ``line_no``.  Progress is
+New files are picked up by Spark's file stream source (text format, oldest
+first, large files split between tasks), numbered per file from their
+splits, and published round robin as keyless records whose headers carry the
+source ``path`` and ``line_no``.  Progress is
 the query checkpoint; a retried batch first drops lines the topic already
 holds, so no line is published twice and none is skipped.
 """
@@ -14,11 +15,10 @@ from pyspark.sql import functions as F
 
 from logbrook.plans.files import number_lines
 from logbrook.sinks.topic_table import append_records, assign_offsets, end_offsets_snapshot, read_topic_table
-from logbrook.sources.files import file_lines
+from logbrook.sources.files import number_split_lines
 from logbrook.streaming.topics import run
 
 AVAILABLE_NOW = {"availableNow": True}
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def _header(name: str):
@@ -36,12 +36,14 @@ def ingest_landing(spark: SparkSession, landing_dir: str, table_dir: str, topic:
                    partitions: int = 4, trigger: dict | None = AVAILABLE_NOW,
                    max_files_per_trigger: int = 1) -> DataFrame:
     """Publish the lines of every newly landed file; returns all published lines read back."""
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("maxFilesPerTrigger", str(max_files_per_trigger))
-             .load(landing_dir).select("path", "content"))
+    files = (spark.readStream.format("text").option("maxFilesPerTrigger", str(max_files_per_trigger))
+             .load(landing_dir)
+             .select(F.make_valid_utf8(F.col("value")).alias("value"),
+                     F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("block")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        lines = file_lines(df)
+        lines = number_split_lines(df.withColumn("_id", F.monotonically_increasing_id()))
         done = published_lines(spark, table_dir, topic).select("path", "line_no")
         fresh = number_lines(lines.join(done, ["path", "line_no"], "left_anti"))
         headers = F.array(

@@ -102,3 +102,29 @@ def test_observation_reports_dropped_records(spark, sf_small):
     counts = ip_count(spark, sf_small, observation=obs).collect()
     assert obs.get["kept"] == sum(r.cnt for r in counts)
     assert obs.get["dropped_short"] >= 0
+
+
+def test_split_parallel_numbering_matches_whole_file_lines(spark, tmp_path):
+    import random
+
+    from logbrook.sources.files import numbered_text_lines, read_files
+    rng = random.Random(11)
+    ends = [b"\n", b"\r\n", b"\r"]
+    # Made-up files: a large one with mixed line ends, a BOM, blank lines and a stray byte,
+    # a small one without a final line end, and an empty one.
+    big = b"\xef\xbb\xbf" + b"".join(
+        (b"line %d " % i) + b"x" * rng.randint(0, 300) + (b"\xff" if i % 97 == 0 else b"") + rng.choice(ends)
+        for i in range(3000)) + b"\n\n"
+    (tmp_path / "big.txt").write_bytes(big)
+    (tmp_path / "small.txt").write_bytes(b"a\r\nb")
+    (tmp_path / "empty.txt").write_bytes(b"")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = sorted((r.path, r.line_no, r.value) for r in numbered_text_lines(spark, str(tmp_path)).collect())
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = sorted((r.path, r.line_no, r.value) for r in file_lines(read_files(spark, str(tmp_path))).collect())
+    assert got == expected
+    assert len(expected) == 3001 + 2
