@@ -126,6 +126,7 @@ def hdfs_lines_to_topic_receipts(spark: SparkSession, data_dir: str, topic: str
     rows = assign_offsets(lines, "seq", partitions, prior_ends=before)
     append_records(rows, target, topic)
     written = read_back(spark, target, topic)
+    # ``before`` has one row per partition (bounded in end_offsets_snapshot).
     receipts = written.join(F.broadcast(before), "partition", "left").where(
         F.col("offset") >= F.coalesce("end_offset", F.lit(0)))
     return receipts.select("topic", "partition", "offset", "value")

@@ -39,13 +39,21 @@ def end_offsets(spark: SparkSession, table_dir: str, topic: str) -> DataFrame:
     return t.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
 
 
+#: Most partitions a topic may have for its end offsets to be collected and broadcast.
+MAX_PARTITIONS = 100_000
+
+
 def end_offsets_snapshot(spark: SparkSession, table_dir: str, topic: str) -> DataFrame:
     """End offsets as they are now, fixed before a write changes them.
 
-    The result has one row per partition of the topic, so it is collected and
-    rebuilt as a small local frame.
+    The result has one row per partition of the topic (checked against a
+    bound), so it is collected and rebuilt as a small local frame that later
+    joins broadcast.
     """
-    rows = [(r["partition"], r["end_offset"]) for r in end_offsets(spark, table_dir, topic).collect()]
+    rows = [(r["partition"], r["end_offset"])
+            for r in end_offsets(spark, table_dir, topic).limit(MAX_PARTITIONS + 1).collect()]
+    if len(rows) > MAX_PARTITIONS:
+        raise ValueError(f"topic {topic} has more than {MAX_PARTITIONS} partitions")
     return spark.createDataFrame(rows, "partition INT, end_offset BIGINT")
 
 
@@ -64,6 +72,7 @@ def assign_offsets(df: DataFrame, seq: str, partitions: int, partition: Column |
         out = number_rows(df.withColumn("partition", partition.cast("int")), [seq],
                           [F.floor(F.col(seq) / (1 << 20))], group_cols=["partition"], name="_rank")
     if prior_ends is not None:
+        # One row per target partition (see end_offsets_snapshot), so it is broadcast.
         out = out.join(F.broadcast(prior_ends), "partition", "left")
     else:
         out = out.withColumn("end_offset", F.lit(None).cast("long"))
