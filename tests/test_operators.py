@@ -71,3 +71,29 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for p in pages:
         assert abs(got[p] - r[idx[p]]) < 1e-9
+
+
+def test_referrer_page_rank_matches_power_iteration(spark, sf_small, duck):
+    from logbrook.plans import access
+    from logbrook.plans.graph import referrer_page_rank
+    edges = duck.execute(
+        "SELECT lower(regexp_extract(r, '^([^/]*)', 1)) || substr(r, length(regexp_extract(r, '^([^/]*)', 1)) + 1), "
+        "lower(vhost) || path, count(*) FROM (SELECT *, regexp_replace(regexp_replace(referer, '^https?://', ''), "
+        f"'[?#].*$', '') AS r FROM ({access.ACCESS_LOG_PARSE_SQL}) WHERE reason IS NULL AND "
+        "(referer LIKE 'http://%' OR referer LIKE 'https://%')) GROUP BY ALL").fetchall()
+    pages = sorted({e[0] for e in edges} | {e[1] for e in edges})
+    idx = {p: i for i, p in enumerate(pages)}
+    n = len(pages)
+    src = np.array([idx[s] for s, _, _ in edges])
+    dst = np.array([idx[d] for _, d, _ in edges])
+    w = np.array([c for _, _, c in edges], dtype=float)
+    out = np.zeros(n)
+    np.add.at(out, src, w)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        flow = np.zeros(n)
+        np.add.at(flow, dst, w * r[src] / out[src])
+        r = 0.15 / n + 0.85 * (flow + r[out == 0].sum() / n)
+    got = {row.page: row.rank for row in referrer_page_rank(spark, sf_small).collect()}
+    assert set(got) == set(pages)
+    assert max(abs(got[p] - r[idx[p]]) for p in pages) < 1e-9
