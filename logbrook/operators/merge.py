@@ -3,8 +3,9 @@
 Without a transactional table format, a merge that only inserts new keys is
 an anti-join followed by an append: rerunning it with the same batch finds
 nothing new and appends nothing.  Tables whose rows change on merge are kept
-as numbered snapshots (``v=<n>`` folders); a merge reads the latest snapshot
-and writes the next one, so a failed merge leaves the previous state intact.
+as numbered snapshots (``v=<n>`` folders, each written as a committed
+attempt); a merge reads the latest snapshot and writes the next one, so a
+failed merge leaves the previous state intact and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logbrook.sinks.attempts import committed_children, committed_path, write_committed
+
 
 #: Most distinct values per partition column used to prune the existing table.
 PRUNE_MAX_VALUES = 10_000
@@ -52,36 +55,13 @@ def insert_new(table_dir: str, batch: DataFrame, keys: Sequence[str],
     fresh.unpersist()
 
 
-COMMITTED = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the committed snapshots of a table, oldest first.
 
-    A snapshot counts only once its commit marker exists, so a write that
-    failed half way is never read.
+    A snapshot counts only once one of its attempts has committed, so a write
+    that failed half way is never read.
     """
-    path, fs = _fs(spark, table_dir)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _commit(spark: SparkSession, version_dir: str) -> None:
-    marker, fs = _fs(spark, f"{version_dir}/{COMMITTED}")
-    fs.create(marker, True).close()
+    return sorted(int(name[2:]) for name in committed_children(spark, table_dir, "v="))
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
@@ -90,20 +70,20 @@ def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     return vs[-1] if vs else None
 
 
+def snapshot_part(spark: SparkSession, table_dir: str, version: int, name: str) -> DataFrame:
+    return spark.read.parquet(committed_path(spark, f"{table_dir}/v={version}", name))
+
+
 def read_latest(spark: SparkSession, table_dir: str, name: str) -> DataFrame | None:
     v = latest_version(spark, table_dir)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={v}/{name}")
+    return None if v is None else snapshot_part(spark, table_dir, v, name)
 
 
 def write_snapshot(table_dir: str, parts: dict[str, DataFrame], version: int | None = None) -> int:
     """Write and commit the next snapshot (all named parts), returning its number."""
     spark = next(iter(parts.values())).sparkSession
     v = version if version is not None else (latest_version(spark, table_dir) or 0) + 1
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{table_dir}/v={v}/{name}")
-    _commit(spark, f"{table_dir}/v={v}")
+    write_committed(parts, f"{table_dir}/v={v}")
     return v
 
 
@@ -116,7 +96,7 @@ def update_state(table_dir: str, batch_id: int, batch: DataFrame, combine) -> No
     """
     spark = batch.sparkSession
     prior = [v for v in versions(spark, table_dir) if v <= batch_id]
-    previous = spark.read.parquet(f"{table_dir}/v={prior[-1]}/state") if prior else None
+    previous = snapshot_part(spark, table_dir, prior[-1], "state") if prior else None
     write_snapshot(table_dir, {"state": combine(previous, batch)}, version=batch_id + 1)
 
 

@@ -50,7 +50,7 @@ def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or new_work_dir(spark, "access_log_parse")
     parsed = parse_records(tables.topic_records(spark, data_dir)).drop("timestamp")
     (parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "request").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(out))
+     .write.partitionBy("outcome").parquet(out))
     return spark.read.parquet(out).select(*PARSE_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbrook.operators.merge import latest_version, read_latest, write_snapshot
+from logbrook.operators.merge import latest_version, read_latest, snapshot_part, write_snapshot
 from logbrook.plans.access import ACCESS_LOG_PARSE_SQL, requests
 from logbrook.session import new_work_dir
 from logbrook.sources.topics import RECORD_ID
@@ -52,8 +52,8 @@ def merge_requests(table_dir: str, batch: DataFrame) -> int:
         F.struct(F.lit("agent").alias("kind"), F.col("user_agent").alias("item")))).alias("s"))
         .select("client_ip", "s.kind", "s.item").where(F.col("item").isNotNull()))
     if current is not None:
-        totals = spark.read.parquet(f"{state_dir}/v={current}/totals")
-        sets = spark.read.parquet(f"{state_dir}/v={current}/sets")
+        totals = snapshot_part(spark, state_dir, current, "totals")
+        sets = snapshot_part(spark, state_dir, current, "sets")
         add = totals.unionByName(add).groupBy("client_ip").agg(
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
             F.sum("requests").cast("long").alias("requests"),

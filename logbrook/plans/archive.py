@@ -234,7 +234,7 @@ def archive_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Rewrite the archive with each (topic, partition, offset) once, as a table by topic."""
     out = out_dir or new_work_dir(spark, "archive_dedupe")
     deduped = distinct_records(_records(spark, data_dir))
-    deduped.write.mode("overwrite").partitionBy("topic").parquet(out)
+    deduped.write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select(*ENVELOPE_COLUMNS)
 
 

@@ -94,8 +94,8 @@ def bot_client_classifier(spark: SparkSession, data_dir: str, work_dir: str | No
     work = work_dir or new_work_dir(spark, "bot_client_classifier")
     feats = labeled_features(spark, data_dir).persist()
     model = fit_bot_model(feats)
-    model.write().overwrite().save(f"{work}/model")
-    score(model, feats).write.mode("overwrite").parquet(f"{work}/scores")
+    model.write().save(f"{work}/model")
+    score(model, feats).write.parquet(f"{work}/scores")
     feats.unpersist()
     return spark.read.parquet(f"{work}/scores")
 

@@ -48,7 +48,7 @@ def manifest(files: DataFrame) -> DataFrame:
 def file_ingest_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the manifest of all landed files as a table and return it."""
     out = out_dir or new_work_dir(spark, "file_ingest_manifest")
-    manifest(tables.landed_files(spark, data_dir)).write.mode("overwrite").parquet(out)
+    manifest(tables.landed_files(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -72,7 +72,7 @@ def profile_value_validation(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or new_work_dir(spark, "profile_value_validation")
     checked = validate_profiles(profile_records(spark, data_dir))
     (checked.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(out))
+     .write.partitionBy("outcome").parquet(out))
     return (spark.read.parquet(out).where(F.col("outcome") == "quarantine")
             .select("partition", "offset", "key", "reason"))
 

@@ -83,7 +83,7 @@ def publish_with_echo(lines: DataFrame, target_dir: str, topic: str, echo_dir: s
         else:
             rows = assign_offsets(lines, "seq", 1, prior_ends=end_offsets_snapshot(spark, target_dir, topic))
             append_records(rows, target_dir, topic)
-        lines.select("value").write.mode("overwrite").parquet(echo_dir)
+        lines.select("value").write.parquet(echo_dir)
     finally:
         lines.unpersist()
     if kafka_bootstrap:

@@ -73,10 +73,11 @@ def live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         lines = df.where(F.col("value").isNotNull()).select(decode_utf8("value").alias("text"))
-        counts = count_by(lines.select(F.explode(words("text")).alias("word")), "word")
+        counts = count_by(lines.select(F.explode(words("text")).alias("word")), "word").persist()
         write_batch(counts, out, batch_id)
         if print_top:
-            _print_top(spark.read.parquet(f"{out}/batch_id={batch_id}"), "word", batch_id)
+            _print_top(counts, "word", batch_id)
+        counts.unpersist()
 
     _await(run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger))
     return read_batches(spark, out, "word STRING, cnt BIGINT").select("batch_id", "word", "cnt")
@@ -96,12 +97,14 @@ def live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
         fields = (df.where(F.col("value").isNotNull())
                   .select(java_split(decode_utf8("value"), LEGACY_SEPARATOR).alias("f")).persist())
         kept = fields.where(F.size("f") >= 5)
-        write_batch(count_by(kept.select(field_at("f", 4).alias("ip")), "ip"), out, batch_id)
+        counts = count_by(kept.select(field_at("f", 4).alias("ip")), "ip").persist()
+        write_batch(counts, out, batch_id)
         write_batch(fields.agg(F.count(F.when(F.size("f") < 5, 1)).alias("dropped_short"),
                                F.count(F.lit(1)).alias("records")), dropped, batch_id)
         fields.unpersist()
         if print_top:
-            _print_top(spark.read.parquet(f"{out}/batch_id={batch_id}"), "ip", batch_id)
+            _print_top(counts, "ip", batch_id)
+        counts.unpersist()
 
     _await(run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger))
     return read_batches(spark, out, "ip STRING, cnt BIGINT").select("batch_id", "ip", "cnt")

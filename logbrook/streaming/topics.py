@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logbrook.sinks.attempts import committed_children, committed_path, write_committed
 from logbrook.sources.topics import RECORD_ID, TOPIC_TABLE_SCHEMA
 
 #: How far apart in record time two copies of a record may arrive and still be merged.
@@ -61,22 +62,19 @@ def latest_start(spark: SparkSession, table_dir: str, topics: list[str], state_d
     still count as new); the saved end offsets are the positions a broker
     source would start from (``startingOffsets`` of the Kafka source).
     """
-    path, ends = f"{state_dir}/start_files", f"{state_dir}/start_offsets"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    _end_offsets(spark, table_dir, topics).write.mode("overwrite").parquet(ends)
-    try:
-        files = (spark.read.schema(TOPIC_TABLE_SCHEMA).parquet(table_dir)
-                 .select(F.col("_metadata.file_path").alias("file_path")).distinct())
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        files = spark.createDataFrame([], "file_path STRING")
-    files.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    target = f"{state_dir}/start"
+    saved = committed_path(spark, target, "files")
+    if saved is None:
+        try:
+            files = (spark.read.schema(TOPIC_TABLE_SCHEMA).parquet(table_dir)
+                     .select(F.col("_metadata.file_path").alias("file_path")).distinct())
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            files = spark.createDataFrame([], "file_path STRING")
+        write_committed({"files": files, "offsets": _end_offsets(spark, table_dir, topics)}, target)
+        saved = committed_path(spark, target, "files")
+    return spark.read.parquet(saved)
 
 
 #: Largest backlog file list that is broadcast into the stream's tasks.
@@ -106,19 +104,23 @@ def run(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int],
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>``; a retried batch overwrites itself."""
-    df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    """Write one micro-batch's rows under ``batch_id=<n>`` as a committed attempt.
+
+    A retried batch writes a new attempt; readers use one committed attempt
+    per batch, so the output is exactly once and nothing is deleted.
+    """
+    write_committed({"rows": df}, f"{out_dir}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All micro-batch outputs with their ``batch_id`` (BIGINT)."""
-    try:
-        df = spark.read.parquet(out_dir)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    done = committed_children(spark, out_dir, "batch_id=")
+    if not done:
         return spark.createDataFrame([], f"batch_id BIGINT, {schema}")
-    return df.withColumn("batch_id", F.col("batch_id").cast("long"))
+    paths = [f"{out_dir}/{name}/a={attempt}/rows" for name, attempt in sorted(done.items())]
+    rows = spark.read.schema(schema).parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch_id=([0-9]+)/", 1).cast("long")
+    return rows.select(batch.alias("batch_id"), "*")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
