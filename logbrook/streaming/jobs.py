@@ -9,6 +9,7 @@ result is exactly once; results are read back from those folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from logbrook.functions.access import parse_access_fields
@@ -22,6 +23,8 @@ from logbrook.streaming.topics import (
     DEDUPE_DELAY, from_positions, latest_per_key, latest_start, read_batches, read_topic_stream, run, write_batch)
 
 AVAILABLE_NOW = {"availableNow": True}
+#: The micro-batch interval of the live counts.
+EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 
 
 def _await(query) -> None:
@@ -64,9 +67,15 @@ def subscribe_latest(spark: SparkSession, table_dir: str, topics: list[str], sta
 
 # -- per-batch counts -------------------------------------------------------------------
 
-def live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
-                    trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
-    """Words of both notes topics counted within each micro-batch, from the latest position."""
+def start_live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
+                          trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True) -> StreamingQuery:
+    """Start the word count of both notes topics, one micro-batch every 10 seconds.
+
+    The first start skips the backlog (the files present then); counts are
+    per micro-batch, written under ``<state_dir>/out/batch_id=<n>``, and each
+    batch's ten most frequent words are printed.  Progress is the checkpoint
+    in ``state_dir``, so a restart resumes after the last completed batch.
+    """
     starts = latest_start(spark, table_dir, list(NOTES_TOPICS), state_dir)
     stream = from_positions(read_topic_stream(spark, table_dir, NOTES_TOPICS), starts)
     out = f"{state_dir}/out"
@@ -79,16 +88,23 @@ def live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
             _print_top(counts, "word", batch_id)
         counts.unpersist()
 
-    _await(run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger))
-    return read_batches(spark, out, "word STRING, cnt BIGINT").select("batch_id", "word", "cnt")
+    return run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger)
 
 
-def live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
-                  trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
-    """Field-4 client values of the legacy access topic counted within each micro-batch.
+def live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
+                    trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
+    """Catch up :func:`start_live_word_count` on what has arrived; returns every batch's counts."""
+    _await(start_live_word_count(spark, table_dir, state_dir, trigger, print_top))
+    return read_batches(spark, f"{state_dir}/out", "word STRING, cnt BIGINT").select("batch_id", "word", "cnt")
+
 
-    Short records (under five fields) are dropped; their number per batch is
-    written to ``<state_dir>/dropped``.
+def start_live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
+                        trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True) -> StreamingQuery:
+    """Start the field-4 count of the legacy access topic, one micro-batch every 10 seconds.
+
+    Reads from the earliest offset.  Short records (under five fields) are
+    dropped; their number per batch is written to ``<state_dir>/dropped``
+    and each batch's ten most frequent values are printed.
     """
     stream = read_topic_stream(spark, table_dir, LEGACY_ACCESS_TOPIC)
     out, dropped = f"{state_dir}/out", f"{state_dir}/dropped"
@@ -106,8 +122,14 @@ def live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
             _print_top(counts, "ip", batch_id)
         counts.unpersist()
 
-    _await(run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger))
-    return read_batches(spark, out, "ip STRING, cnt BIGINT").select("batch_id", "ip", "cnt")
+    return run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger)
+
+
+def live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
+                  trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
+    """Catch up :func:`start_live_ip_count` on what has arrived; returns every batch's counts."""
+    _await(start_live_ip_count(spark, table_dir, state_dir, trigger, print_top))
+    return read_batches(spark, f"{state_dir}/out", "ip STRING, cnt BIGINT").select("batch_id", "ip", "cnt")
 
 
 # -- stateful results -----------------------------------------------------------------

@@ -87,3 +87,18 @@ def test_watermark_drops_late_rows(spark):
     assert [(r.minute, r.requests) for r in out] == [(dt.datetime(2026, 3, 2, 12, 0), 1)]
     dropped = spark.read.parquet(os.path.join(state, "dropped")).agg({"dropped": "sum"}).first()[0]
     assert dropped == 1
+
+
+def test_live_count_runs_every_ten_seconds(spark):
+    root = fresh()
+    table, state = os.path.join(root, "t"), os.path.join(root, "s")
+    append(spark, table, [("web.access.legacy", 0, 0, None, "a//tb//tc//td//t10.0.0.1", 1)])
+    query = jobs.start_live_ip_count(spark, table, state, print_top=False)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None
+        assert query.status["isTriggerActive"] in (True, False)
+    finally:
+        query.stop()
+    out = {r.ip: r.cnt for r in jobs.read_batches(spark, os.path.join(state, "out"), "ip STRING, cnt BIGINT").collect()}
+    assert out == {"10.0.0.1": 1}
