@@ -53,16 +53,22 @@ def file_ingest_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files whose bytes equal an earlier file's (earliest time, then path, is the original)."""
+    """Files whose bytes equal an earlier file's (earliest time, then path, is the original).
+
+    Files are compared by length and SHA-256 digest, computed where each
+    file is read; only (digest, length, path, time) rows are shuffled, never
+    the file contents.
+    """
     files = (tables.landed_files(spark, data_dir).where(F.octet_length("content") > 0)
-             .select("path", "modified_ts", "size_bytes", F.sha2("content", 256).alias("digest"),
-                     "content"))
-    # Candidates share a digest; equal bytes are then confirmed on the pair.
-    first = F.min_by(F.struct("path", "content"), F.struct("modified_ts", "path"))
-    originals = files.groupBy("digest").agg(first.alias("o"))
-    j = files.join(originals, "digest")
-    return (j.where((F.col("path") != F.col("o.path")) & (F.col("content") == F.col("o.content")))
-            .select("path", F.col("o.path").alias("original_path"), "size_bytes"))
+             .select("path", "modified_ts", "size_bytes", F.octet_length("content").alias("_len"),
+                     F.sha2("content", 256).alias("_digest")))
+    # One original per content: a partial aggregate, so a large group of copies is
+    # reduced map-side; each file then meets its group's single row in the join.
+    originals = files.groupBy("_digest", "_len").agg(
+        F.min_by(F.col("path"), F.struct("modified_ts", "path")).alias("original_path"))
+    return (files.join(originals, ["_digest", "_len"])
+            .where(F.col("path") != F.col("original_path"))
+            .select("path", "original_path", "size_bytes"))
 
 
 # Reference SQL (DuckDB) of the landed-file jobs, over the input tables as views.
