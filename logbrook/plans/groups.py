@@ -6,10 +6,11 @@ will read on a topic partition.  Partition ends come from the record archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbrook import tables
+from logbrook.operators.sequences import with_previous
 from logbrook.sources.topics import RECORD_ID, partition_ends
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -54,14 +55,21 @@ def group_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits that move a group backwards on a partition, with the size of the rewind."""
+    """Commits that move a group backwards on a partition, with the size of the rewind.
+
+    Commits are ordered by (time, offset) within each group partition; the
+    order is taken per hour of commit time with the previous commit carried
+    across hours, so a group partition with a huge commit history is spread
+    over many tasks.
+    """
     commits = (tables.group_commits(spark, data_dir)
-               .select(*GROUP_PARTITION, "commit_ts", "committed_offset").distinct())
-    w = Window.partitionBy(*GROUP_PARTITION).orderBy("commit_ts", "committed_offset")
-    prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(w))
-    return (prev.where(F.col("committed_offset") < F.col("previous_offset"))
-            .select(*GROUP_PARTITION, "commit_ts", "committed_offset", "previous_offset",
-                    (F.col("previous_offset") - F.col("committed_offset")).alias("rewind")))
+               .select(*GROUP_PARTITION, "commit_ts", "committed_offset").distinct()
+               .withColumn("_order", F.struct("commit_ts", "committed_offset")))
+    prev = with_previous(commits, GROUP_PARTITION, "_order", F.date_trunc("hour", "commit_ts"), name="_prev")
+    return (prev.where(F.col("committed_offset") < F.col("_prev.committed_offset"))
+            .select(*GROUP_PARTITION, "commit_ts", "committed_offset",
+                    F.col("_prev.committed_offset").alias("previous_offset"),
+                    (F.col("_prev.committed_offset") - F.col("committed_offset")).alias("rewind")))
 
 
 def stalled_partitions(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
