@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logbrook.session import apply_conf
 from logbrook.sinks.attempts import committed_children, committed_path, write_committed
 from logbrook.sources.topics import RECORD_ID, TOPIC_TABLE_SCHEMA
 
@@ -29,7 +30,8 @@ DEDUPE_DELAY = "1 hour"
 def read_topic_stream(spark: SparkSession, table_dir: str, topics: Iterable[str] | str | None = None,
                       max_files_per_trigger: int | None = None,
                       dedupe_delay: str | None = DEDUPE_DELAY) -> DataFrame:
-    """An unbounded stream of the records of some topics of a topic table."""
+    """An unbounded stream of the records of some topics of a topic table (session pinned to UTC)."""
+    apply_conf(spark)
     reader = spark.readStream.schema(TOPIC_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
