@@ -67,3 +67,12 @@ def test_half_done_merge_is_redone(spark, sf_small):
      .write.mode("append").partitionBy("topic", "partition").parquet(os.path.join(table, "seen")))
     activity.merge_requests(table, req.where(~cut))
     assert sum(r.requests for r in activity.client_table(spark, table).collect()) == req.count()
+
+
+def test_behavior_clusters_cover_every_client_once(spark, sf_small):
+    a = {r.client_ip: r.cluster for r in bots.client_behavior_clusters(spark, sf_small).collect()}
+    b = {r.client_ip: r.cluster for r in bots.client_behavior_clusters(spark, sf_small).collect()}
+    clients = {r.client_ip for r in requests(spark, sf_small).select("client_ip").distinct().collect()}
+    assert set(a) == clients
+    assert set(a.values()) <= set(range(6)) and len(set(a.values())) > 1
+    assert a == b
