@@ -63,11 +63,21 @@ def client_features(req: DataFrame) -> DataFrame:
         (F.col("hours") / 24.0).alias("hour_spread"), "share_static", "share_search")
 
 
+def stable_layout(df: DataFrame, key: str = "client_ip") -> DataFrame:
+    """Hash-partition by ``key`` into a fixed number of partitions, sorted inside each.
+
+    Model fitting samples and sums partition by partition, so a fixed layout
+    makes the fitted model, and every score, independent of input row order.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key)
+
+
 def labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = client_features(requests(spark, data_dir))
     labels = resolve_labels(tables.client_verdicts(spark, data_dir)).select(
         F.col("ip").alias("client_ip"), F.col("is_bot").cast("double").alias("label"))
-    return feats.join(labels, "client_ip", "left")
+    return stable_layout(feats.join(labels, "client_ip", "left"))
 
 
 def bot_pipeline() -> Pipeline:
@@ -102,7 +112,7 @@ def bot_client_classifier(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def client_behavior_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
     """Group client IPs into ``k`` behaviour clusters (k-means on standardised features)."""
-    feats = client_features(requests(spark, data_dir))
+    feats = stable_layout(client_features(requests(spark, data_dir))).persist()
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
