@@ -55,3 +55,12 @@ def test_kafka_option_maps():
                                                                            "topic": "t"}
     with pytest.raises(ValueError):
         kafka.source_options("b:9092")
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf_small, tmp_path):
+    from logbrook.__main__ import find_job, main
+    out = str(tmp_path / "skew")
+    main(["partition_skew_report", sf_small, "--out", out])
+    assert spark.read.parquet(out).count() == 5
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
