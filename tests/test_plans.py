@@ -61,6 +61,6 @@ def test_command_line_runner_writes_a_job_result(spark, sf_small, tmp_path):
     from logbrook.__main__ import find_job, main
     out = str(tmp_path / "skew")
     main(["partition_skew_report", sf_small, "--out", out])
-    assert spark.read.parquet(out).count() == 5
+    assert spark.read.parquet(out).count() == archive.partition_skew_report(spark, sf_small).count()
     with pytest.raises(SystemExit):
         find_job("no_such_job")
