@@ -114,15 +114,20 @@ def local_lines_to_topic_echo(spark: SparkSession, data_dir: str, topic: str = "
 
 
 def hdfs_lines_to_topic_receipts(spark: SparkSession, data_dir: str, topic: str = "landing.web",
-                                 partitions: int = 5, target_dir: str | None = None) -> DataFrame:
+                                 partitions: int = 5, target_dir: str | None = None,
+                                 observation=None) -> DataFrame:
     """Publish the ``hdfs://`` lines round robin and report each record's delivered position.
 
     Receipts are the written records read back between the end offsets before
     and after the write; they are exact when the topic has a single writer.
+    Pass a :class:`pyspark.sql.Observation` to receive the ``sent`` count of
+    the write itself.
     """
     target = target_dir or new_work_dir(spark, "hdfs_lines_to_topic_receipts")
     before = end_offsets_snapshot(spark, target, topic)
     lines = landed_lines(spark, data_dir, "hdfs://")
+    if observation is not None:
+        lines = lines.observe(observation, F.count(F.lit(1)).alias("sent"))
     rows = assign_offsets(lines, "seq", partitions, prior_ends=before)
     append_records(rows, target, topic)
     written = read_back(spark, target, topic)

@@ -28,8 +28,11 @@ def test_echo_and_receipts_hold_every_line(spark, sf_small):
     echo = publish.hdfs_lines_to_topic_echo(spark, sf_small).collect()
     assert Counter(r.value for r in echo if r.sink == "topic") == expected
     assert Counter(r.value for r in echo if r.sink == "echo") == expected
-    receipts = publish.hdfs_lines_to_topic_receipts(spark, sf_small).collect()
+    from pyspark.sql import Observation
+    sent = Observation("sent")
+    receipts = publish.hdfs_lines_to_topic_receipts(spark, sf_small, observation=sent).collect()
     assert Counter(r.value for r in receipts) == expected
+    assert sent.get["sent"] == len(receipts)
     per_part = Counter(r.partition for r in receipts)
     assert len({(r.partition, r.offset) for r in receipts}) == len(receipts)
     for p, n in per_part.items():
