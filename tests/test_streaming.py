@@ -10,7 +10,10 @@ T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
 
 def append(spark, table_dir, rows):
-    """rows: (topic, partition, offset, key, text or None, seconds after T0)."""
+    """rows: (topic, partition, offset, key, text or None, seconds after T0).
+
+    The records the tests pass here (texts, profile objects, access lines) are made up for the tests.
+    """
     data = [(o, k.encode() if k else None, None if v is None else v.encode(), T0 + dt.timedelta(seconds=s), 0, None,
              t, p) for t, p, o, k, v, s in rows]
     df = spark.createDataFrame(data, "offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, "
