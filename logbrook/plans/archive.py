@@ -136,8 +136,9 @@ def key_partition_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def offsets_for_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every partition and whole hour, the first offset a replay from that time reads."""
     rec = _records(spark, data_dir).select(*RECORD_ID, "timestamp")
+    # One row per partition and hour: kept for the two passes below.
     per_hour = rec.groupBy("topic", "partition", F.date_trunc("hour", "timestamp").alias("hour")).agg(
-        F.min("offset").alias("first_in_hour"))
+        F.min("offset").alias("first_in_hour")).persist()
     bounds = per_hour.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return per_hour.select("topic", "partition", F.col("hour").alias("at"),
