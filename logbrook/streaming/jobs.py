@@ -68,16 +68,19 @@ def subscribe_latest(spark: SparkSession, table_dir: str, topics: list[str], sta
 # -- per-batch counts -------------------------------------------------------------------
 
 def start_live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
-                          trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True) -> StreamingQuery:
+                          trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the word count of both notes topics, one micro-batch every 10 seconds.
 
     The first start skips the backlog (the files present then); counts are
     per micro-batch, written under ``<state_dir>/out/batch_id=<n>``, and each
     batch's ten most frequent words are printed.  Progress is the checkpoint
     in ``state_dir``, so a restart resumes after the last completed batch.
+    ``max_files_per_trigger`` caps how much one micro-batch reads.
     """
     starts = latest_start(spark, table_dir, list(NOTES_TOPICS), state_dir)
-    stream = from_positions(read_topic_stream(spark, table_dir, NOTES_TOPICS), starts)
+    stream = from_positions(read_topic_stream(spark, table_dir, NOTES_TOPICS,
+                                              max_files_per_trigger=max_files_per_trigger), starts)
     out = f"{state_dir}/out"
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -99,14 +102,16 @@ def live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
 
 
 def start_live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
-                        trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True) -> StreamingQuery:
+                        trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the field-4 count of the legacy access topic, one micro-batch every 10 seconds.
 
     Reads from the earliest offset.  Short records (under five fields) are
     dropped; their number per batch is written to ``<state_dir>/dropped``
-    and each batch's ten most frequent values are printed.
+    and each batch's ten most frequent values are printed.  ``max_files_per_trigger``
+    caps how much one micro-batch reads.
     """
-    stream = read_topic_stream(spark, table_dir, LEGACY_ACCESS_TOPIC)
+    stream = read_topic_stream(spark, table_dir, LEGACY_ACCESS_TOPIC, max_files_per_trigger=max_files_per_trigger)
     out, dropped = f"{state_dir}/out", f"{state_dir}/dropped"
 
     def batch(df: DataFrame, batch_id: int) -> None:

@@ -105,3 +105,15 @@ def test_live_count_runs_every_ten_seconds(spark):
         query.stop()
     out = {r.ip: r.cnt for r in jobs.read_batches(spark, os.path.join(state, "out"), "ip STRING, cnt BIGINT").collect()}
     assert out == {"10.0.0.1": 1}
+
+
+def test_file_cap_splits_catch_up_into_batches(spark):
+    root = fresh()
+    table, state = os.path.join(root, "t"), os.path.join(root, "s")
+    for i in range(3):
+        append(spark, table, [("web.access.legacy", 0, i, None, f"a//tb//tc//td//t10.0.0.{i}", i)])
+    query = jobs.start_live_ip_count(spark, table, state, trigger=jobs.AVAILABLE_NOW, print_top=False,
+                                     max_files_per_trigger=1)
+    query.awaitTermination()
+    out = jobs.read_batches(spark, os.path.join(state, "out"), "ip STRING, cnt BIGINT").collect()
+    assert len({r.batch_id for r in out}) == 3 and sum(r.cnt for r in out) == 3
