@@ -36,7 +36,12 @@ def shared_tokenizer(spec: str) -> "ChunkedTokenizer":
 
 
 class _Cache(dict):
-    """Maps a chunk to its packed ids; ``lead`` is what a key leaves out."""
+    """Maps a chunk to its packed ids.
+
+    ``lead`` is what a key leaves out, ``form`` what the library's model sees of it.
+    """
+
+    form = ""
 
     def __init__(self, lead: str):
         self.lead = lead
@@ -58,6 +63,10 @@ class ChunkedTokenizer:
         self.library.encode_special_tokens = True
         self.cached_chunks = cached_chunks
         self.spaced, self.exact = _Cache(" "), _Cache("")
+        self.lowers = self._form("A") == self._form("a")
+        for cache in (self.spaced, self.exact):
+            cache.form = self._form(cache.chunk("a"))[:-1]
+        self.marks = {mark: self.whole(mark).tobytes() for mark in ".,;:!?"}
 
     def whole(self, text: str) -> np.ndarray:
         """The library's own ids of a text, for comparison."""
@@ -67,14 +76,44 @@ class ChunkedTokenizer:
         try:
             return b"".join(map(cache.__getitem__, keys))
         except KeyError:
-            new = [key for key in dict.fromkeys(keys) if key not in cache]
-        found = self.library.encode_batch_fast([cache.chunk(key) for key in new], add_special_tokens=False)
-        fresh = {key: np.asarray(x.ids, "<u4").tobytes() for key, x in zip(new, found)}
+            fresh = self._fresh(cache, [key for key in dict.fromkeys(keys) if key not in cache])
         if len(cache) + len(fresh) <= self.cached_chunks:
             cache.update(fresh)
             return b"".join(map(cache.__getitem__, keys))
         return b"".join([fresh[key] if key in fresh else cache[key] for key in keys])
 
+    def _fresh(self, cache: _Cache, keys: list[str]) -> dict[str, bytes]:
+        """Packed ids of chunks that the cache lacks.
+
+        A closing mark is a word of its own to the pre-tokenizer, so a marked
+        word needs only the plain word's ids.  Words of plain letters pass the
+        library's normaliser and pre-tokenizer in a known form and go straight
+        to its model.
+        """
+        fresh: dict[str, bytes] = {}
+        marked, others = [], []
+        for key in keys:
+            word = key[:-1] if key[-1:] in self.marks else key
+            if not (word.isascii() and word.isalpha()):
+                others.append(key)
+                continue
+            if word not in cache and word not in fresh:
+                form = cache.form + (word.lower() if self.lowers else word)
+                fresh[word] = np.array([token.id for token in self.library.model.tokenize(form)], "<u4").tobytes()
+            if word is not key:
+                marked.append((key, word))
+        for key, word in marked:
+            fresh[key] = (fresh[word] if word in fresh else cache[word]) + self.marks[key[-1]]
+        found = self.library.encode_batch_fast([cache.chunk(key) for key in others], add_special_tokens=False)
+        fresh.update((key, np.array(x.ids, "<u4").tobytes()) for key, x in zip(others, found))
+        return fresh
+
+    def _form(self, chunk: str) -> str:
+        """What the library's model gets to see of a chunk that is one word."""
+        if self.library.normalizer:
+            chunk = self.library.normalizer.normalize_str(chunk)
+        return self.library.pre_tokenizer.pre_tokenize_str(chunk)[0][0]
+
     def encode(self, text: str) -> np.ndarray:
         if TWO_SPACES.search(text):
             packed = self._packed(self.exact, CHUNKS.findall(text))

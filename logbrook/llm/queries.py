@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbrook.llm import licenses, neighbours, packing, pieces, quality, simhash, token_counts, token_files, vector_links
+from logbrook.llm import licenses, neighbours, packing, pieces, quality, repeats, simhash, token_counts, token_files, vector_links
 from logbrook.llm.inputs import read_bytes, read_table, stored, tokenizer_file
 from logbrook.session import new_work_dir
 
@@ -86,6 +86,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_corpus(read_table(spark, data_dir, "documents"))
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    return repeats.cut_repeats(read_table(spark, data_dir, "documents"), length=200).drop("kept", "text_hash")
+
+
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of the document."""
     vocabulary = read_bytes(tokenizer_file("byte_bpe_50k.json")).decode()
