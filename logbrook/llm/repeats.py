@@ -1,12 +1,11 @@
-"""Removal of long passages that occur more than once, by a suffix array over the corpus.
-
-Sorting every suffix of a corpus would move it many times over, yet few
-passages repeat.  So texts are first thinned without loss: among the short
-hashes inside any passage of the length sought, the smallest is the same
-wherever the passage stands.  Only stretches whose smallest hash occurs
-elsewhere can repeat, and equal stretches are sorted once.  The suffixes of
-what remains are ordered (``suffix_order``), and a passage repeats where two
-neighbours in that order agree for its whole length.
+"""Removal of long passages that occur more than once, by suffix order over the corpus.
+
+Few passages of a corpus repeat, so texts are first thinned without loss: among
+the short hashes inside a passage, the smallest is the same wherever the
+passage stands.  Only passages whose smallest hash occurs elsewhere can repeat,
+and equal ones share it.  So stretches of text are dealt out by that hash, and
+each task orders the suffixes of its own (``suffix_order``).  A passage repeats
+where two neighbours in that order agree for its whole length.
 """
 
 from __future__ import annotations
@@ -16,18 +15,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logbrook.llm.inputs import id_and_text, stored
-from logbrook.llm.suffix_order import ranked_neighbours
+from logbrook.llm.suffix_order import NONE, suffix_places
 
-#: Bytes of a symbol; three steps decide by 27 symbols, so passages may have 216 bytes.
-SYMBOL, STEPS = 8, 3
+#: A passage is this many symbols, each a hash of its bytes; two steps decide by nine.
+SYMBOLS, STEPS = 8, 2
 
 #: Passages of a text that are hashed at a time, and starts in a stretch at most.
 AT_ONCE, STRETCH = 1 << 20, 2_048
 
+#: Bytes whose suffixes a task orders at a time, if the stretches of one hash are not longer.
+SORTED_BYTES = 2_000_000
+
 _ODD = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 
@@ -59,71 +62,89 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 
 def _passages(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For blocks of a text: the first start, the hashes and the smallest hash inside the passage at every start."""
-    width = length * 3 // 10
+    width = length // 2
     for start in range(0, len(data) - length + 1, AT_ONCE):
         hashes = _hashes(data[start:start + AT_ONCE + length - 1], width)
         yield start, hashes, _sliding(hashes, length - width + 1, np.minimum)
 
 
+def _chosen(hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Places whose hash is the smallest of some passage."""
+    reach = len(hashes) - len(least)
+    edge = np.zeros(reach, np.uint64)
+    return np.flatnonzero(hashes == _sliding(np.concatenate([edge, least, edge]), reach + 1, np.maximum))
+
+
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
     """The smallest hashes of all passages; one that stands at several places is listed twice."""
-    found = []
-    for _, hashes, least in _passages(data, length):
-        reach = len(hashes) - len(least)
-        edge = np.zeros(reach, np.uint64)
-        found.append(hashes[hashes == _sliding(np.concatenate([edge, least, edge]), reach + 1, np.maximum)])
+    found = [hashes[_chosen(hashes, least)] for _, hashes, least in _passages(data, length)]
     if not found:
         return np.empty(0, np.uint64)
     values, counts = np.unique(np.concatenate(found), return_counts=True)
     return np.repeat(values, np.minimum(counts, 2))
 
 
-def stretches(data: np.ndarray, length: int, shared: np.ndarray) -> list[tuple[int, int]]:
-    """(first, after last) start of passages with a shared hash.
-
-    They are cut where the text itself says so, so that equal passages are cut alike.
-    """
+def stretches(data: np.ndarray, length: int, shared: np.ndarray) -> list[tuple[int, int, int]]:
+    """(hash, first, after last) start of neighbouring passages whose smallest hash is one of ``shared``."""
     found = []
     for start, _, least in _passages(data, length):
-        own = np.concatenate([[False], np.isin(least, shared), [False]])
-        turns = np.flatnonzero(own[1:] != own[:-1])
-        cuts = np.flatnonzero((least[1:] != least[:-1]) & (least[1:] % np.uint64(4) == 0)) + 1
-        for low, high in zip(turns[::2].tolist(), turns[1::2].tolist()):
-            inner = cuts[np.searchsorted(cuts, low, side="right"):np.searchsorted(cuts, high)].tolist()
-            for a, b in zip([low, *inner], [*inner, high]):
-                found += [(start + x, start + min(x + STRETCH, b)) for x in range(a, b, STRETCH)]
+        turns = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        ends = np.append(turns[1:], len(least))
+        own = np.isin(least[turns], shared)
+        for anchor, low, high in zip(least[turns[own]].view(np.int64).tolist(), turns[own].tolist(), ends[own].tolist()):
+            found += [(anchor, start + x, start + min(x + STRETCH, high)) for x in range(low, high, STRETCH)]
     return found
 
 
-def _symbols(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each stretch as SYMBOL interleaved strings; their suffixes are all of its suffixes."""
+def repeated_starts(texts: list[bytes], counts: list[int], length: int) -> list[list[int]]:
+    """For distinct texts that each stand at ``counts`` places: the starts of passages that stand at several."""
+    width = length // SYMBOLS
+    sizes = np.array([len(text) for text in texts])
+    data = np.frombuffer(b"".join(texts) + bytes(length), np.uint8)
+    n = len(data) - length
+    place = np.arange(n) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    room = np.repeat(sizes, sizes) - place
+    symbols = _hashes(data, width)[:n].view(np.int64).copy()
+    symbols[room < width] = NONE
+    before = suffix_places(symbols, place, room, width, STEPS)
+    starts = np.flatnonzero(room >= length)
+    passage = _hashes(data, length)[:n][starts]
+    order = np.lexsort((passage, before[starts]))
+    same = passage[order[1:]] == passage[order[:-1]]
+    twice = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    text_of = np.repeat(np.arange(len(texts)), sizes)
+    twice |= np.array(counts)[text_of[starts[order]]] > 1
+    found = np.sort(starts[order[twice]])
+    return [part.tolist() for part in np.split(place[found], np.searchsorted(text_of[found], np.arange(1, len(texts))))]
+
+
+def _sorted_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Decide the stretches of a task, which come ordered by hash."""
+    held: dict[tuple[int, int], list] = {}
+    size, last = 0, None
+
+    def decided() -> pa.RecordBatch:
+        found = repeated_starts([text for text, _ in held.values()], [n for _, n in held.values()], length)
+        rows = [(*key, starts) for key, starts in zip(held, found) if starts]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, (
+            pa.int64(), pa.int64(), pa.list_(pa.int32())))], [*OWN, "repeated"])
+
     for batch in batches:
-        strings, symbols, digests = [], [], []
-        for number, starts, text in zip(*(batch.column(name).to_pylist() for name in ("stretch", "starts", "bytes"))):
-            data = np.frombuffer(text, np.uint8)
-            padded = np.concatenate([data, np.zeros(SYMBOL, np.uint8)])
-            every = np.lib.stride_tricks.sliding_window_view(padded, SYMBOL)[:len(data)]
-            packed = np.ascontiguousarray(every).view("<u8")[:, 0] * np.uint64(_ODD)  # scrambled, one to one
-            digest = np.zeros(len(data), np.uint64)
-            digest[:starts] = _hashes(data, length)[:starts] | np.uint64(1)
-            for k in range(min(SYMBOL, len(data))):
-                strings.append(number * SYMBOL + k)
-                symbols.append(packed[k::SYMBOL].view(np.int64))
-                digests.append(digest[k::SYMBOL].view(np.int64))
-        kind = pa.list_(pa.int64())
-        yield pa.record_batch([pa.array(strings, pa.int64()), pa.array(symbols, kind), pa.array(digests, kind)],
-                              ["string", "symbols", "passage"])
-
-
-def _repeated(group: pa.Table, place: np.ndarray) -> pa.Table:
-    """The starts whose passage equals that of a neighbour in suffix order."""
-    passage = group.column("passage").to_numpy()
-    starts = np.flatnonzero(passage)  # the rest is only context
-    starts = starts[np.lexsort((passage[starts], place[starts]))]
-    same = passage[starts[1:]] == passage[starts[:-1]]
-    found = starts[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(starts) else starts
-    string, at = (group.column(name).to_numpy()[found] for name in ("string", "at"))
-    return pa.table({"stretch": string // SYMBOL, "start": at * SYMBOL + string % SYMBOL})
+        for anchor, own, more, n, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if anchor != last and size >= SORTED_BYTES:
+                yield decided()
+                held, size = {}, 0
+            last = anchor
+            if (own, more) in held:
+                held[own, more][1] += n
+            else:
+                held[own, more] = [text, n]
+                size += len(text)
+    if held:
+        yield decided()
+
+
+OWN = ["own_hash", "own_more"]
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,8 +158,8 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     XXH64 of the input text, for joins.  A null text is an empty one.  Repeated rows are
     copies of each other.  A null id stays.
     """
-    if not 16 <= length <= SYMBOL * 3 ** STEPS or length % SYMBOL:
-        raise ValueError(f"passages have 16 to {SYMBOL * 3 ** STEPS} bytes, a multiple of {SYMBOL}")
+    if length < 2 * SYMBOLS or length % SYMBOLS or length > 4096:
+        raise ValueError(f"a passage has up to 4096 bytes, a multiple of {SYMBOLS}")
     key = ["text_hash", "more_hash"]
     texts = id_and_text(docs, id_col, text_col).select(
         "doc_id", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64(F.lit(1), "text").alias("more_hash"))
@@ -169,35 +190,36 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     wanted = marked.select(F.col("doc_id").alias("one_id"), *key).join(suspects, "text_hash")
     suspects = stored(texts.join(wanted, key).where("doc_id <=> one_id").select(*key, "text", "shared"), "suspects")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], with_bytes: bool) -> Iterator[pa.RecordBatch]:
+        """Stretches with the texts and places they stand at, or each once with its bytes and their number."""
         for batch in batches:
-            for row in range(batch.num_rows):
-                data = batch.column("text")[row].as_py().encode()
-                shared_here = batch.column("shared")[row].values.to_numpy().view(np.uint64)
-                runs = stretches(np.frombuffer(data, np.uint8), length, shared_here)
-                n = len(runs)
-                yield pa.record_batch(
-                    [pa.array([batch.column(name)[row].as_py()] * n, pa.int64()) for name in key]
-                    + [pa.array([a for a, _ in runs], pa.int64()), pa.array([b - a for a, b in runs], pa.int64()),
-                       pa.array([data[a:b + length - 1] for a, b in runs], pa.binary())],
-                    [*key, "at", "starts", "bytes"])
-
-    found = (suspects.mapInArrow(cut, "text_hash long, more_hash long, at long, starts long, bytes binary")
-             .withColumn("own_hash", F.xxhash64("bytes")).withColumn("own_more", F.xxhash64(F.lit(1), "bytes")))
-    found = stored(found, "stretches")
-    own = ["own_hash", "own_more"]
-    distinct = stored(found.groupBy(own).agg(F.first("bytes").alias("bytes"), F.first("starts").alias("starts"),
-                                             F.count("*").alias("n"))
-                      .withColumn("stretch", F.monotonically_increasing_id()), "distinct")
-    strings = distinct.select("stretch", "starts", "bytes").mapInArrow(
-        lambda batches: _symbols(batches, length), "string long, symbols array<long>, passage array<long>")
-    ranges = max(4, (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
-    repeated = ranked_neighbours(strings, 64 - ranges, STEPS, _repeated, "stretch long, start long", "passage")
-    starts = repeated.groupBy("stretch").agg(F.collect_list("start").alias("repeated"))
-    decided = (distinct.join(starts, "stretch", "left").where("n > 1 or repeated is not null")
-               .select(*own, F.when(F.col("n") > 1, F.col("starts")).alias("all_starts"), "repeated"))
-    per_text = (found.select(*key, "at", *own).join(decided, own).groupBy(key)
-                .agg(F.collect_list(F.struct("at", "all_starts", "repeated")).alias("stretches")))
+            places, distinct = [], {}
+            for *text_key, text, shared_here in zip(*(batch.column(name) for name in (*key, "text", "shared"))):
+                data = text.as_py().encode()
+                text_key = [x.as_py() for x in text_key]
+                for anchor, a, b in stretches(np.frombuffer(data, np.uint8), length,
+                                              shared_here.values.to_numpy().view(np.uint64)):
+                    part = data[a:b + length - 1]
+                    digest = xxhash.xxh3_128_intdigest(part)
+                    own = (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63)
+                    if with_bytes:
+                        distinct.setdefault(own, [anchor, *own, 0, part])[3] += 1
+                    else:
+                        places.append((*text_key, a, *own))
+            rows = list(distinct.values()) if with_bytes else places
+            names = ["anchor", *OWN, "n", "bytes"] if with_bytes else [*key, "at", *OWN]
+            columns = list(zip(*rows)) if rows else [()] * 5
+            yield pa.record_batch([pa.array(c, pa.binary() if name == "bytes" else pa.int64())
+                                   for c, name in zip(columns, names)], names)
+
+    repeated = (suspects.mapInArrow(lambda batches: cut(batches, True),
+                                    "anchor long, own_hash long, own_more long, n long, bytes binary")
+                .repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(lambda batches: _sorted_stretches(batches, length),
+                            "own_hash long, own_more long, repeated array<int>"))
+    per_text = (suspects.mapInArrow(lambda batches: cut(batches, False),
+                                    "text_hash long, more_hash long, at long, own_hash long, own_more long")
+                .join(repeated, OWN).groupBy(key).agg(F.collect_list(F.struct("at", "repeated")).alias("stretches")))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,10 +228,9 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
                 data = np.frombuffer(batch.column("text")[row].as_py().encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int32)
                 for stretch in batch.column("stretches")[row].as_py():
-                    at, every = stretch["at"], stretch["all_starts"]
-                    starts = np.arange(every) if every else np.array(stretch["repeated"])
-                    np.add.at(edges, at + starts, 1)
-                    np.add.at(edges, at + starts + length, -1)
+                    starts = stretch["at"] + np.array(stretch["repeated"])
+                    edges[starts] += 1  # a stretch names each start once
+                    edges[starts + length] -= 1
                 gone = np.cumsum(edges)[:-1] > 0
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 kept = data[~gone].tobytes()

@@ -1,62 +1,23 @@
-"""Suffixes in order by the difference-cover method, as joins and groups of rows.
+"""Suffixes of many short strings in order, by the difference-cover method.
 
-Of every three neighbouring positions two are sampled.  Their symbol triples are
-sorted and named, the names form shorter strings, and ordering those strings
+Of every three neighbouring symbols of a string two positions are sampled.
+Their symbol triples are sorted and named, and ordering the strings of names
 (by the same method) ranks the sampled suffixes.  The others are ordered by
 their first symbol and the sampled suffix behind it, and all are merged.  Each
 step multiplies the number of symbols that decide by three.
-
-The order of the symbols themselves is free, since only neighbours matter.  So
-symbols may be scrambled first, which spreads them evenly: suffixes that begin
-with symbols of one range are sorted together, and ranges are independent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-#: Bits of a rank below the number of its range.
-RANK_BITS = 40
-
-NONE = -(1 << 63)  # behind the end of a string
-
-STRINGS = "string long, symbols array<long>"
-
-
-def _arrays(column: pa.Array) -> list[np.ndarray]:
-    offsets, values = column.offsets.to_numpy(), column.values.to_numpy()
-    return [values[a:b] for a, b in zip(offsets, offsets[1:])]
-
-
-def _batches(rows: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
-    return pa.record_batch({name: np.concatenate(parts) if parts else np.empty(0, np.int64) for name, parts in rows.items()})
-
-
-def _after(values: np.ndarray, by: int) -> np.ndarray:
-    return np.concatenate([values[by:], np.full(min(by, len(values)), NONE)])
 
+NONE = np.iinfo(np.int64).min  # behind the end of a string
 
-def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("string", "at", "a", "b", "c")}
-        for string, symbols in zip(batch.column(0).to_pylist(), _arrays(batch.column(1))):
-            at = np.arange(len(symbols))
-            sampled = at % 3 != 0
-            at = at[sampled]
-            for name, values in zip(rows, (string * 2 + at % 3 - 1, at // 3, *(_after(symbols, k)[sampled] for k in range(3)))):
-                rows[name].append(values)
-        yield _batches(rows)
 
-
-def _steps(*keys: np.ndarray) -> np.ndarray:
+def _names(*keys: np.ndarray) -> np.ndarray:
     """Dense ranks of rows by several keys, the first one foremost."""
     order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), np.int64)
+    new = np.zeros(len(order), bool)
     for key in keys:
         new[1:] |= key[order[1:]] != key[order[:-1]]
     ranks = np.empty(len(order), np.int64)
@@ -68,84 +29,34 @@ def _less(among: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.sort(among), values)
 
 
-def merge(a: np.ndarray, b: np.ndarray, near: np.ndarray, far: np.ndarray, own: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    """How many suffixes of a range come before each.
+def suffix_places(symbols: np.ndarray, place: np.ndarray, room: np.ndarray, stride: int, steps: int,
+                  active: np.ndarray | None = None) -> np.ndarray:
+    """For every position, how many suffixes come before its own.
 
-    ``a`` and ``b`` are a suffix's first symbols, ``near`` and ``far`` the ranks of the
-    sampled suffixes one and two places on, ``own`` its rank if sampled and
-    ``kind`` its position modulo three.
+    ``place`` is a position's distance from the start of its text and ``room`` that to
+    the end; symbols ``stride`` apart follow one another.  At least the first
+    ``3 ** steps`` symbols decide, so suffixes that agree in those lie side by side.
     """
-    rest, first, second = (np.flatnonzero(kind == k) for k in range(3))
-    place = np.zeros(len(a), np.int64)
-    sampled = own[kind != 0]
-    for other, keys in ((first, (a, near)), (second, (a, b, far))):
-        both = np.concatenate([rest, other])
-        rank = _steps(*(key[both] for key in keys))
-        of_rest, of_other = rank[:len(rest)], rank[len(rest):]
-        place[rest] += _less(of_other, of_rest) + (_less(of_rest, of_rest) if other is first else 0)
-        place[other] = _less(sampled, own[other]) + _less(of_rest, of_other)
-    return place
-
-
-def _gathered(ranks: DataFrame, name: str) -> DataFrame:
-    """One row per string: its ranks by position."""
-    by_place = F.array_sort(F.collect_list(F.struct("at", "rank")))
-    return ranks.groupBy("string").agg(F.transform(by_place, lambda x: x["rank"]).alias(name))
-
-
-def _range_of(symbol: str, shift: int):
-    return F.shiftright(symbol, shift).alias("range")
-
+    active = np.arange(len(symbols)) if active is None else active
 
-def ranked_neighbours(strings: DataFrame, shift: int, steps: int, finish: Callable[[pa.Table, np.ndarray], pa.Table],
-                      schema: str, payload: str | None = None) -> DataFrame:
-    """Order all suffixes of ``strings`` by at least their first ``3 ** steps`` symbols.
+    def ahead(values: np.ndarray, at: np.ndarray, distance: int) -> np.ndarray:
+        return np.where(room[at] > distance, values[np.minimum(at + distance, len(values) - 1)], NONE)
 
-    Suffixes whose first symbols are equal after dropping ``shift`` bits make up a
-    range.  ``finish`` gets each range's rows (``string``, ``at`` and the value of
-    the array column ``payload`` there) and the place of each in the order, and
-    returns rows of ``schema``.  Suffixes that agree in all those symbols lie side
-    by side.
-    """
-    def named(group: pa.Table) -> pa.Table:
-        a, b, c = (group.column(name).to_numpy() for name in "abc")
-        high = group.column("range")[0].as_py() << RANK_BITS
-        return pa.table({"string": group.column("string"), "at": group.column("at"), "rank": high + _steps(a, b, c)})
-
-    ranks = (strings.select("string", "symbols").mapInArrow(_triples, "string long, at long, a long, b long, c long")
-             .withColumn("range", _range_of("a", shift)).groupBy("range")
-             .applyInArrow(named, "string long, at long, rank long"))
+    kind = place[active] // stride % 3
+    sampled = active[kind != 0]
+    rank = np.full(len(symbols), NONE)
+    rank[sampled] = _names(symbols[sampled], ahead(symbols, sampled, stride), ahead(symbols, sampled, 2 * stride))
     if steps > 1:
-        ranks = ranked_neighbours(
-            _gathered(ranks, "symbols"), RANK_BITS, steps - 1,
-            lambda group, place: pa.table({
-                "string": group.column("string"), "at": group.column("at"),
-                "rank": (group.column("range")[0].as_py() << RANK_BITS) + place}),
-            "string long, at long, rank long")
-    known = _gathered(ranks, "ranks")
-    odd = F.col("string") % 2 != 0
-    whole = F.shiftright("string", 1).alias("string")
-    joined = (strings.join(known.where(~odd).select(whole, F.col("ranks").alias("first")), "string", "left")
-              .join(known.where(odd).select(whole, F.col("ranks").alias("second")), "string", "left")
-              .select("string", "symbols", *(F.coalesce(name, F.array().cast("array<long>")).alias(name)
-                                             for name in ("first", "second")), *([payload] if payload else [])))
-    names = ["string", "at", "a", "b", "near", "far", "own", *([payload] if payload else [])]
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: dict[str, list] = {name: [] for name in names}
-            for string, symbols, first, second, *more in zip(batch.column(0).to_pylist(),
-                                                             *(_arrays(c) for c in batch.columns[1:])):
-                rank = np.full(len(symbols), NONE)
-                rank[1::3], rank[2::3] = first, second
-                for name, values in zip(names, (np.full(len(symbols), string), np.arange(len(symbols)), symbols,
-                                                *(_after(x, k) for x, k in ((symbols, 1), (rank, 1), (rank, 2))), rank, *more)):
-                    out[name].append(values)
-            yield _batches(out)
-
-    def merged(group: pa.Table) -> pa.Table:
-        a, b, near, far, own, at = (group.column(name).to_numpy() for name in ("a", "b", "near", "far", "own", "at"))
-        return finish(group, merge(a, b, near, far, own, at % 3))
-
-    return (joined.mapInArrow(rows, ", ".join(f"{name} long" for name in names))
-            .withColumn("range", _range_of("a", shift)).groupBy("range").applyInArrow(merged, schema))
+        rank = suffix_places(rank, place, room, stride * 3, steps - 1, sampled)
+    rest, first, second = (active[kind == k] for k in range(3))
+    before = np.full(len(symbols), NONE)
+    before[sampled] = _less(rank[sampled], rank[sampled])
+    for other, keys in ((first, lambda at: (symbols[at], ahead(rank, at, stride))),
+                        (second, lambda at: (symbols[at], ahead(symbols, at, stride), ahead(rank, at, 2 * stride)))):
+        merged = _names(*keys(np.concatenate([rest, other])))
+        of_rest, of_other = merged[:len(rest)], merged[len(rest):]
+        before[other] += _less(of_rest, of_other)
+        if other is first:
+            before[rest] = _less(of_rest, of_rest)
+        before[rest] += _less(of_other, of_rest)
+    return before
