@@ -44,6 +44,8 @@ def _hashes(data: np.ndarray, width: int) -> np.ndarray:
         factors[0] = 1
         _powers = np.cumprod(factors)
     n = len(data)
+    if n > top:
+        return np.concatenate([_hashes(data[k:k + AT_ONCE + width - 1], width) for k in range(0, n - width + 1, AT_ONCE)])
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[:n], out=total[1:])
     mixed = (total[width:] - total[:-width]) * _powers[top - n + width:top + 1][::-1]
