@@ -123,27 +123,41 @@ def repeated_starts(texts: list[bytes], counts: list[int], length: int) -> list[
 def _sorted_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Decide the stretches of a task, which come ordered by hash."""
     held: dict[tuple[int, int], list] = {}
+    same_hash: dict[tuple[int, int], list] = {}
+    rows: list[tuple[int, int, list[int]]] = []
     size, last = 0, None
 
+    def close() -> None:
+        """Take over the stretches of one hash.  Copies that only meet each other need no order."""
+        nonlocal same_hash, size
+        alone = len(same_hash) == 1
+        for key, (text, n) in same_hash.items():
+            if alone and n > 1:
+                rows.append((*key, list(range(len(text) - length + 1))))
+            else:
+                held[key] = [text, n]
+                size += len(text)
+        same_hash = {}
+
     def decided() -> pa.RecordBatch:
-        found = repeated_starts([text for text, _ in held.values()], [n for _, n in held.values()], length)
-        rows = [(*key, starts) for key, starts in zip(held, found) if starts]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, (
+        nonlocal held, rows, size
+        if held:
+            found = repeated_starts([text for text, _ in held.values()], [n for _, n in held.values()], length)
+            rows += [(*key, starts) for key, starts in zip(held, found) if starts]
+        columns, rows, held, size = list(zip(*rows)) if rows else [()] * 3, [], {}, 0
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
             pa.int64(), pa.int64(), pa.list_(pa.int32())))], [*OWN, "repeated"])
 
     for batch in batches:
         for anchor, own, more, n, text in zip(*(column.to_pylist() for column in batch.columns)):
-            if anchor != last and size >= SORTED_BYTES:
-                yield decided()
-                held, size = {}, 0
-            last = anchor
-            if (own, more) in held:
-                held[own, more][1] += n
-            else:
-                held[own, more] = [text, n]
-                size += len(text)
-    if held:
-        yield decided()
+            if anchor != last:
+                close()
+                last = anchor
+                if size >= SORTED_BYTES:
+                    yield decided()
+            same_hash.setdefault((own, more), [text, 0])[1] += n
+    close()
+    yield decided()
 
 
 OWN = ["own_hash", "own_more"]
