@@ -48,9 +48,8 @@ def pack(values: np.ndarray) -> np.ndarray:
     return words
 
 
-def unpack(words: np.ndarray) -> np.ndarray:
-    """Words to the values they hold, all words of one selector at a time."""
-    words = np.ascontiguousarray(words, np.uint64)
+def layout(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word: its selector, whether it is a raw value, and the number of values before it."""
     selector = (words >> np.uint64(60)).astype(np.uint8)
     raw = np.zeros(len(words), bool)
     at = 0
@@ -60,8 +59,16 @@ def unpack(words: np.ndarray) -> np.ndarray:
             at = escape + 2
     counts = np.array([*COUNTS, 0, 0], np.int64)[selector]
     counts[raw] = 1
-    first = np.cumsum(counts) - counts
-    values = np.empty(int(counts.sum()), np.uint64)
+    return selector, raw, np.cumsum(counts) - counts
+
+
+def unpack(words: np.ndarray) -> np.ndarray:
+    """Words to the values they hold, all words of one selector at a time."""
+    words = np.ascontiguousarray(words, np.uint64)
+    if not len(words):
+        return words
+    selector, raw, first = layout(words)
+    values = np.empty(int(first[-1]) + (1 if raw[-1] else COUNTS[selector[-1]]), np.uint64)
     values[first[raw]] = words[raw]
     for code, count in enumerate(COUNTS):
         own = np.flatnonzero((selector == code) & ~raw)

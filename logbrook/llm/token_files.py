@@ -48,25 +48,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         tokenizer = shared_tokenizer(tokenizer_json)
         end = np.array([end_id], "<u4")
         shard = TaskContext.get().partitionId()
-        doc_ids, lengths, offsets, words = [], [], [0], []
+        doc_ids, documents = [], []
         block = first = held = 0
+
+        def packed() -> pa.RecordBatch:
+            lengths = np.array([len(ids) for ids in documents])
+            words = simple8b.pack(np.concatenate(documents))
+            offsets = np.searchsorted(simple8b.layout(words)[2], np.cumsum(lengths) - lengths, side="right") - 1
+            return _table([[x] for x in (shard, block, first, held, doc_ids, lengths, offsets,
+                                         words.astype("<u8").tobytes())], BLOCK_SCHEMA)
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.concatenate([tokenizer.encode(text.as_py()), end])
-                packed = simple8b.pack(ids)
                 doc_ids.append(doc_id)
-                lengths.append(len(ids))
-                offsets.append(offsets[-1] + len(packed))
-                words.append(packed)
-                held += len(ids)
+                documents.append(np.concatenate([tokenizer.encode(text.as_py()), end]))
+                held += len(documents[-1])
                 if held >= BLOCK_IDS:
-                    yield _table([[x] for x in (shard, block, first, held, doc_ids, lengths, offsets[:-1],
-                                                np.concatenate(words).astype("<u8").tobytes())], BLOCK_SCHEMA)
+                    yield packed()
                     block, first, held = block + 1, first + held, 0
-                    doc_ids, lengths, offsets, words = [], [], [0], []
+                    doc_ids, documents = [], []
         if doc_ids:
-            yield _table([[x] for x in (shard, block, first, held, doc_ids, lengths, offsets[:-1],
-                                        np.concatenate(words).astype("<u8").tobytes())], BLOCK_SCHEMA)
+            yield packed()
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (id_and_text(docs, id_col, text_col).repartitionByRange(parts, "doc_id")
