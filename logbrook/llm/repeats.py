@@ -98,7 +98,7 @@ def stretches(data: np.ndarray, length: int, shared: np.ndarray) -> list[tuple[i
     return found
 
 
-def repeated_starts(texts: list[bytes], counts: list[int], length: int) -> list[list[int]]:
+def repeated_starts(texts: list[bytes], counts: list[int], length: int) -> list[np.ndarray]:
     """For distinct texts that each stand at ``counts`` places: the starts of passages that stand at several."""
     width = length // SYMBOLS
     sizes = np.array([len(text) for text in texts])
@@ -117,14 +117,14 @@ def repeated_starts(texts: list[bytes], counts: list[int], length: int) -> list[
     text_of = np.repeat(np.arange(len(texts)), sizes)
     twice |= np.array(counts)[text_of[starts[order]]] > 1
     found = np.sort(starts[order[twice]])
-    return [part.tolist() for part in np.split(place[found], np.searchsorted(text_of[found], np.arange(1, len(texts))))]
+    return np.split(place[found].astype(np.int32), np.searchsorted(text_of[found], np.arange(1, len(texts))))
 
 
 def _sorted_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Decide the stretches of a task, which come ordered by hash."""
     held: dict[tuple[int, int], list] = {}
     same_hash: dict[tuple[int, int], list] = {}
-    rows: list[tuple[int, int, list[int]]] = []
+    rows: list[tuple[int, int, np.ndarray]] = []
     size, last = 0, None
 
     def close() -> None:
@@ -133,7 +133,7 @@ def _sorted_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
         alone = len(same_hash) == 1
         for key, (text, n) in same_hash.items():
             if alone and n > 1:
-                rows.append((*key, list(range(len(text) - length + 1))))
+                rows.append((*key, np.arange(len(text) - length + 1, dtype=np.int32)))
             else:
                 held[key] = [text, n]
                 size += len(text)
@@ -143,7 +143,7 @@ def _sorted_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
         nonlocal held, rows, size
         if held:
             found = repeated_starts([text for text, _ in held.values()], [n for _, n in held.values()], length)
-            rows += [(*key, starts) for key, starts in zip(held, found) if starts]
+            rows += [(*key, starts) for key, starts in zip(held, found) if len(starts)]
         columns, rows, held, size = list(zip(*rows)) if rows else [()] * 3, [], {}, 0
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
             pa.int64(), pa.int64(), pa.list_(pa.int32())))], [*OWN, "repeated"])
@@ -243,10 +243,12 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
             for row in range(batch.num_rows):
                 data = np.frombuffer(batch.column("text")[row].as_py().encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int32)
-                for stretch in batch.column("stretches")[row].as_py():
-                    starts = stretch["at"] + np.array(stretch["repeated"])
-                    edges[starts] += 1  # a stretch names each start once
-                    edges[starts + length] -= 1
+                found = batch.column("stretches")[row].values
+                starts = found.field("repeated")
+                starts = starts.flatten().to_numpy() + np.repeat(
+                    found.field("at").to_numpy(), starts.value_lengths().to_numpy())
+                edges[starts] += 1  # every start belongs to one stretch
+                edges[starts + length] -= 1
                 gone = np.cumsum(edges)[:-1] > 0
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 kept = data[~gone].tobytes()
