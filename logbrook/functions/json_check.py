@@ -26,7 +26,7 @@ def _reject_constant(name):
 def profile_problem(text, key):
     """``invalid_json``, ``not_object``, ``key_mismatch`` or None for a good profile."""
     try:
-        doc = json.loads(text, parse_constant=_reject_constant)
+        doc = json.loads(text, parse_constant=_reject_constant, parse_int=len)  # numbers may have any length
     except (ValueError, RecursionError):
         return "invalid_json"
     if not isinstance(doc, dict):

@@ -35,7 +35,7 @@ def insert_new(table_dir: str, batch: DataFrame, keys: Sequence[str],
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys)).persist()
     try:
-        existing = spark.read.parquet(table_dir)
+        existing = spark.read.schema(batch.schema).parquet(table_dir)
         if partition_by:
             touched = fresh.select(*partition_by).distinct().limit(PRUNE_MAX_VALUES + 1).collect()
             if len(touched) <= PRUNE_MAX_VALUES:

@@ -20,29 +20,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbrook.operators.merge import latest_version, read_latest, snapshot_part, write_snapshot
+from logbrook.operators.merge import latest_version, read_latest, snapshot_part, versions, write_snapshot
 from logbrook.plans.access import ACCESS_LOG_PARSE_SQL, requests
 from logbrook.session import new_work_dir
+from logbrook.sinks.attempts import committed_path
 from logbrook.sources.topics import RECORD_ID
 
 TABLE_COLUMNS = ["client_ip", "first_seen", "last_seen", "requests", "vhosts", "agents", "client_errors"]
 
 
 def merge_requests(table_dir: str, batch: DataFrame) -> int:
-    """Merge parsed requests into the client table; returns the new snapshot number."""
+    """Merge parsed requests into the client table; returns the new snapshot number.
+
+    The ids of a merge's records are committed together with its totals, so a
+    merge that died half way has merged nothing.
+    """
     spark = batch.sparkSession
-    state_dir, seen_dir = f"{table_dir}/state", f"{table_dir}/seen"
+    state_dir = f"{table_dir}/state"
     current = latest_version(spark, state_dir)
     version = (current or 0) + 1
     fresh = batch.dropDuplicates(RECORD_ID)
     if current is not None:
-        seen = spark.read.parquet(seen_dir).where(F.col("version") <= current)
-        touched = [r[0] for r in fresh.select("topic").distinct().collect()]
-        seen = seen.where(F.col("topic").isin(touched)).select(*RECORD_ID)
+        merged = [committed_path(spark, f"{state_dir}/v={v}", "seen") for v in versions(spark, state_dir)]
+        seen = spark.read.schema(fresh.select(*RECORD_ID).schema).parquet(*merged)
         fresh = fresh.join(seen, RECORD_ID, "left_anti")
     fresh = fresh.persist()
-    (fresh.select(*RECORD_ID, F.lit(version).alias("version"))
-     .write.mode("append").partitionBy("topic", "partition").parquet(seen_dir))
     add = fresh.groupBy("client_ip").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("requests"),
@@ -59,7 +61,8 @@ def merge_requests(table_dir: str, batch: DataFrame) -> int:
             F.sum("requests").cast("long").alias("requests"),
             F.sum("client_errors").cast("long").alias("client_errors"))
         new_sets = sets.unionByName(new_sets)
-    v = write_snapshot(state_dir, {"totals": add, "sets": new_sets.distinct()}, version=version)
+    v = write_snapshot(state_dir, {"totals": add, "sets": new_sets.distinct(),
+                                   "seen": fresh.select(*RECORD_ID)}, version=version)
     fresh.unpersist()
     return v
 

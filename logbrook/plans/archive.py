@@ -163,8 +163,9 @@ def header_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.sum("n").cast("long").alias("occurrences"))
     values = (hdr.where(F.col("hv").isNotNull()).select("topic", "header_key", "hv").distinct()
               .groupBy("topic", "header_key").agg(F.count(F.lit(1)).alias("distinct_values")))
-    return (counts.join(values, ["topic", "header_key"], "left")
-            .select("topic", "header_key", "records", "occurrences",
+    same_key = (counts["topic"] == values["topic"]) & counts["header_key"].eqNullSafe(values["header_key"])
+    return (counts.join(values, same_key, "left")
+            .select(counts["topic"], counts["header_key"], "records", "occurrences",
                     F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values")))
 
 

@@ -53,14 +53,12 @@ def compacted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_profiles(records: DataFrame) -> DataFrame:
-    """Every non-null profile value with ``reason`` (null when it is well-formed)."""
-    rec = distinct_records(records.where(F.col("value").isNotNull())
-                           .select(*RECORD_ID, "key", "value"))
+    """Every record with a profile value, unchanged, and ``reason`` (null when it is well-formed)."""
+    rec = distinct_records(records.where(F.col("value").isNotNull()))
     valid_utf8 = F.is_valid_utf8(F.col("value").cast("string"))
-    key_text = decode_utf8("key")
     reason = F.when(~valid_utf8, F.lit("invalid_utf8")).otherwise(
-        profile_check(decode_utf8("value"), key_text))
-    return rec.select("partition", "offset", key_text.alias("key"), reason.alias("reason"), "value")
+        profile_check(decode_utf8("value"), decode_utf8("key")))
+    return rec.withColumn("reason", reason)
 
 
 def profile_value_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +72,7 @@ def profile_value_validation(spark: SparkSession, data_dir: str, out_dir: str |
     (checked.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
      .write.partitionBy("outcome").parquet(out))
     return (spark.read.parquet(out).where(F.col("outcome") == "quarantine")
-            .select("partition", "offset", "key", "reason"))
+            .select("partition", "offset", decode_utf8("key").alias("key"), "reason"))
 
 
 # Reference SQL (DuckDB) of the compacted profile state, over the input tables as views.

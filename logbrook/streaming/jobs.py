@@ -20,7 +20,7 @@ from logbrook.plans.access import error_minutes, spike_filter
 from logbrook.plans.profiles import latest_per_key as latest_profile_per_key
 from logbrook.sources.topics import ACCESS_TOPICS, LEGACY_ACCESS_TOPIC, NOTES_TOPICS, PROFILES_TOPIC, RECORD_ID
 from logbrook.streaming.topics import (
-    DEDUPE_DELAY, from_positions, latest_per_key, latest_start, read_batches, read_topic_stream, run, write_batch)
+    from_positions, latest_per_key, latest_start, read_batches, read_topic_stream, run, write_batch)
 
 AVAILABLE_NOW = {"availableNow": True}
 #: The micro-batch interval of the live counts.
@@ -182,7 +182,7 @@ def profile_state_upsert(spark: SparkSession, table_dir: str, state_dir: str,
     Redelivered copies need no dedupe: taking the largest offset is
     idempotent, and so is replaying a batch.
     """
-    stream = read_topic_stream(spark, table_dir, PROFILES_TOPIC, dedupe_delay=None).where(
+    stream = read_topic_stream(spark, table_dir, PROFILES_TOPIC, dedupe=False).where(
         F.col("key").isNotNull())
     latest = (stream.groupBy("key", "partition")
               .agg(F.max_by(F.struct("offset", "timestamp", "value"), F.col("offset")).alias("r"))
@@ -204,7 +204,7 @@ def profile_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def parsed_access_stream(spark: SparkSession, table_dir: str, dedupe: bool = True) -> DataFrame:
-    stream = (read_topic_stream(spark, table_dir, ACCESS_TOPICS, dedupe_delay=DEDUPE_DELAY if dedupe else None)
+    stream = (read_topic_stream(spark, table_dir, ACCESS_TOPICS, dedupe=dedupe)
               .where(F.col("value").isNotNull()))
     fields = stream.select(*RECORD_ID, "timestamp",
                            split_access_fields(decode_utf8("value"), F.col("topic")).alias("fields"))
@@ -276,7 +276,7 @@ def archive_stream(spark: SparkSession, table_dir: str, state_dir: str, archive_
     (the join is pruned to the batch's topics, partitions and days), so
     redeliveries, retried batches and restarts never write a record twice.
     """
-    stream = read_topic_stream(spark, table_dir).select(
+    stream = read_topic_stream(spark, table_dir, dedupe=False).select(
         *RECORD_ID, "key", "value", "timestamp", "timestamp_type",
         F.to_date("timestamp").alias("day"))
 

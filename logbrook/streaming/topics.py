@@ -5,9 +5,11 @@ turns it into an unbounded table of records and records progress in the
 query checkpoint.  A new checkpoint replays everything; a reused one resumes
 after the last completed batch.
 
-Redelivered copies are removed with ``dropDuplicatesWithinWatermark`` on the
-record id, watermarked on record time: state is kept only for the dedupe
-window, not for every record ever seen.
+Records may arrive in any order and at any age, so no read has a watermark and
+none is dropped as late.  Redelivered copies are removed by record id, whose
+state grows with the topic.  Long-running deployments archive a topic first
+(``jobs.archive_stream`` needs no such state) and read the archive with
+``dedupe=False``.
 """
 
 from __future__ import annotations
@@ -23,14 +25,14 @@ from logbrook.session import apply_conf
 from logbrook.sinks.attempts import committed_children, committed_path, write_committed
 from logbrook.sources.topics import RECORD_ID, TOPIC_TABLE_SCHEMA
 
-#: How far apart in record time two copies of a record may arrive and still be merged.
-DEDUPE_DELAY = "1 hour"
-
 
 def read_topic_stream(spark: SparkSession, table_dir: str, topics: Iterable[str] | str | None = None,
                       max_files_per_trigger: int | None = None,
-                      dedupe_delay: str | None = DEDUPE_DELAY) -> DataFrame:
-    """An unbounded stream of the records of some topics of a topic table (session pinned to UTC)."""
+                      dedupe: bool = True) -> DataFrame:
+    """An unbounded stream of the records of some topics of a topic table (session pinned to UTC).
+
+    Each record comes once; with ``dedupe`` off, redelivered copies come too.
+    """
     apply_conf(spark)
     reader = spark.readStream.schema(TOPIC_TABLE_SCHEMA)
     if max_files_per_trigger:
@@ -38,9 +40,7 @@ def read_topic_stream(spark: SparkSession, table_dir: str, topics: Iterable[str]
     stream = reader.parquet(table_dir)
     if topics is not None:
         stream = stream.where(F.col("topic").isin([topics] if isinstance(topics, str) else list(topics)))
-    if dedupe_delay:
-        stream = stream.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    return stream
+    return stream.dropDuplicates(RECORD_ID) if dedupe else stream
 
 
 def _end_offsets(spark: SparkSession, table_dir: str, topics: list[str]) -> DataFrame:

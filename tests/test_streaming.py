@@ -56,6 +56,28 @@ def test_live_word_count_skips_backlog_and_counts_per_batch(spark):
     assert second == {"a": 1, "c": 1}
 
 
+def test_records_of_any_age_are_counted_and_archived_once(spark):
+    root = fresh()
+    table, hour = os.path.join(root, "t"), 3600
+
+    def path(name):
+        return os.path.join(root, name)
+
+    line = "a//tb//tc//td//t10.0.0.1"
+    for start in (20 * hour, 8 * hour):  # the second append is twelve hours older
+        append(spark, table, [("web.access.legacy", 0, start + i, None, line, start + i) for i in range(3)]
+               + [("notes.text_a", 0, start, None, "w", start)])
+    append(spark, table, [("web.access.legacy", 0, 20 * hour, None, line, 20 * hour)])  # a late copy
+    assert jobs.replay_topic(spark, table, "web.access.legacy", path("r")).count() == 6
+    jobs.start_live_ip_count(spark, table, path("ip"), trigger=jobs.AVAILABLE_NOW, print_top=False,
+                             max_files_per_trigger=1).awaitTermination()
+    counted = jobs.read_batches(spark, path("ip/out"), "ip STRING, cnt BIGINT")
+    assert counted.agg({"cnt": "sum"}).first()[0] == 6
+    assert jobs.live_ip_sliding_count(spark, table, path("sl")).agg({"cnt": "sum"}).first()[0] == 18
+    assert {r.word: r.cnt for r in jobs.running_word_count(spark, table, path("wc")).collect()} == {"w": 2}
+    assert jobs.archive_stream(spark, table, path("as"), path("archive")).count() == 8
+
+
 def test_running_totals_and_profile_upserts(spark):
     root = fresh()
     table = os.path.join(root, "t")
