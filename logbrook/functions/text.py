@@ -66,18 +66,18 @@ def field_at(fields: Column | str, index: int) -> Column:
     return F.get(_col(fields), F.lit(index))
 
 
-def keep_long_enough(df, fields: str, index: int, on_error: str = "drop"):
-    """Rows whose field list has an ``index`` field; ``on_error="fail"`` raises on a short row.
+def keep_present(df, column: str, on_error: str = "drop"):
+    """Rows that have the field in ``column``; ``on_error="fail"`` raises on a record too short for it (null).
 
     Dropping is the default; failing stops the job on the first short record,
     the behaviour of a program that reads the field without checking.
     """
-    long_enough = F.size(fields) > index
+    present = F.col(column).isNotNull()
     if on_error == "drop":
-        return df.where(long_enough)
+        return df.where(present)
     if on_error == "fail":
-        return df.where(F.when(long_enough, F.lit(True)).otherwise(
-            F.raise_error(F.lit(f"record has no field {index}"))))
+        return df.where(F.when(present, F.lit(True)).otherwise(
+            F.raise_error(F.lit(f"record has no field for {column}"))))
     raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
 
 

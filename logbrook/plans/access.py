@@ -7,13 +7,15 @@ the well-formed rows ("requests"), each record once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbrook import tables
 from logbrook.functions.access import PARSED_COLUMNS, parse_access_fields
 from logbrook.functions import reference_sql as rsql
-from logbrook.functions.text import TAB, decode_utf8, field_at, java_split, keep_long_enough, split_access_fields
+from logbrook.functions.text import TAB, decode_utf8, field_at, java_split, keep_present, split_access_fields
 from logbrook.operators.counts import count_by, top_n, windowed_count
 from logbrook.operators.sequences import with_previous, with_running_max
 from logbrook.session import new_work_dir
@@ -22,22 +24,22 @@ from logbrook.sources.topics import ACCESS_TOPIC, ACCESS_TOPICS, RECORD_ID, sele
 PARSE_COLUMNS = ["topic", "partition", "offset", "reason", *PARSED_COLUMNS]
 
 
-def parse_records(records: DataFrame, good_only: bool = False) -> DataFrame:
+def parse_records(records: DataFrame, good_only: bool = False, columns: tuple[str, ...] = ()) -> DataFrame:
     """Parse access records (any topics given) into one row per record with a reason.
 
-    Lines are decoded and split before the deduplicating shuffle, so the
-    aggregate boundary keeps later filters on the parse result from being
-    re-expanded into the split expression.
+    Copies are removed after parsing, by record id and the ``columns`` that the
+    caller needs (default: all), so whole lines never enter the shuffle.
     """
     rec = (select_topics(records, ACCESS_TOPICS).where(F.col("value").isNotNull())
            .select(*RECORD_ID, "timestamp",
                    split_access_fields(decode_utf8("value"), F.col("topic")).alias("fields")))
-    return parse_access_fields(distinct_records(rec), good_only=good_only)
+    parsed = parse_access_fields(rec, good_only=good_only)
+    return distinct_records(parsed.select(*RECORD_ID, *columns) if columns else parsed)
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed requests of both access topics, each record once, with record time."""
-    return parse_records(tables.topic_records(spark, data_dir), good_only=True)
+def requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Well-formed requests of both access topics, each record once: its id and ``columns`` (default: all)."""
+    return parse_records(tables.topic_records(spark, data_dir), good_only=True, columns=columns)
 
 
 def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,28 +63,33 @@ def ip_count(spark: SparkSession, data_dir: str, observation=None, on_error: str
     ``dropped_short`` once the result has been computed; ``on_error="fail"``
     raises on the first short record instead of dropping it.
     """
-    rec = distinct_records(select_topics(tables.topic_records(spark, data_dir), ACCESS_TOPIC)
-                           .where(F.col("value").isNotNull()).select(*RECORD_ID, "value"))
-    fields = rec.select(java_split(decode_utf8("value"), TAB).alias("fields"))
+    ips = _client_values(spark, data_dir)
     if observation is not None:
-        fields = fields.observe(observation,
-                                F.count(F.when(F.size("fields") >= 5, 1)).alias("kept"),
-                                F.count(F.when(F.size("fields") < 5, 1)).alias("dropped_short"))
-    ips = keep_long_enough(fields, "fields", 4, on_error).select(field_at("fields", 4).alias("ip"))
-    return count_by(ips, "ip")
+        ips = ips.observe(observation, F.count("ip").alias("kept"),
+                          F.count(F.when(F.col("ip").isNull(), 1)).alias("dropped_short"))
+    return count_by(keep_present(ips, "ip", on_error), "ip")
+
+
+def _client_values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Field 4 of every ``web.access`` record, each once; null where the record is shorter.
+
+    The field leaves the split through a one-row generator, so that later
+    filters on it do not split the line again.
+    """
+    fields = java_split(decode_utf8("value"), TAB)
+    return distinct_records(select_topics(tables.topic_records(spark, data_dir), ACCESS_TOPIC)
+                            .where(F.col("value").isNotNull())
+                            .select(*RECORD_ID, *columns, F.explode(F.array(field_at(fields, 4))).alias("ip")))
 
 
 def access_ips(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Record time and field-4 client value of every ``web.access`` record (each once)."""
-    rec = distinct_records(select_topics(tables.topic_records(spark, data_dir), ACCESS_TOPIC)
-                           .where(F.col("value").isNotNull()).select(*RECORD_ID, "timestamp", "value"))
-    fields = rec.select("timestamp", java_split(decode_utf8("value"), TAB).alias("fields"))
-    return keep_long_enough(fields, "fields", 4, on_error).select("timestamp", field_at("fields", 4).alias("ip"))
+    return keep_present(_client_values(spark, data_dir, "timestamp"), "ip", on_error).select("timestamp", "ip")
 
 
 def extract_field(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Field 4 (the client value) of every ``web.access`` record with five or more fields."""
-    return access_ips(spark, data_dir, on_error).select("ip")
+    return keep_present(_client_values(spark, data_dir), "ip", on_error).select("ip")
 
 
 def top_ips_per_window(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -94,7 +101,7 @@ def top_ips_per_window(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 def status_class_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per virtual host, minute of event time and status class."""
-    req = requests(spark, data_dir)
+    req = requests(spark, data_dir, "vhost", "event_time", "status")
     cls = F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx"))
     return count_by(req.select("vhost", F.date_trunc("minute", "event_time").alias("minute"),
                                cls.alias("status_class")),
@@ -103,7 +110,7 @@ def status_class_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_paths_per_vhost(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most requested paths of each virtual host, with distinct clients."""
-    req = requests(spark, data_dir)
+    req = requests(spark, data_dir, "vhost", "path", "client_ip")
     per_client = req.groupBy("vhost", "path", "client_ip").agg(F.count(F.lit(1)).alias("n"))
     per_path = per_client.groupBy("vhost", "path").agg(
         F.sum("n").cast("long").alias("requests"), F.count(F.lit(1)).alias("clients"))
@@ -113,7 +120,8 @@ def top_paths_per_vhost(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
 def vhost_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests, bytes, distinct clients, server errors and mean duration per host."""
-    req = requests(spark, data_dir).withColumn("hour", F.date_trunc("hour", "event_time"))
+    req = (requests(spark, data_dir, "vhost", "event_time", "client_ip", "bytes", "status", "duration_ms")
+           .withColumn("hour", F.date_trunc("hour", "event_time")))
     per_client = req.groupBy("vhost", "hour", "client_ip").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.coalesce("bytes", F.lit(0))).alias("b"),
@@ -142,12 +150,12 @@ def spike_filter(per_minute: DataFrame, min_requests: int = 20, min_share: float
 
 def error_spike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host minutes with at least 20 requests and a server-error share of 5% or more."""
-    return spike_filter(error_minutes(requests(spark, data_dir)))
+    return spike_filter(error_minutes(requests(spark, data_dir, "vhost", "event_time", "status")))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per access topic and hour of record time: late (>10 min) and ahead (>1 min) requests."""
-    req = requests(spark, data_dir)
+    req = requests(spark, data_dir, "timestamp", "event_time")
     lag = F.unix_micros("timestamp") - F.unix_micros("event_time")
     late = lag > 10 * 60 * 1_000_000
     ahead = -lag > 60 * 1_000_000
@@ -160,7 +168,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p95/p99 of request duration per host and hour (rank error 1/accuracy)."""
-    req = requests(spark, data_dir)
+    req = requests(spark, data_dir, "vhost", "event_time", "duration_ms")
     q = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
     return (req.groupBy("vhost", F.date_trunc("hour", "event_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"), q.alias("q"))
@@ -170,23 +178,25 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Requests and a HyperLogLog++ estimate of distinct clients per host and hour."""
-    req = requests(spark, data_dir)
+    req = requests(spark, data_dir, "vhost", "event_time", "client_ip")
     return (req.groupBy("vhost", F.date_trunc("hour", "event_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.approx_count_distinct("client_ip", rsd).cast("long").alias("clients_est")))
 
 
 def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
-    """Client values holding at least ``support`` of ``web.access`` records.
+    """Client values holding at least ``support`` of ``web.access`` records, with estimated counts.
 
-    Counts are exact: per-task partial counts are merged by key, so a task
-    keeps one counter per distinct value it sees (spilling when needed) and a
-    hot value costs one row per task in the shuffle.
+    One frequent-items sketch per task, merged at the end, keeps the memory
+    bounded however many clients there are.  It tracks 100 / ``support`` values,
+    so a count is off by under a twentieth of the threshold: every value at
+    the threshold is reported and none below nine tenths of it.
     """
-    counts = count_by(access_ips(spark, data_dir).select("ip"), "ip").persist()
-    # One scalar: the number of kept records, the base of the support threshold.
-    total = counts.agg(F.sum("cnt")).first()[0] or 0
-    return counts.where(F.col("cnt") >= F.lit(total * support)).select("ip", F.col("cnt").alias("cnt_est"))
+    reported, tracked = math.ceil(1.2 / support), math.ceil(100 / support)
+    sketch = access_ips(spark, data_dir).agg(
+        F.expr(f"approx_top_k(ip, {reported}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (sketch.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (0.95 * support))
+            .select(F.col("item").alias("ip"), F.col("count").alias("cnt_est")))
 
 
 #: Session gap: a longer pause in a client's requests starts a new session.
@@ -200,7 +210,8 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     through a small per-bucket table, so a gateway address with a large share
     of all traffic is still spread over many tasks.
     """
-    req = requests(spark, data_dir).select("client_ip", "event_time", "path", "vhost")
+    req = (requests(spark, data_dir, "client_ip", "event_time", "path", "vhost")
+           .select("client_ip", "event_time", "path", "vhost"))
     bucket = F.floor(F.unix_seconds("event_time") / 60)
     with_prev = with_previous(req, ["client_ip"], "event_time", bucket, name="prev_time")
     starts = with_prev.withColumn(
@@ -222,18 +233,20 @@ BASELINE_MINUTES = 60
 
 
 def traffic_anomaly_minutes(spark: SparkSession, data_dir: str, z_min: int = 3) -> DataFrame:
-    """Host minutes whose requests are at least 3 standard deviations above the previous hour."""
-    per_minute = (requests(spark, data_dir)
+    """Host minutes whose requests are at least 3 standard deviations above the previous hour.
+
+    Minutes without requests count as zero in the baseline, but are never built.
+    """
+    per_minute = (requests(spark, data_dir, "vhost", "event_time")
                   .groupBy("vhost", F.date_trunc("minute", "event_time").alias("minute"))
                   .agg(F.count(F.lit(1)).alias("requests")))
-    span = per_minute.groupBy("vhost").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    minutes = span.select("vhost", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
-    filled = (minutes.join(per_minute, ["vhost", "minute"], "left")
-              .withColumn("requests", F.coalesce("requests", F.lit(0)).cast("long")))
-    w = Window.partitionBy("vhost").orderBy("minute").rowsBetween(-BASELINE_MINUTES, -1)
+    host = Window.partitionBy("vhost").orderBy("_minute_no")
+    w = host.rangeBetween(-BASELINE_MINUTES, -1)
     exact = "decimal(38,0)"
     r = F.col("requests").cast(exact)
-    stats = (filled.withColumn("_k", F.count(F.lit(1)).over(w))
+    stats = (per_minute.withColumn("_minute_no", F.floor(F.unix_seconds("minute") / 60))
+             .withColumn("_age", F.col("_minute_no") - F.first("_minute_no").over(
+                 host.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
              .withColumn("_s1", F.sum(r).over(w).cast(exact))
              .withColumn("_s2", F.sum(r * r).over(w).cast(exact)))
     # With n = 60, s1 = sum and s2 = sum of squares of the baseline:
@@ -242,7 +255,7 @@ def traffic_anomaly_minutes(spark: SparkSession, data_dir: str, z_min: int = 3)
     n = F.lit(BASELINE_MINUTES).cast(exact)
     spread = n * F.col("_s2") - F.col("_s1") * F.col("_s1")
     excess = n * r - F.col("_s1")
-    cond = ((F.col("_k") == BASELINE_MINUTES) & (spread > 0) & (excess >= 0)
+    cond = ((F.col("_age") >= BASELINE_MINUTES) & (spread > 0) & (excess >= 0)
             & (excess * excess >= F.lit(z_min * z_min) * spread))
     return (stats.where(cond).select(
         "vhost", "minute", "requests",

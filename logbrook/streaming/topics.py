@@ -79,15 +79,9 @@ def latest_start(spark: SparkSession, table_dir: str, topics: list[str], state_d
     return spark.read.parquet(saved)
 
 
-#: Largest backlog file list that is broadcast into the stream's tasks.
-BROADCAST_MAX_FILES = 200_000
-
-
 def from_positions(stream: DataFrame, backlog_files: DataFrame) -> DataFrame:
     """Drop the records of the saved backlog files (a stream-static anti-join)."""
     tagged = stream.withColumn("file_path", F.col("_metadata.file_path"))
-    if backlog_files.count() <= BROADCAST_MAX_FILES:
-        backlog_files = F.broadcast(backlog_files)
     return tagged.join(backlog_files, "file_path", "left_anti").drop("file_path")
 
 

@@ -85,13 +85,13 @@ def test_line_end_styles(spark):
 def test_short_rows_drop_or_fail(spark):
     from pyspark.errors import PySparkException
 
-    from logbrook.functions.text import keep_long_enough
+    from logbrook.functions.text import keep_present
     df = spark.createDataFrame([("a\tb\tc\td\te",), ("a\tb",)], "v string").select(java_split("v", TAB).alias("f"))
-    assert keep_long_enough(df, "f", 4).count() == 1
+    assert keep_present(df.select(F.get("f", F.lit(4)).alias("ip")), "ip").count() == 1
     with pytest.raises(PySparkException):
-        keep_long_enough(df, "f", 4, on_error="fail").collect()
+        keep_present(df.select(F.get("f", F.lit(4)).alias("ip")), "ip", on_error="fail").collect()
     with pytest.raises(ValueError):
-        keep_long_enough(df, "f", 4, on_error="skip")
+        keep_present(df.select(F.get("f", F.lit(4)).alias("ip")), "ip", on_error="skip")
 
 
 def test_observation_reports_dropped_records(spark, sf_small):
