@@ -3,9 +3,10 @@
 Every pair of neighbouring symbols that spells a piece waits on an agenda, the
 best score first and the leftmost first among equals.  Taking a pair merges it
 and puts its new neighbours on the agenda.  Merges never cross the start of a
-run of spaces or a character that no longer piece holds, so texts are cut
-there and each distinct chunk is merged once.  Every text's ids are checked
-against the sentencepiece library's.
+run of spaces, a character that no longer piece holds, or the end of a word
+before a mark that no piece joins to a letter.  So texts are cut there and each
+distinct chunk is merged once.  Every text's ids are checked against the
+sentencepiece library's.
 """
 
 from __future__ import annotations
@@ -55,7 +56,10 @@ class PieceMerger:
         elif any("\n" in piece for piece in longer):
             self.chunks = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         else:
-            self.chunks = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+            joined = {b for piece in longer for a, b in zip(piece, piece[1:]) if a.isalnum()}
+            marks = "".join(mark for mark in ".,;:!?" if mark not in joined)
+            more = f"(?:[^{SPACE}\n{marks}]+|(?<![^\\W_])[{marks}])*" if marks else f"[^{SPACE}\n]*"
+            self.chunks = re.compile(f"{SPACE}*[^{SPACE}\n]{more}|{SPACE}+|\n")
         self.known: dict[str, bytes] = {}
 
     def merge(self, chunk: str) -> list[int]:
