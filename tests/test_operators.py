@@ -97,3 +97,14 @@ def test_referrer_page_rank_matches_power_iteration(spark, sf_small, duck):
     got = {row.page: row.rank for row in referrer_page_rank(spark, sf_small).collect()}
     assert set(got) == set(pages)
     assert max(abs(got[p] - r[idx[p]]) for p in pages) < 1e-9
+
+
+def test_most_specific_range_of_unaligned_ranges(spark):
+    from logbrook.operators.ranges import most_specific_range
+    ranges = [(1, 0, 2**32 - 1), (2, 5, 70), (3, 6, 6), (4, 64, 127), (5, 7, 70), (6, 64, 127), (7, 90, 80), (8, None, None)]
+    nums = [0, 4, 5, 6, 7, 63, 64, 70, 71, 127, 128, 2**32 - 1, None, 6]
+    got = most_specific_range(spark.createDataFrame([(n,) for n in nums], "num long"),
+                              spark.createDataFrame(ranges, "range_id long, first_num long, last_num long")).collect()
+    expected = [(n, min(((b - a, i) for i, a, b in ranges if a is not None and n is not None and a <= n <= b),
+                        default=(None, None))[1]) for n in nums]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))

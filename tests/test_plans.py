@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python in the hot path, no pairing of all rows."""
 
+import re
+
 import pytest
 
 from logbrook.plans import access, archive, clients, groups, words
@@ -33,6 +35,13 @@ def test_dedupe_and_counts_use_hash_aggregates(spark, sf_small, job):
     assert "SortAggregate" not in plan_text(job(spark, sf_small))
 
 
+@pytest.mark.parametrize("job", [access.ip_count, access.status_class_per_minute], ids=["ip_count", "status_class"])
+def test_lines_do_not_enter_the_shuffle(spark, sf_small, job):
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan_text(job(spark, sf_small)))
+    assert exchanges
+    assert not [columns for columns in exchanges if re.search(r"\b(value|fields)#", columns)]
+
+
 def test_topic_filters_reach_the_scan(spark, sf_small):
     for df in (words.word_count(spark, sf_small), access.ip_count(spark, sf_small)):
         text = plan_text(df)
