@@ -22,10 +22,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every SimHash group.  Rows without an id stay."""
-    groups = simhash.simhash_groups(docs, words_per_shingle=3, radius=3)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of every SimHash group, that with the smallest id.
+
+    Every row is a member of its own, also a repeated one or one without an id, so
+    a text stays once however often it stands there.  An id with several texts
+    that are not alike keeps them all.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = simhash.simhash_groups(rows, words_per_shingle=3, radius=3, id_col="row_key")
+    members = rows.select("row_key", "doc_id").join(
+        groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

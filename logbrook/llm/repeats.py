@@ -192,19 +192,24 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
                                    pa.array(digests), pa.array(found, pa.list_(pa.int64()))],
                                   ["doc_id", *key, "n_bytes", "sha256", "anchors"])
 
-    known = stored(texts.mapInArrow(anchored, "doc_id long, text_hash long, more_hash long, n_bytes long, sha256 string, "
-                                              "anchors array<long>"), "anchors")
+    known = texts.mapInArrow(anchored, "doc_id long, text_hash long, more_hash long, n_bytes long, sha256 string, "
+                                       "anchors array<long>")
+    known = stored(known.withColumn("row_key", F.monotonically_increasing_id()), "anchors")
     # Whole copies: every byte repeats, and one of them stands for all in what follows.
-    copies = (known.where(F.col("n_bytes") >= length).groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = (known.where(F.col("n_bytes") >= length).groupBy(key).agg(F.min("row_key").alias("first"), F.count("*").alias("n"))
               .where("n > 1"))
     copies = stored(copies, "copies")
-    marked = known.join(copies, key, "left").where("n is null or doc_id <=> first")
+    marked = known.join(copies, key, "left").where("n is null or row_key = first")
     places = marked.select("text_hash", F.explode("anchors").alias("anchor"))
     shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     suspects = places.join(shared, "anchor").groupBy("text_hash").agg(F.collect_set("anchor").alias("shared"))
-    # Copies differ in their ids, so joining by id as well spreads them.
-    wanted = marked.select(F.col("doc_id").alias("one_id"), *key).join(suspects, "text_hash")
-    suspects = stored(texts.join(wanted, key).where("doc_id <=> one_id").select(*key, "text", "shared"), "suspects")
+    # Copies mostly differ in their ids, so joining by id as well spreads them.  Repeated rows
+    # do not, and meet where they are joined: one of them stays.
+    by_id = [*key, "known_id", "no_id"]
+    id_parts = {"known_id": F.coalesce("doc_id", F.lit(0)), "no_id": F.col("doc_id").isNull()}
+    wanted = marked.withColumns(id_parts).select(*by_id).join(suspects, "text_hash")
+    suspects = stored(texts.withColumns(id_parts).join(wanted, by_id).dropDuplicates(by_id)
+                      .select(*key, "text", "shared"), "suspects")
 
     def cut(batches: Iterator[pa.RecordBatch], with_bytes: bool) -> Iterator[pa.RecordBatch]:
         """Stretches with the texts and places they stand at, or each once with its bytes and their number."""
@@ -261,7 +266,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     changed = suspects.select("text", *key).join(per_text, key).mapInArrow(
         removed, "text_hash long, more_hash long, n_removed long, n_spans long, new_sha256 string, kept string")
     copied = F.col("n").isNotNull()
-    return (known.drop("anchors").join(copies, key, "left").join(changed, key, "left").select(
+    return (known.drop("anchors", "row_key").join(copies, key, "left").join(changed, key, "left").select(
         "doc_id", "n_bytes",
         F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(copied, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import xxhash
@@ -160,6 +161,26 @@ def test_repeated_passages_equal_brute_force(spark, nothing):
     assert repeats.cut_repeats(nothing, length).count() == 0
 
 
+def test_repeated_rows_are_cut_once_each(spark):
+    draw = random.Random(6)
+    one, two, other = ("".join(draw.choices("abcdefg ", k=400)) for _ in range(3))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, two), (3, two), (4, other), (5, "x" + one[:250])]
+    found = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert Counter((r.doc_id, r.n_removed) for r in found) == Counter(
+        [(1, 400), (1, 400), (None, 400), (None, 400), (None, 400), (3, 400), (4, 0), (5, 250)])
+
+
+def test_a_document_that_stands_several_times_stays_once(spark):
+    draw = random.Random(7)
+    one, two, three, four = (" ".join("".join(draw.choices("abcdefg", k=6)) for _ in range(80)) for _ in range(4))
+    rows = [(1, one), (1, one), (2, two), (None, two), (None, three), (None, three), (4, four), (4, one + " end"), (5, four)]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id LONG, text STRING, n_chars LONG")
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_repeats):
+        docs = stage(spark, docs, "")
+        found = Counter((r.doc_id, r.text) for r in docs.collect())
+        assert found == Counter([(1, one), (2, two), (None, three), (4, four)])
+
+
 def test_additive_model_learns_single_and_joint_effects():
     rng = np.random.default_rng(4)
     x = rng.random((6000, 4))
