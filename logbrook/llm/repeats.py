@@ -6,6 +6,10 @@ passage stands.  Only passages whose smallest hash occurs elsewhere can repeat,
 and equal ones share it.  So stretches of text are dealt out by that hash, and
 each task orders the suffixes of its own (``suffix_order``).  A passage repeats
 where two neighbours in that order agree for its whole length.
+
+Every text that holds a common passage adds stretches of its own at the edges,
+all under one hash.  Stretches of such crowded hashes are not ordered in a task:
+their passages are counted over all tasks instead.
 """
 
 from __future__ import annotations
@@ -28,9 +32,12 @@ SYMBOLS, STEPS = 8, 2
 #: Passages of a text that are hashed at a time, and starts in a stretch at most.
 AT_ONCE, STRETCH = 1 << 20, 2_048
 
-#: Bytes whose suffixes a task orders at a time, if the stretches of one hash are not longer.
+#: Bytes whose suffixes a task orders at a time, about.  A hash whose stretches may be longer is crowded.
 SORTED_BYTES = 2_000_000
 
+#: Parts in which the places of one passage of a crowded hash are looked up.
+PARTS = 64
+
 _ODD = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 
@@ -77,13 +84,13 @@ def _chosen(hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
     return np.flatnonzero(hashes == _sliding(np.concatenate([edge, least, edge]), reach + 1, np.maximum))
 
 
-def anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The smallest hashes of all passages; one that stands at several places is listed twice."""
+def anchors(data: np.ndarray, length: int, most: int) -> np.ndarray:
+    """The smallest hashes of all passages, each listed for every place where it stands, up to ``most`` times."""
     found = [hashes[_chosen(hashes, least)] for _, hashes, least in _passages(data, length)]
     if not found:
         return np.empty(0, np.uint64)
     values, counts = np.unique(np.concatenate(found), return_counts=True)
-    return np.repeat(values, np.minimum(counts, 2))
+    return np.repeat(values, np.minimum(counts, most))
 
 
 def stretches(data: np.ndarray, length: int, shared: np.ndarray) -> list[tuple[int, int, int]]:
@@ -177,6 +184,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     if length < 2 * SYMBOLS or length % SYMBOLS or length > 4096:
         raise ValueError(f"a passage has up to 4096 bytes, a multiple of {SYMBOLS}")
     key = ["text_hash", "more_hash"]
+    crowd = max(2, SORTED_BYTES // (2 * length))  # a place adds a stretch of about 1.5 passages
     texts = id_and_text(docs, id_col, text_col).select(
         "doc_id", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64(F.lit(1), "text").alias("more_hash"))
 
@@ -187,7 +195,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
                 data = text.as_py().encode()
                 sizes.append(len(data))
                 digests.append(hashlib.sha256(data).hexdigest())
-                found.append(anchors(np.frombuffer(data, np.uint8), length).view(np.int64))
+                found.append(anchors(np.frombuffer(data, np.uint8), length, crowd).view(np.int64))
             yield pa.record_batch([batch.column(0), batch.column(2), batch.column(3), pa.array(sizes, pa.int64()),
                                    pa.array(digests), pa.array(found, pa.list_(pa.int64()))],
                                   ["doc_id", *key, "n_bytes", "sha256", "anchors"])
@@ -201,46 +209,83 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     copies = stored(copies, "copies")
     marked = known.join(copies, key, "left").where("n is null or row_key = first")
     places = marked.select("text_hash", F.explode("anchors").alias("anchor"))
-    shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    suspects = places.join(shared, "anchor").groupBy("text_hash").agg(F.collect_set("anchor").alias("shared"))
+    shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = F.col("n") >= crowd
+    once_a_text = marked.select("text_hash", F.explode(F.array_distinct("anchors")).alias("anchor"))
+    suspects = once_a_text.join(shared, "anchor").groupBy("text_hash").agg(
+        F.collect_set(F.when(~crowded, F.col("anchor"))).alias("shared"),
+        F.collect_set(F.when(crowded, F.col("anchor"))).alias("crowded"))
     # Copies mostly differ in their ids, so joining by id as well spreads them.  Repeated rows
     # do not, and meet where they are joined: one of them stays.
     by_id = [*key, "known_id", "no_id"]
     id_parts = {"known_id": F.coalesce("doc_id", F.lit(0)), "no_id": F.col("doc_id").isNull()}
     wanted = marked.withColumns(id_parts).select(*by_id).join(suspects, "text_hash")
     suspects = stored(texts.withColumns(id_parts).join(wanted, by_id).dropDuplicates(by_id)
-                      .select(*key, "text", "shared"), "suspects")
+                      .select(*key, "text", "shared", "crowded"), "suspects")
 
-    def cut(batches: Iterator[pa.RecordBatch], with_bytes: bool) -> Iterator[pa.RecordBatch]:
-        """Stretches with the texts and places they stand at, or each once with its bytes and their number."""
-        for batch in batches:
-            places, distinct = [], {}
-            for *text_key, text, shared_here in zip(*(batch.column(name) for name in (*key, "text", "shared"))):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], int, int, tuple[int, int], bytes]]:
+        """For every batch, an iterator of (text key, start, hash, own hashes, bytes) of its stretches."""
+        def of_batch(batch: pa.RecordBatch):
+            for *text_key, text, wanted_here in zip(*batch.columns):
                 data = text.as_py().encode()
                 text_key = [x.as_py() for x in text_key]
                 for anchor, a, b in stretches(np.frombuffer(data, np.uint8), length,
-                                              shared_here.values.to_numpy().view(np.uint64)):
+                                              wanted_here.values.to_numpy().view(np.uint64)):
                     part = data[a:b + length - 1]
                     digest = xxhash.xxh3_128_intdigest(part)
-                    own = (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63)
-                    if with_bytes:
-                        distinct.setdefault(own, [anchor, *own, 0, part])[3] += 1
-                    else:
-                        places.append((*text_key, a, *own))
-            rows = list(distinct.values()) if with_bytes else places
-            names = ["anchor", *OWN, "n", "bytes"] if with_bytes else [*key, "at", *OWN]
-            columns = list(zip(*rows)) if rows else [()] * 5
-            yield pa.record_batch([pa.array(c, pa.binary() if name == "bytes" else pa.int64())
-                                   for c, name in zip(columns, names)], names)
-
-    repeated = (suspects.mapInArrow(lambda batches: cut(batches, True),
-                                    "anchor long, own_hash long, own_more long, n long, bytes binary")
-                .repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(lambda batches: _sorted_stretches(batches, length),
-                            "own_hash long, own_more long, repeated array<int>"))
-    per_text = (suspects.mapInArrow(lambda batches: cut(batches, False),
-                                    "text_hash long, more_hash long, at long, own_hash long, own_more long")
-                .join(repeated, OWN).groupBy(key).agg(F.collect_list(F.struct("at", "repeated")).alias("stretches")))
+                    yield text_key, a, anchor, ((digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63)), part
+        return map(of_batch, batches)
+
+    def table(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) if rows else [()] * len(names)
+        return pa.record_batch([pa.array(c, pa.binary() if name == "bytes" else pa.int64())
+                                for c, name in zip(columns, names)], names)
+
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in cut(batches):
+            yield table([(*text_key, at, *own) for text_key, at, _, own, _ in found], [*key, "at", *OWN])
+
+    def with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in cut(batches):
+            distinct: dict[tuple[int, int], list] = {}
+            for _, _, anchor, own, part in found:
+                distinct.setdefault(own, [anchor, *own, 0, part])[3] += 1
+            yield table(list(distinct.values()), ["anchor", *OWN, "n", "bytes"])
+
+    def with_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash of every passage of distinct stretches."""
+        for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
+            passages = [_hashes(np.frombuffer(part.as_py(), np.uint8), length).view(np.int64) for part in batch.column("bytes")]
+            sizes = [len(own) for own in passages]
+            names = ["anchor", *OWN, "n"]
+            yield pa.record_batch(
+                [*(pa.array(np.repeat(batch.column(name).to_numpy(), sizes)) for name in names),
+                 pa.array(np.concatenate(passages)), pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]))],
+                [*names, "passage", "start"])
+
+    def distinct_stretches(column: str) -> DataFrame:
+        return suspects.where(F.size(column) > 0).select(*key, "text", column).mapInArrow(
+            with_bytes, "anchor long, own_hash long, own_more long, n long, bytes binary")
+
+    ordered = (distinct_stretches("shared").repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(lambda batches: _sorted_stretches(batches, length),
+                           "own_hash long, own_more long, repeated array<int>"))
+    crowds = stored(distinct_stretches("crowded").groupBy("anchor", *OWN).agg(
+        F.sum("n").alias("n"), F.first("bytes").alias("bytes")), "crowds")
+    copied_whole = crowds.where("n > 1").select(*OWN, F.sequence(F.lit(0), F.octet_length("bytes") - length).alias("repeated"))
+    passages = crowds.mapInArrow(
+        with_passages, "anchor long, own_hash long, own_more long, n long, passage long, start int").withColumn(
+        "part", F.pmod("own_hash", F.lit(PARTS)))
+    # A passage of very many stretches is looked up in parts, so that no task gets all of them.
+    several = (passages.groupBy("anchor", "passage", "part").agg(F.sum("n").alias("n"))
+               .groupBy("anchor", "passage").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
+               .where("n > 1").select("anchor", "passage", F.explode("parts").alias("part")))
+    counted = (passages.where("n = 1").join(several, ["anchor", "passage", "part"])
+               .groupBy(OWN).agg(F.collect_list("start").alias("repeated")))
+    per_text = (suspects.select(*key, "text", F.concat("shared", "crowded").alias("all"))
+                .mapInArrow(places_of, "text_hash long, more_hash long, at long, own_hash long, own_more long")
+                .join(ordered.union(copied_whole).union(counted), OWN).groupBy(key)
+                .agg(F.collect_list(F.struct("at", "repeated")).alias("stretches")))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -161,6 +161,33 @@ def test_repeated_passages_equal_brute_force(spark, nothing):
     assert repeats.cut_repeats(nothing, length).count() == 0
 
 
+def test_a_common_passage_is_not_ordered_in_one_task(spark, monkeypatch):
+    draw, length, most = random.Random(8), 200, 20
+    common = "".join(draw.choices("abcdefg ", k=500))
+    texts = ["".join(draw.choices("abcdefg ", k=300)) + common + "".join(draw.choices("abcdefg ", k=300)) for _ in range(90)]
+    texts += [texts[0][:250], "a" * 3000, "y" + "a" * 900]
+    ordered = repeats._sorted_stretches
+
+    def watched(batches, length):
+        def seen():
+            met = Counter()
+            for batch in batches:
+                met.update(batch.column(0).to_pylist())
+                assert max(met.values(), default=0) <= most
+                yield batch
+        return ordered(seen(), length)
+
+    monkeypatch.setattr(repeats, "_sorted_stretches", watched)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", most * 2 * length)
+    data = [text.encode() for text in texts]
+    seen = Counter(d[k:k + length] for d in data for k in range(len(d) - length + 1))
+    for row in repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"), length).collect():
+        own = data[row.doc_id]
+        gone = {k + i for k in range(len(own) - length + 1) if seen[own[k:k + length]] > 1 for i in range(length)}
+        kept = bytes(b for k, b in enumerate(own) if k not in gone)
+        assert (row.n_removed, row.kept_sha256) == (len(gone), hashlib.sha256(kept).hexdigest())
+
+
 def test_repeated_rows_are_cut_once_each(spark):
     draw = random.Random(6)
     one, two, other = ("".join(draw.choices("abcdefg ", k=400)) for _ in range(3))
