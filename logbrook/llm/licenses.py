@@ -2,7 +2,7 @@
 
 A text that mentions licensing is cut to blocks around those mentions.  Each
 block is compressed with every known notice as a raw dictionary; the notices
-that save most bytes are likeliest.  Their exact wording then decides: a notice
+that save bytes are possible.  Their exact wording then decides: a notice
 counts when the block holds its words in order, and the differences are
 reported.
 """
@@ -49,8 +49,8 @@ NOTICES = (
 MENTION = re.compile(r"licen[cs]e|public domain|permission is hereby|redistribution and use|free software", re.I)
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 
-#: Best-compressing notices whose wording is compared, and words of context on either side of a mention.
-COMPARED, CONTEXT = 4, 60
+#: Words of context on either side of a mention.
+CONTEXT = 60
 
 SCHEMA = "doc_id long, start long, length long, license string, bytes_saved int, differences array<string>"
 
@@ -99,11 +99,13 @@ class NoticeFinder:
         ranked = sorted(((size - len(with_notice.compress(raw)), -k) for k, (_, _, with_notice) in
                          enumerate(self.notices)), reverse=True)
         block, best = [w.group().lower() for w in words], None
-        for saved, k in ranked[:COMPARED]:
+        for saved, k in ranked:
+            if saved <= 0:
+                break
             name, notice, _ = self.notices[-k]
             same = [m for m in SequenceMatcher(None, notice, block, autojunk=False).get_matching_blocks() if m.size]
             matched = sum(m.size for m in same)
-            if saved <= 0 or matched < self.least_match * len(notice):
+            if matched < self.least_match * len(notice):
                 continue
             low, high = same[0].b, same[-1].b + same[-1].size
             extra = high - low - matched

@@ -230,3 +230,12 @@ def test_license_notices_by_exact_wording(spark):
              "This work is licensed under the GNU General Public License, version 3.\nLicensed under CC BY-NC 4.0."]
     rows = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")).collect()
     assert sorted((r.doc_id, r.license) for r in rows) == [(0, "MIT"), (3, "GPL-2.0"), (4, "CC-BY-NC-4.0"), (4, "GPL-3.0")]
+
+
+def licenses_in(text):
+    return [found[2] for found in licenses.NoticeFinder(licenses.NOTICES, 0.9)(text)]
+
+
+def test_a_short_notice_beside_a_mention_of_another_license():
+    assert licenses_in("Parts were once published by the Free Software Foundation under the terms of the GNU General Public "
+                       "License, either version 3 of the License or any later version. Licensed under CC BY 4.0.") == ["CC-BY-4.0"]
