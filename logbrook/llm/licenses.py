@@ -55,6 +55,28 @@ CONTEXT = 60
 SCHEMA = "doc_id long, start long, length long, license string, bytes_saved int, differences array<string>"
 
 
+def _outward(notice: list[str], block: list[str]) -> list[tuple[int, int]]:
+    """Places of equal words in both, in order from the start, as far as they outnumber the words between them."""
+    pairs, best, length, score, end = [], 0, 0, 0, 0
+    for m in SequenceMatcher(None, notice, block, autojunk=False).get_matching_blocks():
+        pairs += [(m.a + i, m.b + i) for i in range(m.size)]
+        score, end = score + m.size - (m.b - end), m.b + m.size
+        if m.size and score >= best:
+            best, length = score, len(pairs)
+    return pairs[:length]
+
+
+def aligned(notice: list[str], block: list[str], a: int, b: int, size: int, slack: int) -> list[tuple[int, int]]:
+    """Places of equal words around the ``size`` ones that both hold from ``a`` and ``b`` on.
+
+    Only as much of the block is read as the notice is long, and ``slack`` words more on either side.
+    """
+    before = _outward(notice[:a][::-1], block[max(0, b - a - slack):b][::-1])
+    after = _outward(notice[a + size:], block[b + size:b + len(notice) - a + slack])
+    return ([(a - 1 - i, b - 1 - j) for i, j in reversed(before)] + [(a + i, b + i) for i in range(size)]
+            + [(a + size + i, b + size + j) for i, j in after])
+
+
 class NoticeFinder:
     def __init__(self, notices: tuple[tuple[str, str], ...], least_match: float):
         import zstandard
@@ -103,18 +125,20 @@ class NoticeFinder:
             if saved <= 0:
                 break
             name, notice, _ = self.notices[-k]
-            same = [m for m in SequenceMatcher(None, notice, block, autojunk=False).get_matching_blocks() if m.size]
-            matched = sum(m.size for m in same)
+            longest = SequenceMatcher(None, notice, block, autojunk=False).find_longest_match()
+            if not longest.size:
+                continue
+            same = aligned(notice, block, *longest, int((1 - self.least_match) * len(notice)))
+            matched = len(same)
             if matched < self.least_match * len(notice):
                 continue
-            low, high = same[0].b, same[-1].b + same[-1].size
+            low, high = same[0][1], same[-1][1] + 1
             extra = high - low - matched
             if extra > (1 - self.least_match) * len(notice):
                 continue  # its words are scattered over other text
             key = (matched - extra, saved)
             if best is None or key > best[0]:
-                kept = {m.a + i for m in same for i in range(m.size)}
-                added = {m.b + i for m in same for i in range(m.size)}
+                kept, added = ({pair[side] for pair in same} for side in (0, 1))
                 best = (key, (low, high, name, saved, [f"-{w}" for i, w in enumerate(notice) if i not in kept]
                               + [f"+{block[i]}" for i in range(low, high) if i not in added]))
         return best and best[1]

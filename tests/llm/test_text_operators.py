@@ -239,3 +239,9 @@ def licenses_in(text):
 def test_a_short_notice_beside_a_mention_of_another_license():
     assert licenses_in("Parts were once published by the Free Software Foundation under the terms of the GNU General Public "
                        "License, either version 3 of the License or any later version. Licensed under CC BY 4.0.") == ["CC-BY-4.0"]
+
+
+def test_a_changed_word_does_not_stretch_a_notice_over_the_text_before():
+    header = licenses.NOTICES[9][1].replace("This program", "The program")
+    found = licenses.NoticeFinder(licenses.NOTICES, 0.9)("We wrote this some years ago, and much was changed since. " + header)
+    assert [(name, start) for start, _, name, _, _ in found] == [("GPL-3.0-or-later", 62)]
