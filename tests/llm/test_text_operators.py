@@ -232,6 +232,19 @@ def test_license_notices_by_exact_wording(spark):
     assert sorted((r.doc_id, r.license) for r in rows) == [(0, "MIT"), (3, "GPL-2.0"), (4, "CC-BY-NC-4.0"), (4, "GPL-3.0")]
 
 
+GNU_HEADER = ("{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED."""
+THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+
+
 def licenses_in(text):
     return [found[2] for found in licenses.NoticeFinder(licenses.NOTICES, 0.9)(text)]
 
@@ -242,6 +255,21 @@ def test_a_short_notice_beside_a_mention_of_another_license():
 
 
 def test_a_changed_word_does_not_stretch_a_notice_over_the_text_before():
-    header = licenses.NOTICES[9][1].replace("This program", "The program")
+    header = GNU_HEADER.format("The program", "General", "3")
     found = licenses.NoticeFinder(licenses.NOTICES, 0.9)("We wrote this some years ago, and much was changed since. " + header)
     assert [(name, start) for start, _, name, _, _ in found] == [("GPL-3.0-or-later", 62)]
+
+
+@pytest.mark.parametrize("text, license", [
+    *((f"This work is licensed under a Creative Commons {name} 4.0 International License.", f"CC-{short}-4.0") for short, name in (
+        ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"))),
+    (GNU_HEADER.format("This program", "General", "2"), "GPL-2.0-or-later"),
+    (GNU_HEADER.format("This program", "General", "3"), "GPL-3.0-or-later"),
+    (GNU_HEADER.format("This library", "Lesser General", "2.1"), "LGPL-2.1-or-later"),
+    (GNU_HEADER.format("This program", "Affero General", "3"), "AGPL-3.0-or-later"),
+    ("This work is licensed under the GNU General Public License, version 2 or later.", "GPL-2.0-or-later"),
+    (BSD_TEXT.format(""), "BSD-2-Clause"),
+    (BSD_TEXT.format(THIRD_CLAUSE), "BSD-3-Clause"),
+])
+def test_variants_of_a_license_are_told_apart(text, license):
+    assert licenses_in("Some words before. " + text + " Some words after.") == [license]
