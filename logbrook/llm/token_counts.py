@@ -1,8 +1,9 @@
-"""Token counts of a document's sections from one encoding of the whole document.
+"""Token counts of a document's sections from the tokens of the whole document.
 
 Encoding each section on its own miscounts: a token may span two sections, and
-the text around a word changes its tokens.  So the document is encoded once,
-and the characters of each token are laid against those of the sections.  A
+the text around a word changes its tokens.  So the tokens are those of the whole
+document, put together from its chunks, which no token crosses and each of which
+is encoded once.  Their characters are laid against those of the sections.  A
 token belongs to the section that holds its first character; ``n_shared``
 says how many tokens of a section also reach into the next one.
 """
