@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbrook.llm import licenses, neighbours, packing, pieces, quality, repeats, simhash, token_counts, token_files, vector_links
+from logbrook.llm import (fill_in_middle, licenses, neighbours, packing, periodic_runs, pieces, quality, repeats, simhash,
+                          token_counts, token_files, url_filters, vector_links)
 from logbrook.llm.inputs import read_bytes, read_table, stored, tokenizer_file
 from logbrook.session import new_work_dir
 
@@ -19,6 +20,15 @@ LEAST_QUALITY = 0.3
 #: One labelled document in so many, by checksum of its id, is never learnt from.
 HELD_OUT = 5
 
+#: Which pages a crawl may keep: host, beginning of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _held_out():
     return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
@@ -100,3 +110,32 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of one label: those with a cosine of at least 0.98."""
     return vector_links.vector_links(read_table(spark, data_dir, "embeddings"), least_cosine=0.98)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl rules allow or block the URL of every page."""
+    rules = spark.createDataFrame(URL_RULES, url_filters.RULE_SCHEMA)
+    return url_filters.filter_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def described_runs(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in every document, that with the most periods, and digests of all runs and of the
+    text without repetitions."""
+    runs = periodic_runs.periodic_runs(docs, least_length=24, least_exponent=3)
+    # Products compare the exponents exactly; of equal ones the first run stays.
+    most = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return runs.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and what the result gives back."""
+    frames = fill_in_middle.store_in_frames(read_table(spark, data_dir, "documents"))
+    original = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return fill_in_middle.fill_in_middle(frames, seed=7).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2(original, 256).alias("restored_sha256"))
