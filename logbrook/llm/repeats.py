@@ -8,8 +8,8 @@ each task orders the suffixes of its own (``suffix_order``).  A passage repeats
 where two neighbours in that order agree for its whole length.
 
 Every text that holds a common passage adds stretches of its own at the edges,
-all under one hash.  Stretches of such crowded hashes are not ordered in a task:
-their passages are counted over all tasks instead.
+all under one hash.  The stretches of such crowded hashes are too many for one
+task, so all their passages are sorted over all tasks, and neighbours compared.
 """
 
 from __future__ import annotations
@@ -35,9 +35,6 @@ AT_ONCE, STRETCH = 1 << 20, 2_048
 #: Bytes whose suffixes a task orders at a time, about.  A hash whose stretches may be longer is crowded.
 SORTED_BYTES = 2_000_000
 
-#: Parts in which the places of one passage of a crowded hash are looked up.
-PARTS = 64
-
 _ODD = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 
@@ -170,6 +167,34 @@ def _sorted_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
 OWN = ["own_hash", "own_more"]
 
 
+def _equal_neighbours(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Mark the rows of a sorted partition whose ``columns`` equal those of a row beside them (``twice``).
+
+    The first and the last row also have neighbours in other partitions (``edge``).
+    """
+    held, held_twice, first = None, False, True
+
+    def marked(rows: pa.RecordBatch, twice: np.ndarray, edge: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([*rows.columns, pa.array(twice), pa.array(edge)], [*rows.schema.names, "twice", "edge"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        values = [batch.column(name).to_numpy() for name in columns]
+        same = np.logical_and.reduce([value[1:] == value[:-1] for value in values])
+        twice = np.append(held_twice, same) | np.append(same, False)
+        edge = np.zeros(len(twice), bool)
+        edge[0] = first
+        if len(twice) > 1:
+            yield marked(batch.slice(0, len(twice) - 1), twice[:-1], edge[:-1])
+            first = False
+        held, held_twice = batch.slice(len(twice) - 1), bool(twice[-1])
+    if held is not None:
+        yield marked(held, np.array([held_twice]), np.array([True]))
+
+
 def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
 
@@ -274,13 +299,17 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
         F.sum("n").alias("n"), F.first("bytes").alias("bytes")), "crowds")
     copied_whole = crowds.where("n > 1").select(*OWN, F.sequence(F.lit(0), F.octet_length("bytes") - length).alias("repeated"))
     passages = crowds.mapInArrow(
-        with_passages, "anchor long, own_hash long, own_more long, n long, passage long, start int").withColumn(
-        "part", F.pmod("own_hash", F.lit(PARTS)))
-    # A passage of very many stretches is looked up in parts, so that no task gets all of them.
-    several = (passages.groupBy("anchor", "passage", "part").agg(F.sum("n").alias("n"))
-               .groupBy("anchor", "passage").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
-               .where("n > 1").select("anchor", "passage", F.explode("parts").alias("part")))
-    counted = (passages.where("n = 1").join(several, ["anchor", "passage", "part"])
+        with_passages, "anchor long, own_hash long, own_more long, n long, passage long, start int")
+    beside = stored(passages.repartitionByRange(F.col("anchor"), F.col("passage"), F.col("own_hash"), F.col("start"))
+                    .sortWithinPartitions("anchor", "passage")
+                    .mapInArrow(lambda batches: _equal_neighbours(batches, ["anchor", "passage"]),
+                                "anchor long, own_hash long, own_more long, n long, passage long, start int, "
+                                "twice boolean, edge boolean"), "beside")
+    # Two rows per task at most, so a passage has few of them however common it is.
+    at_edges = (beside.where("edge").groupBy("anchor", "passage")
+                .agg(F.count("*").alias("rows"), F.collect_list(F.struct(*OWN, "start", "n", "twice")).alias("row"))
+                .where("rows > 1").select(F.inline("row")).where("not twice"))
+    counted = (beside.where("twice").select(*OWN, "start", "n").union(at_edges.drop("twice")).where("n = 1")
                .groupBy(OWN).agg(F.collect_list("start").alias("repeated")))
     per_text = (suspects.select(*key, "text", F.concat("shared", "crowded").alias("all"))
                 .mapInArrow(places_of, "text_hash long, more_hash long, at long, own_hash long, own_more long")
