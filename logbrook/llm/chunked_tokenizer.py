@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -21,6 +22,11 @@ CHUNKS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: this finds every pair of neighbouring white space and some more.
 TWO_SPACES = re.compile(r"\s\s")
 
+#: Letters that stay single letters in every normal form and case: ASCII, Latin-1 and Latin Extended-A without U+0130.
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f"
+#: A line end, a word and up to three marks behind it (no apostrophe, which may join letters to one token).
+WORD = re.compile(f"(\n?)([{LETTERS}]+)([!-&(-/:-@[-`{{-~]{{0,3}})")
+
 #: Chunks remembered per Python worker, about 150 bytes each.
 CACHED_CHUNKS = 1_000_000
 
@@ -51,22 +57,27 @@ class _Cache(dict):
 
 
 class ChunkedTokenizer:
-    """Encodes whole texts to uint32 arrays, without special tokens.
+    """Encodes whole texts to uint32 arrays, adding no tokens of its own.
 
-    Strings that spell a special token are ordinary text.
+    A string that spells a special token becomes that token, as with the
+    library, or ordinary text with ``special_as_text``.
     """
 
-    def __init__(self, spec: str, cached_chunks: int = CACHED_CHUNKS):
+    def __init__(self, spec: str, cached_chunks: int = CACHED_CHUNKS, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_str(spec)
-        self.library.encode_special_tokens = True
+        self.library.encode_special_tokens = special_as_text
+        added = {} if special_as_text else self.library.get_added_tokens_decoder()
+        self.special = {token.content: np.array([i], "<u4") for i, token in added.items()}
+        self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.cached_chunks = cached_chunks
         self.spaced, self.exact = _Cache(" "), _Cache("")
-        self.lowers = self._form("A") == self._form("a")
         for cache in (self.spaced, self.exact):
             cache.form = self._form(cache.chunk("a"))[:-1]
-        self.marks = {mark: self.whole(mark).tobytes() for mark in ".,;:!?"}
+        letters = filter(re.compile(f"[{LETTERS}]").match, map(chr, range(0x180)))
+        self.letter_forms = {ord(letter): self._form("a" + letter)[1:] for letter in letters}
+        self.marks = {"": b"", "\n": self.whole("\n").tobytes()}
 
     def whole(self, text: str) -> np.ndarray:
         """The library's own ids of a text, for comparison."""
@@ -85,29 +96,38 @@ class ChunkedTokenizer:
     def _fresh(self, cache: _Cache, keys: list[str]) -> dict[str, bytes]:
         """Packed ids of chunks that the cache lacks.
 
-        A closing mark is a word of its own to the pre-tokenizer, so a marked
-        word needs only the plain word's ids.  Words of plain letters pass the
-        library's normaliser and pre-tokenizer in a known form and go straight
-        to its model.
+        To the pre-tokenizer a line end and closing punctuation are words of
+        their own, so such chunks need only the plain word's ids.  Plain words
+        pass the library's normaliser and pre-tokenizer in a known form and go
+        straight to its model.
         """
         fresh: dict[str, bytes] = {}
-        marked, others = [], []
+        others = []
         for key in keys:
-            word = key[:-1] if key[-1:] in self.marks else key
-            if not (word.isascii() and word.isalpha()):
+            found = WORD.fullmatch(key)
+            if not found:
                 others.append(key)
                 continue
-            if word not in cache and word not in fresh:
-                form = cache.form + (word.lower() if self.lowers else word)
-                fresh[word] = np.array([token.id for token in self.library.model.tokenize(form)], "<u4").tobytes()
-            if word is not key:
-                marked.append((key, word))
-        for key, word in marked:
-            fresh[key] = (fresh[word] if word in fresh else cache[word]) + self.marks[key[-1]]
-        found = self.library.encode_batch_fast([cache.chunk(key) for key in others], add_special_tokens=False)
-        fresh.update((key, np.array(x.ids, "<u4").tobytes()) for key, x in zip(others, found))
+            line_end, word, marks = found.groups()
+            packed = self._word(self.exact if line_end else cache, word)
+            if marks not in self.marks:
+                self.marks[marks] = self.whole(marks).tobytes()
+            fresh[key] = self.marks[line_end] + packed + self.marks[marks]
+        if others:
+            found = self.library.encode_batch_fast([cache.chunk(key) for key in others], add_special_tokens=False)
+            fresh.update((key, array("I", x.ids).tobytes()) for key, x in zip(others, found))
         return fresh
 
+    def _word(self, cache: _Cache, word: str) -> bytes:
+        """Packed ids of a word of plain letters."""
+        packed = cache.get(word)
+        if packed is None:
+            tokens = self.library.model.tokenize(cache.form + word.translate(self.letter_forms))
+            packed = array("I", [token.id for token in tokens]).tobytes()
+            if len(cache) < self.cached_chunks:
+                cache[word] = packed
+        return packed
+
     def _form(self, chunk: str) -> str:
         """What the library's model gets to see of a chunk that is one word."""
         if self.library.normalizer:
@@ -115,6 +135,12 @@ class ChunkedTokenizer:
         return self.library.pre_tokenizer.pre_tokenize_str(chunk)[0][0]
 
     def encode(self, text: str) -> np.ndarray:
+        if not any(map(text.__contains__, self.special)):
+            return self._encode(text)
+        parts = self.at_special.split(text)
+        return np.concatenate([self.special[part] if k % 2 else self._encode(part) for k, part in enumerate(parts)])
+
+    def _encode(self, text: str) -> np.ndarray:
         if TWO_SPACES.search(text):
             packed = self._packed(self.exact, CHUNKS.findall(text))
         else:

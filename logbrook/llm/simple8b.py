@@ -21,14 +21,23 @@ def pack(values: np.ndarray) -> np.ndarray:
     if not n:
         return np.empty(0, np.uint64)
     selector = np.full(n, ESCAPE, np.uint8)
-    smallest = int(values.min())
+    largest, fitting = int(values.max()), None
     for code in range(len(COUNTS) - 1, -1, -1):  # wider counts overwrite narrower ones
         count = COUNTS[code]
-        if smallest >> (60 // count) or count > n:
-            break  # every value is too wide, and so for all larger counts
-        wide = np.zeros(n + 1, np.int32)
-        np.cumsum(values >> np.uint64(60 // count) != 0, out=wide[1:])
-        selector[:n - count + 1][wide[count:] == wide[:n - count + 1]] = code
+        if count > n:
+            break
+        if not largest >> 60 // count:
+            selector[:n - count + 1] = code
+            continue
+        # Only where a count fits can a larger one, which has narrower values.
+        narrow = values < np.uint64(1 << 60 // count)
+        fitting = np.flatnonzero(narrow) if fitting is None else fitting
+        fitting = fitting[fitting <= n - count]
+        for k in range(count):
+            fitting = fitting[narrow[fitting + k]]
+        if not len(fitting):
+            break
+        selector[fitting] = code
     steps = np.array([*COUNTS, 0, 1])[selector].tolist()
     starts, at = [], 0
     while at < n:

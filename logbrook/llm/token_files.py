@@ -23,7 +23,7 @@ from logbrook.llm.inputs import id_and_text
 
 BLOCK_SCHEMA = ("shard int, block int, first_id long, n_ids long, doc_ids array<long>, lengths array<long>, "
                 "word_offsets array<long>, words binary")
-DOCUMENT_SCHEMA = "shard int, doc_id long, start_in_shard long, n_tokens long, ids binary"
+DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 #: Ids after which a block ends; a longer document makes a longer block.
 BLOCK_IDS = 65_536
@@ -82,16 +82,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                shard, _, first, _, doc_ids, lengths, _, words = (c[row].as_py() for c in batch.columns)
+                first_id, doc_ids, lengths, words = (column[row].as_py() for column in batch.columns)
                 ids = simple8b.unpack(np.frombuffer(words, "<u8")).astype("<u4")
                 ends = np.cumsum(lengths)
                 starts = ends - lengths
-                yield _table([[shard] * len(doc_ids), doc_ids, first + starts, lengths,
-                              [ids[a:b].tobytes() for a, b in zip(starts, ends)]], DOCUMENT_SCHEMA)
+                yield _table([doc_ids, first_id + starts, lengths, [ids[a:b].tobytes() for a, b in zip(starts, ends)]],
+                             DOCUMENT_SCHEMA)
 
     stored = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    # One row per shard, however many documents there are.
+    # One row per shard, that is per task that wrote the files, however many documents there are.
     before = (stored.groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))
               .select("shard", (F.sum("shard_ids").over(Window.orderBy("shard")) - F.col("shard_ids")).alias("before")))
-    return (stored.mapInArrow(documents, DOCUMENT_SCHEMA).join(before, "shard")
-            .select("doc_id", (F.col("before") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids"))
+    return (stored.join(F.broadcast(before), "shard")
+            .select((F.col("before") + F.col("first_id")).alias("first_id"), "doc_ids", "lengths", "words")
+            .mapInArrow(documents, DOCUMENT_SCHEMA))
