@@ -16,9 +16,10 @@ from logbrook import tables
 from logbrook.functions.access import PARSED_COLUMNS, parse_access_fields
 from logbrook.functions import reference_sql as rsql
 from logbrook.functions.text import TAB, decode_utf8, field_at, java_split, keep_present, split_access_fields
+from logbrook.operators.baskets import frequent_pairs
 from logbrook.operators.counts import count_by, top_n, windowed_count
 from logbrook.operators.sequences import with_previous, with_running_max
-from logbrook.session import new_work_dir
+from logbrook.session import new_work_dir, stored, written
 from logbrook.sources.topics import ACCESS_TOPIC, ACCESS_TOPICS, RECORD_ID, select_topics, distinct_records
 
 PARSE_COLUMNS = ["topic", "partition", "offset", "reason", *PARSED_COLUMNS]
@@ -51,9 +52,8 @@ def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = out_dir or new_work_dir(spark, "access_log_parse")
     parsed = parse_records(tables.topic_records(spark, data_dir)).drop("timestamp")
-    (parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "request").otherwise("quarantine"))
-     .write.partitionBy("outcome").parquet(out))
-    return spark.read.parquet(out).select(*PARSE_COLUMNS)
+    outcome = F.when(F.col("reason").isNull(), "request").otherwise("quarantine")
+    return written(parsed.withColumn("outcome", outcome), out, ["outcome"]).select(*PARSE_COLUMNS)
 
 
 def ip_count(spark: SparkSession, data_dir: str, observation=None, on_error: str = "drop") -> DataFrame:
@@ -203,13 +203,8 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, support: float =
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions of each client: requests separated by at most 30 minutes of event time.
-
-    Ordering is done per (client, minute bucket) with the edges carried
-    through a small per-bucket table, so a gateway address with a large share
-    of all traffic is still spread over many tasks.
-    """
+def session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request (``client_ip, event_time, path, vhost``) with the start of its session."""
     req = (requests(spark, data_dir, "client_ip", "event_time", "path", "vhost")
            .select("client_ip", "event_time", "path", "vhost"))
     bucket = F.floor(F.unix_seconds("event_time") / 60)
@@ -219,15 +214,35 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("prev_time").isNull()
                | (F.unix_micros("event_time") - F.unix_micros("prev_time") > SESSION_GAP_SECONDS * 1_000_000),
                F.col("event_time")))
-    sessions = with_running_max(starts, ["client_ip"], "event_time", F.col("_start"), bucket,
-                                name="session_start")
-    return (sessions.groupBy("client_ip", "session_start")
+    return with_running_max(starts, ["client_ip"], "event_time", F.col("_start"), bucket, name="session_start")
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each client: requests separated by at most 30 minutes of event time.
+
+    Ordering is done per (client, minute bucket) with the edges carried
+    through a small per-bucket table, so a gateway address with a large share
+    of all traffic is still spread over many tasks.
+    """
+    return (session_requests(spark, data_dir).groupBy("client_ip", "session_start")
             .agg(F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("requests"),
                  F.count_distinct("path").alias("paths"),
                  F.count_distinct("vhost").alias("vhosts")))
 
 
+def pages_visited_together(spark: SparkSession, data_dir: str, least_percent: int = 1) -> DataFrame:
+    """Pairs of pages that at least ``least_percent`` of all sessions visit both, with support and lift.
+
+    A page is a virtual host and path.  Lift compares with chance: 1 means
+    that visits to the two pages are independent of each other.
+    """
+    visits = session_requests(spark, data_dir).select(
+        "client_ip", "session_start", F.concat("vhost", "path").alias("page"))
+    return frequent_pairs(visits, ["client_ip", "session_start"], "page", least_percent).select(
+        F.col("first").alias("page_a"), F.col("second").alias("page_b"), F.col("groups").alias("sessions"), "support", "lift")
+
+
 #: Length of the baseline before each minute, in minutes.
 BASELINE_MINUTES = 60
 
@@ -377,6 +392,19 @@ REQUESTS_BY_NETWORK_SQL = (
     "GROUP BY c.client_ip, c.n) SELECT m.range_id, r.cidr, r.owner, r.country, sum(m.n) AS requests, "
     "count(*) AS clients FROM m LEFT JOIN ip_ranges r USING (range_id) GROUP BY ALL")
 
+PAGES_VISITED_TOGETHER_SQL = (
+    "WITH v AS (SELECT DISTINCT client_ip, sid, vhost || path AS page FROM (SELECT *, sum(new) OVER (PARTITION BY "
+    "client_ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM (SELECT *, CASE WHEN lag(event_time) OVER w "
+    "IS NULL OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new "
+    f"FROM {_GOOD} WINDOW w AS (PARTITION BY client_ip ORDER BY event_time)))), "
+    "n AS (SELECT count(*) AS n FROM (SELECT DISTINCT client_ip, sid FROM v)), "
+    "p AS (SELECT page, count(*) AS c FROM v GROUP BY page), "
+    "f AS (SELECT v.* FROM v JOIN p USING (page), n WHERE c * 100 >= n) "
+    "SELECT a.page AS page_a, b.page AS page_b, count(*) AS sessions, count(*) / any_value(n) AS support, "
+    "CAST(count(*) AS DOUBLE) * any_value(n) / (any_value(pa.c) * any_value(pb.c)) AS lift FROM f a JOIN f b ON "
+    "a.client_ip = b.client_ip AND a.sid = b.sid AND a.page < b.page JOIN p pa ON pa.page = a.page "
+    "JOIN p pb ON pb.page = b.page, n GROUP BY a.page, b.page HAVING count(*) * 100 >= any_value(n)")
+
 TRAFFIC_ANOMALY_MINUTES_SQL = (
     "WITH pm AS (SELECT vhost, date_trunc('minute', event_time) AS minute, count(*) AS requests FROM "
     f"{_GOOD} GROUP BY ALL), span AS (SELECT vhost, min(minute) AS lo, max(minute) AS hi FROM pm GROUP BY vhost), "

@@ -20,7 +20,7 @@ from logbrook.functions.unicode import first_invalid_utf8
 from logbrook.operators.counts import top_n
 from logbrook.operators.merge import insert_new
 from logbrook.operators.sequences import with_previous
-from logbrook.session import new_work_dir
+from logbrook.session import new_work_dir, written
 from logbrook.sources.topics import (
     ACCESS_TOPIC, ACCESS_TOPICS, ENVELOPE_COLUMNS, RECORD_ID, distinct_records,
     select_partitions, select_topics)
@@ -235,9 +235,7 @@ ARCHIVE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp",
 def archive_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the archive with each (topic, partition, offset) once, as a table by topic."""
     out = out_dir or new_work_dir(spark, "archive_dedupe")
-    deduped = distinct_records(_records(spark, data_dir))
-    deduped.write.partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select(*ENVELOPE_COLUMNS)
+    return written(distinct_records(_records(spark, data_dir).select(*ENVELOPE_COLUMNS)), out, ["topic"])
 
 
 def merge_into_archive(archive_dir: str, batch: DataFrame) -> None:

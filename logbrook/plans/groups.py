@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbrook import tables
+from logbrook.functions.reference_sql import records_once, utc
+from logbrook.operators.progress import with_processed_at
 from logbrook.operators.sequences import with_previous
 from logbrook.sources.topics import RECORD_ID, partition_ends
 
@@ -87,6 +89,18 @@ def stalled_partitions(spark: SparkSession, data_dir: str, idle_minutes: int = 3
                     lag.alias("lag"), F.floor(idle_us / 60_000_000).cast("long").alias("idle_minutes")))
 
 
+def group_processing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the records of each topic and hour waited until each consumer group had committed past them."""
+    records = tables.topic_records(spark, data_dir).select(*RECORD_ID, "timestamp").distinct()
+    delay = F.unix_micros("processed_at") - F.unix_micros("timestamp")
+    return (with_processed_at(records, tables.group_commits(spark, data_dir))
+            .groupBy("group_id", "topic", F.date_trunc("hour", "timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(F.col("processed_at").isNull(), 1)).alias("pending"),
+                 (F.sum(delay.cast("decimal(20,0)")).cast("double") / F.count("processed_at") / 1_000_000).alias("mean_delay_s"),
+                 (F.max(delay) / 1_000_000).alias("max_delay_s")))
+
+
 # Reference SQL (DuckDB) of what the group jobs return, over the input tables as views.
 _LAST_COMMIT = (
     "SELECT group_id, topic, \"partition\", committed_offset, timezone('UTC', commit_ts) AS last_commit_ts "
@@ -121,3 +135,14 @@ STALLED_PARTITIONS_SQL = (
     f"60000000) AS BIGINT) AS idle_minutes FROM ({_LAST_COMMIT}) c JOIN ({_ENDS}) e USING (topic, \"partition\"), "
     "(SELECT timezone('UTC', max(timestamp)) AS as_of FROM topic_records) a WHERE e.end_offset - c.committed_offset > 0 "
     "AND epoch_us(a.as_of) - epoch_us(c.last_commit_ts) > 30 * 60000000")
+
+GROUP_PROCESSING_DELAY_SQL = (
+    "WITH g AS (SELECT DISTINCT group_id, topic, \"partition\" FROM group_commits), "
+    f"r AS (SELECT g.group_id, o.* FROM g JOIN {records_once()} o USING (topic, \"partition\")), "
+    "p AS (SELECT r.group_id, r.topic, r.timestamp AS ts, min(c.commit_ts) AS done FROM r LEFT JOIN group_commits c ON "
+    "c.group_id = r.group_id AND c.topic = r.topic AND c.\"partition\" = r.\"partition\" AND c.commit_ts >= r.timestamp "
+    "AND c.committed_offset > r.\"offset\" GROUP BY r.group_id, r.topic, r.\"partition\", r.\"offset\", r.timestamp) "
+    f"SELECT group_id, topic, date_trunc('hour', {utc('ts')}) AS hour, count(*) AS records, "
+    "count(*) FILTER (WHERE done IS NULL) AS pending, "
+    "CAST(sum(epoch_us(done) - epoch_us(ts)) AS DOUBLE) / count(done) / 1000000 AS mean_delay_s, "
+    "max(epoch_us(done) - epoch_us(ts)) / 1000000 AS max_delay_s FROM p GROUP BY ALL")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from logbrook import tables
 from logbrook.functions.json_check import profile_check
-from logbrook.functions.reference_sql import utf8_text
+from logbrook.functions.reference_sql import records_once, utc, utf8_text
 from logbrook.functions.text import decode_utf8
-from logbrook.session import new_work_dir
+from logbrook.operators.sequences import with_previous, with_running_max
+from logbrook.session import new_work_dir, written
 from logbrook.sources.topics import PROFILES_TOPIC, RECORD_ID, distinct_records, select_topics
 
 STATE_COLUMNS = ["key", "partition", "offset", "timestamp", "value"]
@@ -69,15 +70,63 @@ def profile_value_validation(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out = out_dir or new_work_dir(spark, "profile_value_validation")
     checked = validate_profiles(profile_records(spark, data_dir))
-    (checked.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-     .write.partitionBy("outcome").parquet(out))
-    return (spark.read.parquet(out).where(F.col("outcome") == "quarantine")
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    return (written(checked.withColumn("outcome", outcome), out, ["outcome"]).where(F.col("outcome") == "quarantine")
             .select("partition", "offset", decode_utf8("key").alias("key"), "reason"))
 
 
-# Reference SQL (DuckDB) of the compacted profile state, over the input tables as views.
+#: Offsets per bucket when following one key's records in parallel.
+HISTORY_BUCKET = 1 << 16
+
+
+def profile_versions(records: DataFrame) -> DataFrame:
+    """Every version of every keyed profile with the time span in which it was valid.
+
+    The records of a key in one partition are its history, in offset order.  A
+    version is a longest run of records with the same value; a deletion marker
+    ends one and starts none.  Time never runs back: a record has the latest
+    timestamp seen so far.  Returns binary ``key`` and ``value``, ``partition``,
+    ``first_offset``, ``valid_from`` and ``valid_to`` (null while current).
+
+    Histories are followed in buckets of offsets, so a key that holds a large
+    share of all records is spread over tasks.
+    """
+    history = ["key", "partition"]
+    rec = distinct_records(records.where(F.col("key").isNotNull()).select(*RECORD_ID, "key", "value", "timestamp"))
+    timed = with_running_max(rec.drop("topic"), history, "offset", F.col("timestamp"),
+                             F.floor(F.col("offset") / HISTORY_BUCKET), "time").drop("timestamp")
+    before = with_previous(timed.withColumn("at", F.struct("offset", "value")), history, "at",
+                           F.floor(F.col("offset") / HISTORY_BUCKET), "before")
+    changes = before.where(F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before.value")))
+    # Going back in time, the previous change is the one that ends a version.
+    backwards = changes.select(*history, "offset", "value", "time", F.struct((-F.col("offset")).alias("o"), "time").alias("back"))
+    ended = with_previous(backwards, history, "back", F.floor(F.col("back.o") / HISTORY_BUCKET), "end")
+    return ended.where(F.col("value").isNotNull()).select(
+        "key", "partition", F.col("offset").alias("first_offset"), "value", F.col("time").alias("valid_from"),
+        F.col("end.time").alias("valid_to"))
+
+
+def profile_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history of all profiles as a table and return it, keys and values as text."""
+    out = out_dir or f"{new_work_dir(spark, 'profile_history')}/history"
+    versions = profile_versions(profile_records(spark, data_dir))
+    return written(versions.select(decode_utf8("key").alias("key"), "partition", "first_offset",
+                                   decode_utf8("value").alias("value"), "valid_from", "valid_to"), out)
+
+
+# Reference SQL (DuckDB) of the compacted profile state and its history, over the input tables as views.
 COMPACTED_PROFILES_SQL = (
     f"SELECT {utf8_text('key')} AS key, \"partition\", \"offset\", timezone('UTC', timestamp) AS timestamp, "
     f"{utf8_text('value')} AS value FROM (SELECT * FROM topic_records WHERE topic = 'user.profiles' AND key IS NOT NULL "
     "QUALIFY row_number() OVER (PARTITION BY key, \"partition\" ORDER BY \"offset\" DESC) = 1) "
     "QUALIFY row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, \"partition\" DESC) = 1 AND value IS NOT NULL")
+
+PROFILE_HISTORY_SQL = (
+    f"WITH r AS (SELECT *, max({utc('timestamp')}) OVER (PARTITION BY key, \"partition\" ORDER BY \"offset\") AS t, "
+    "lag(value) OVER w AS v0, row_number() OVER w AS n "
+    f"FROM {records_once(chr(39).join(['topic = ', 'user.profiles', ' AND key IS NOT NULL']))} "
+    "WINDOW w AS (PARTITION BY key, \"partition\" ORDER BY \"offset\")), "
+    "c AS (SELECT *, lead(t) OVER (PARTITION BY key, \"partition\" ORDER BY \"offset\") AS valid_to FROM r "
+    "WHERE n = 1 OR value IS DISTINCT FROM v0) "
+    f"SELECT {utf8_text('key')} AS key, \"partition\", \"offset\" AS first_offset, {utf8_text('value')} AS value, "
+    "t AS valid_from, valid_to FROM c WHERE value IS NOT NULL")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC for all time truncation and rendering,
 #: adaptive execution for partition coalescing and skewed joins.
@@ -63,3 +64,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job, under the shared folder."""
     return f"{checkpoint_dir(spark)}/logbrook/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the new Parquet table ``path`` and read it back.
+
+    The table is read with the schema it was written with, so an empty one,
+    which may have no files to take a schema from, reads back empty.
+    """
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared work folder, for plans that read it several times."""
+    return written(df, f"{new_work_dir(df.sparkSession, name)}/table")
