@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logbrook.sinks.attempts import committed_children, committed_path, write_committed
 
@@ -23,6 +24,17 @@ from logbrook.sinks.attempts import committed_children, committed_path, write_co
 PRUNE_MAX_VALUES = 10_000
 
 
+def read_or_empty(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """A table that grows by appends; empty while nothing has been written."""
+    try:
+        table = spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        table = spark.createDataFrame([], schema)
+    return table.select(*schema.names)
+
+
 def insert_new(table_dir: str, batch: DataFrame, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:
     """Append the rows of ``batch`` whose key is not yet in the table (each key once).

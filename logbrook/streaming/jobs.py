@@ -1,7 +1,7 @@
 """Structured Streaming jobs over topic tables.
 
-Every job takes the topic table folder, a state folder (checkpoint and
-outputs) and a trigger.  Outputs are written per micro-batch under
+Every job takes the topic table folder (or a stream with its columns, such as
+one from a broker), a state folder (checkpoint and outputs) and a trigger.  Outputs are written per micro-batch under
 ``batch_id=<n>`` (overwritten when a batch is retried), so each batch's
 result is exactly once; results are read back from those folders.
 """
@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 from logbrook.functions.access import parse_access_fields
 from logbrook.functions.text import LEGACY_SEPARATOR, decode_utf8, field_at, java_split, split_access_fields, words
 from logbrook.operators.counts import count_by
-from logbrook.operators.merge import insert_new, read_state, update_state
+from logbrook.operators.merge import insert_new, read_or_empty, read_state, update_state
 from logbrook.plans.access import error_minutes, spike_filter
 from logbrook.plans.profiles import latest_per_key as latest_profile_per_key
 from logbrook.sources.topics import ACCESS_TOPICS, LEGACY_ACCESS_TOPIC, NOTES_TOPICS, PROFILES_TOPIC, RECORD_ID
 from logbrook.streaming.topics import (
-    from_positions, latest_per_key, latest_start, read_batches, read_topic_stream, run, write_batch)
+    latest_per_key, latest_start, read_batches, read_topic_stream, run, write_batch)
 
 AVAILABLE_NOW = {"availableNow": True}
 #: The micro-batch interval of the live counts.
 EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 
 
+#: Batches between two looks at the progress reports, of which a query keeps the last 100.
+NOTE_EVERY = 25
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception():
@@ -40,7 +44,7 @@ def _print_top(df: DataFrame, key: str, batch_id: int, n: int = 10) -> None:
 
 # -- replay and positions ---------------------------------------------------------------
 
-def replay_topic(spark: SparkSession, table_dir: str, topic: str | list[str], state_dir: str,
+def replay_topic(spark: SparkSession, table_dir: str | DataFrame, topic: str | list[str], state_dir: str,
                  trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
     """Replay one or more topics as one stream from saved progress.
 
@@ -54,11 +58,11 @@ def replay_topic(spark: SparkSession, table_dir: str, topic: str | list[str], st
     return read_batches(spark, out, "topic STRING, partition INT, offset BIGINT, value STRING")
 
 
-def subscribe_latest(spark: SparkSession, table_dir: str, topics: list[str], state_dir: str,
+def subscribe_latest(spark: SparkSession, table_dir: str | DataFrame, topics: list[str], state_dir: str,
                      trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
     """Read only records appended after the first start (the backlog is skipped)."""
     starts = latest_start(spark, table_dir, topics, state_dir)
-    stream = from_positions(read_topic_stream(spark, table_dir, topics), starts).select(
+    stream = read_topic_stream(spark, table_dir, topics, starts=starts).select(
         "topic", "partition", "offset", decode_utf8("value").alias("value"))
     out = f"{state_dir}/out"
     _await(run(stream, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b), trigger=trigger))
@@ -67,20 +71,19 @@ def subscribe_latest(spark: SparkSession, table_dir: str, topics: list[str], sta
 
 # -- per-batch counts -------------------------------------------------------------------
 
-def start_live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
+def start_live_word_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                           trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the word count of both notes topics, one micro-batch every 10 seconds.
 
-    The first start skips the backlog (the files present then); counts are
+    The first start skips the backlog (what lies before the end offsets then); counts are
     per micro-batch, written under ``<state_dir>/out/batch_id=<n>``, and each
     batch's ten most frequent words are printed.  Progress is the checkpoint
     in ``state_dir``, so a restart resumes after the last completed batch.
     ``max_files_per_trigger`` caps how much one micro-batch reads.
     """
     starts = latest_start(spark, table_dir, list(NOTES_TOPICS), state_dir)
-    stream = from_positions(read_topic_stream(spark, table_dir, NOTES_TOPICS,
-                                              max_files_per_trigger=max_files_per_trigger), starts)
+    stream = read_topic_stream(spark, table_dir, NOTES_TOPICS, max_files_per_trigger, starts=starts)
     out = f"{state_dir}/out"
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -94,14 +97,14 @@ def start_live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
     return run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger)
 
 
-def live_word_count(spark: SparkSession, table_dir: str, state_dir: str,
+def live_word_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                     trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
     """Catch up :func:`start_live_word_count` on what has arrived; returns every batch's counts."""
     _await(start_live_word_count(spark, table_dir, state_dir, trigger, print_top))
     return read_batches(spark, f"{state_dir}/out", "word STRING, cnt BIGINT").select("batch_id", "word", "cnt")
 
 
-def start_live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
+def start_live_ip_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                         trigger: dict | None = EVERY_10_SECONDS, print_top: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the field-4 count of the legacy access topic, one micro-batch every 10 seconds.
@@ -130,7 +133,7 @@ def start_live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
     return run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger)
 
 
-def live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
+def live_ip_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                   trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
     """Catch up :func:`start_live_ip_count` on what has arrived; returns every batch's counts."""
     _await(start_live_ip_count(spark, table_dir, state_dir, trigger, print_top))
@@ -139,7 +142,7 @@ def live_ip_count(spark: SparkSession, table_dir: str, state_dir: str,
 
 # -- stateful results -----------------------------------------------------------------
 
-def live_ip_sliding_count(spark: SparkSession, table_dir: str, state_dir: str,
+def live_ip_sliding_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                           trigger: dict | None = AVAILABLE_NOW, size: str = "30 seconds",
                           slide: str = "10 seconds") -> DataFrame:
     """Client values of the legacy topic over sliding record-time windows, updated per batch."""
@@ -157,7 +160,7 @@ def live_ip_sliding_count(spark: SparkSession, table_dir: str, state_dir: str,
     return latest_per_key(updates, ["window_end", "ip"], ["cnt"])
 
 
-def running_word_count(spark: SparkSession, table_dir: str, state_dir: str,
+def running_word_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                        trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
     """Cumulative word counts of both notes topics, emitted as changed totals per batch."""
     stream = read_topic_stream(spark, table_dir, NOTES_TOPICS)
@@ -170,7 +173,7 @@ def running_word_count(spark: SparkSession, table_dir: str, state_dir: str,
     return latest_per_key(read_batches(spark, out, "word STRING, cnt BIGINT"), ["word"], ["cnt"])
 
 
-def profile_state_upsert(spark: SparkSession, table_dir: str, state_dir: str,
+def profile_state_upsert(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                          trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
     """Upsert ``user.profiles`` into a table keyed by user; deletion markers remove keys.
 
@@ -203,7 +206,7 @@ def profile_table(spark: SparkSession, state_dir: str) -> DataFrame:
                          decode_utf8("value").alias("value"))
 
 
-def parsed_access_stream(spark: SparkSession, table_dir: str, dedupe: bool = True) -> DataFrame:
+def parsed_access_stream(spark: SparkSession, table_dir: str | DataFrame, dedupe: bool = True) -> DataFrame:
     stream = (read_topic_stream(spark, table_dir, ACCESS_TOPICS, dedupe=dedupe)
               .where(F.col("value").isNotNull()))
     fields = stream.select(*RECORD_ID, "timestamp",
@@ -211,7 +214,7 @@ def parsed_access_stream(spark: SparkSession, table_dir: str, dedupe: bool = Tru
     return parse_access_fields(fields)
 
 
-def live_error_spike_alerts(spark: SparkSession, table_dir: str, state_dir: str,
+def live_error_spike_alerts(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                             trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
     """Parse access records as they arrive, quarantine bad lines, keep per-minute counts, alert.
 
@@ -242,7 +245,7 @@ def live_error_spike_alerts(spark: SparkSession, table_dir: str, state_dir: str,
     return spike_filter(state)
 
 
-def watermark_late_drops(spark: SparkSession, table_dir: str, state_dir: str,
+def watermark_late_drops(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                          trigger: dict | None = AVAILABLE_NOW, delay: str = "10 minutes") -> DataFrame:
     """Event-time minute counts of access requests with a watermark; late rows are dropped.
 
@@ -256,19 +259,27 @@ def watermark_late_drops(spark: SparkSession, table_dir: str, state_dir: str,
               .groupBy(F.window("event_time", "1 minute").alias("w"), "vhost")
               .agg(F.count(F.lit(1)).alias("requests"))
               .select(F.col("w.start").alias("minute"), "vhost", "requests"))
-    out = f"{state_dir}/out"
-    query = run(counts, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b),
-                output_mode="append", trigger=trigger)
-    _await(query)
-    dropped = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", [])))
-               for p in query.recentProgress]
-    spark.createDataFrame(dropped, "batch_id BIGINT, dropped BIGINT").write.mode("append").parquet(
+    out, dropped, started = f"{state_dir}/out", {}, []
+
+    def note_drops() -> None:
+        for report in started[0].recentProgress:
+            dropped[report["batchId"]] = sum(op.get("numRowsDroppedByWatermark", 0) for op in report.get("stateOperators", []))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, out, batch_id)
+        if started and batch_id % NOTE_EVERY == 0:
+            note_drops()
+
+    started.append(run(counts, f"{state_dir}/checkpoint", batch, output_mode="append", trigger=trigger))
+    _await(started[0])
+    note_drops()
+    spark.createDataFrame(sorted(dropped.items()), "batch_id BIGINT, dropped BIGINT").write.mode("append").parquet(
         f"{state_dir}/dropped")
     return read_batches(spark, out, "minute TIMESTAMP, vhost STRING, requests BIGINT").select(
         "minute", "vhost", "requests")
 
 
-def archive_stream(spark: SparkSession, table_dir: str, state_dir: str, archive_dir: str,
+def archive_stream(spark: SparkSession, table_dir: str | DataFrame, state_dir: str, archive_dir: str,
                    trigger: dict | None = AVAILABLE_NOW) -> DataFrame:
     """Copy every topic into an archive partitioned by topic, partition and day, each record once.
 
@@ -284,5 +295,4 @@ def archive_stream(spark: SparkSession, table_dir: str, state_dir: str, archive_
         insert_new(archive_dir, df, [*RECORD_ID, "day"], partition_by=["topic", "partition", "day"])
 
     _await(run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger))
-    return spark.read.parquet(archive_dir).select(*RECORD_ID, "key", "value", "timestamp",
-                                                   "timestamp_type", "day")
+    return read_or_empty(spark, archive_dir, stream.schema)

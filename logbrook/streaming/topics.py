@@ -6,83 +6,70 @@ query checkpoint.  A new checkpoint replays everything; a reused one resumes
 after the last completed batch.
 
 Records may arrive in any order and at any age, so no read has a watermark and
-none is dropped as late.  Redelivered copies are removed by record id, whose
-state grows with the topic.  Long-running deployments archive a topic first
-(``jobs.archive_stream`` needs no such state) and read the archive with
-``dedupe=False``.
+none is dropped as late.  Redelivered copies are removed with a state that
+grows with the gaps between offsets, not with the records (``seen``).
+
+Every reader also takes a stream instead of a folder, such as one from a broker
+(``logbrook.sinks.kafka.stream_kafka``), with the columns of a topic table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logbrook.session import apply_conf
 from logbrook.sinks.attempts import committed_children, committed_path, write_committed
-from logbrook.sources.topics import RECORD_ID, TOPIC_TABLE_SCHEMA
+from logbrook.sinks.topic_table import read_topic_table
+from logbrook.sources.topics import TOPIC_TABLE_SCHEMA
+from logbrook.streaming.seen import first_deliveries
 
 
-def read_topic_stream(spark: SparkSession, table_dir: str, topics: Iterable[str] | str | None = None,
-                      max_files_per_trigger: int | None = None,
-                      dedupe: bool = True) -> DataFrame:
-    """An unbounded stream of the records of some topics of a topic table (session pinned to UTC).
+def read_topic_stream(spark: SparkSession, source: str | DataFrame, topics: Iterable[str] | str | None = None,
+                      max_files_per_trigger: int | None = None, dedupe: bool = True,
+                      starts: DataFrame | None = None) -> DataFrame:
+    """An unbounded stream of the records of some topics (session pinned to UTC).
 
-    Each record comes once; with ``dedupe`` off, redelivered copies come too.
+    ``source`` is a topic-table folder or a stream with its columns.  With
+    ``dedupe`` each record comes once, as id, timestamp and value; without it
+    all columns come, redelivered copies too.  ``starts`` skips what lies
+    before the positions of :func:`latest_start`.
     """
     apply_conf(spark)
-    reader = spark.readStream.schema(TOPIC_TABLE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(table_dir)
+    if isinstance(source, str):
+        reader = spark.readStream.schema(TOPIC_TABLE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        source = reader.parquet(source)
     if topics is not None:
-        stream = stream.where(F.col("topic").isin([topics] if isinstance(topics, str) else list(topics)))
-    return stream.dropDuplicates(RECORD_ID) if dedupe else stream
-
-
-def _end_offsets(spark: SparkSession, table_dir: str, topics: list[str]) -> DataFrame:
-    try:
-        t = spark.read.schema(TOPIC_TABLE_SCHEMA).parquet(table_dir)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], "topic STRING, partition INT, start_offset BIGINT")
-    return (t.where(F.col("topic").isin(topics)).groupBy("topic", "partition")
-            .agg((F.max("offset") + 1).alias("start_offset")))
-
-
-def latest_start(spark: SparkSession, table_dir: str, topics: list[str], state_dir: str) -> DataFrame:
-    """The backlog present at first start, to be skipped when starting at ``latest``.
-
-    At first start the end offset of every partition and the data files that
-    hold the backlog are saved under ``state_dir``; later starts reuse them,
-    so a restart never jumps to the end again.  On a topic table the backlog
-    is skipped by file (records appended later may carry any offset and
-    still count as new); the saved end offsets are the positions a broker
-    source would start from (``startingOffsets`` of the Kafka source).
+        source = source.where(F.col("topic").isin([topics] if isinstance(topics, str) else list(topics)))
+    if starts is not None:
+        # One row per partition.  A partition that is new since then is read from its beginning.
+        source = (source.join(F.broadcast(starts), ["topic", "partition"], "left")
+                  .where(F.col("offset") >= F.coalesce("start_offset", "offset")).drop("start_offset"))
+    return first_deliveries(source) if dedupe else source
+
+
+def latest_start(spark: SparkSession, source: str | DataFrame, topics: list[str], state_dir: str) -> DataFrame | None:
+    """The end offset of every partition at first start, where reading from ``latest`` begins.
+
+    The offsets are saved under ``state_dir`` and later starts reuse them, so a
+    restart never jumps to the end again.  Whatever is appended later lies at
+    or above them, whatever its timestamp.  A stream that is passed in has
+    its own start position (None).
     """
+    if not isinstance(source, str):
+        return None
     target = f"{state_dir}/start"
-    saved = committed_path(spark, target, "files")
-    if saved is None:
-        try:
-            files = (spark.read.schema(TOPIC_TABLE_SCHEMA).parquet(table_dir)
-                     .select(F.col("_metadata.file_path").alias("file_path")).distinct())
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            files = spark.createDataFrame([], "file_path STRING")
-        write_committed({"files": files, "offsets": _end_offsets(spark, table_dir, topics)}, target)
-        saved = committed_path(spark, target, "files")
-    return spark.read.parquet(saved)
-
-
-def from_positions(stream: DataFrame, backlog_files: DataFrame) -> DataFrame:
-    """Drop the records of the saved backlog files (a stream-static anti-join)."""
-    tagged = stream.withColumn("file_path", F.col("_metadata.file_path"))
-    return tagged.join(backlog_files, "file_path", "left_anti").drop("file_path")
+    if committed_path(spark, target, "offsets") is None:
+        table = read_topic_table(spark, source).where(F.col("topic").isin(topics))
+        ends = table.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset"))
+        write_committed({"offsets": ends}, target)
+    return spark.read.schema("topic STRING, partition INT, start_offset BIGINT").parquet(
+        committed_path(spark, target, "offsets"))
 
 
 def run(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None] | None = None,

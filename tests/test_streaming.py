@@ -2,9 +2,14 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
+import time
 
-from logbrook.streaming import jobs
+import numpy as np
+
+from logbrook.sources.topics import TOPIC_TABLE_SCHEMA
+from logbrook.streaming import jobs, seen, topics
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -121,8 +126,11 @@ def test_live_count_runs_every_ten_seconds(spark):
     query = jobs.start_live_ip_count(spark, table, state, print_top=False)
     try:
         query.processAllAvailable()
-        assert query.lastProgress is not None
-        assert query.status["isTriggerActive"] in (True, False)
+        while len(query.recentProgress) < 3:
+            time.sleep(0.5)
+        started = [dt.datetime.fromisoformat(report["timestamp"]) for report in query.recentProgress]
+        # The first batch starts at once, the next at the following multiple of the interval.
+        assert 9.5 <= (started[2] - started[1]).total_seconds() <= 12
     finally:
         query.stop()
     out = {r.ip: r.cnt for r in jobs.read_batches(spark, os.path.join(state, "out"), "ip STRING, cnt BIGINT").collect()}
@@ -139,3 +147,51 @@ def test_file_cap_splits_catch_up_into_batches(spark):
     query.awaitTermination()
     out = jobs.read_batches(spark, os.path.join(state, "out"), "ip STRING, cnt BIGINT").collect()
     assert len({r.batch_id for r in out}) == 3 and sum(r.cnt for r in out) == 3
+
+
+def test_starting_at_latest_goes_by_offset_not_by_time(spark):
+    root = fresh()
+    table, state = os.path.join(root, "t"), os.path.join(root, "s")
+    append(spark, table, [("a", 0, 0, None, "old", 1), ("a", 0, 4, None, "newest of the backlog", 900)])
+    assert jobs.subscribe_latest(spark, table, ["a"], state).count() == 0
+    append(spark, table, [("a", 0, 5, None, "earlier time", 2), ("a", 0, 4, None, "newest of the backlog", 900),
+                          ("a", 1, 0, None, "new partition", 0)])
+    append(spark, table, [("a", 0, 5, None, "earlier time", 2)])
+    got = jobs.subscribe_latest(spark, table, ["a"], state).collect()
+    assert sorted((r.partition, r.offset) for r in got) == [(0, 5), (1, 0)]
+
+
+def test_runs_of_offsets_equal_a_set():
+    draw = random.Random(3)
+    runs, known = np.empty((0, 2), np.int64), set()
+    for _ in range(200):
+        offsets = np.array(sorted({draw.randint(0, 300) for _ in range(draw.randint(1, 9))}))
+        inside = seen.inside_runs(runs, offsets)
+        assert inside.tolist() == [o in known for o in offsets.tolist()]
+        if not inside.all():
+            runs = seen.merge_runs(runs, offsets[~inside])
+            known.update(offsets.tolist())
+        assert (runs[1:, 0] > runs[:-1, 1] + 1).all() and sum(b - a + 1 for a, b in runs.tolist()) == len(known)
+
+
+def test_late_copies_are_dropped_with_a_state_that_follows_gaps(spark):
+    root = fresh()
+    table, state = os.path.join(root, "t"), os.path.join(root, "s")
+    rows = [("a", p, o, None, None if o % 7 == 0 else f"v{o}", o % 50) for p in (0, 1) for o in range(3000) if p == 0 or o % 3]
+    append(spark, table, rows[:2500] + rows[:10])
+    jobs.replay_topic(spark, table, "a", state)
+    append(spark, table, rows[2000:] + rows[:5])
+    got = jobs.replay_topic(spark, table, "a", state).collect()
+    assert sorted((r.topic, r.partition, r.offset, r.value) for r in got) == sorted((t, p, o, v) for t, p, o, _, v, _ in rows)
+    kept = spark.read.format("statestore").load(os.path.join(state, "checkpoint")).select("value.*").collect()
+    runs = [value for row in kept for value in row.asDict(recursive=True).values()]
+    assert len(kept) == 2 and str(runs).count("2999") == 2  # one entry for each partition's range of offsets
+
+
+def test_jobs_take_a_stream_from_elsewhere(spark):
+    root = fresh()
+    table, state = os.path.join(root, "t"), os.path.join(root, "s")
+    append(spark, table, [("notes.text_a", 0, 3, None, "a b a", 2), ("notes.text_a", 0, 3, None, "a b a", 2), ("x", 0, 0, None, "c", 1)])
+    stream = spark.readStream.schema(TOPIC_TABLE_SCHEMA).parquet(table)
+    assert {r.word: r.cnt for r in jobs.live_word_count(spark, stream, state, print_top=False).collect()} == {"a": 2, "b": 1}
+    assert topics.latest_start(spark, stream, ["x"], state) is None
