@@ -28,13 +28,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     a text stays once however often it stands there.  An id with several texts
     that are not alike keeps them all.
     """
-    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    groups = simhash.simhash_groups(rows, words_per_shingle=3, radius=3, id_col="row_key")
-    members = rows.select("row_key", "doc_id").join(
-        groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = simhash.simhash_groups(rows, words_per_shingle=3, radius=3, id_col=key)
+    members = rows.select(key, "doc_id").join(groups.select(F.col("doc_id").alias(key), "component_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from logbrook.functions.text import TAB, decode_utf8, field_at, java_split, keep
 from logbrook.operators.baskets import frequent_pairs
 from logbrook.operators.counts import count_by, top_n, windowed_count
 from logbrook.operators.sequences import with_previous, with_running_max
-from logbrook.session import new_work_dir, stored, written
+from logbrook.session import new_work_dir, written
 from logbrook.sources.topics import ACCESS_TOPIC, ACCESS_TOPICS, RECORD_ID, select_topics, distinct_records
 
 PARSE_COLUMNS = ["topic", "partition", "offset", "reason", *PARSED_COLUMNS]
@@ -59,14 +59,14 @@ def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def ip_count(spark: SparkSession, data_dir: str, observation=None, on_error: str = "drop") -> DataFrame:
     """Records of ``web.access`` per field-4 client value; short records are dropped.
 
-    Pass a :class:`pyspark.sql.Observation` to receive ``kept`` and
-    ``dropped_short`` once the result has been computed; ``on_error="fail"``
-    raises on the first short record instead of dropping it.
+    Every run reports ``kept`` and ``dropped_short`` as the observed metrics
+    ``ip_count``, which Spark hands to query listeners.  Pass a
+    :class:`pyspark.sql.Observation` to get them yourself once the result has
+    been computed; ``on_error="fail"`` raises on the first short record instead
+    of dropping it.
     """
-    ips = _client_values(spark, data_dir)
-    if observation is not None:
-        ips = ips.observe(observation, F.count("ip").alias("kept"),
-                          F.count(F.when(F.col("ip").isNull(), 1)).alias("dropped_short"))
+    ips = _client_values(spark, data_dir).observe(
+        observation or "ip_count", F.count("ip").alias("kept"), F.count(F.when(F.col("ip").isNull(), 1)).alias("dropped_short"))
     return count_by(keep_present(ips, "ip", on_error), "ip")
 
 

@@ -100,9 +100,14 @@ def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
 
 
 def bot_client_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit on the resolved labels, save the model, and score every client IP seen."""
+    """Fit on the resolved labels, save the model, and score every client IP seen.
+
+    Without any labeled client there is no model, and scores are null.
+    """
     work = work_dir or new_work_dir(spark, "bot_client_classifier")
     feats = labeled_features(spark, data_dir).persist()
+    if feats.where(F.col("label").isNotNull()).isEmpty():
+        return feats.select("client_ip", F.lit(None).cast("double").alias("bot_score"), F.lit(None).cast("int").alias("is_bot"))
     model = fit_bot_model(feats)
     model.write().save(f"{work}/model")
     score(model, feats).write.parquet(f"{work}/scores")
@@ -113,10 +118,12 @@ def bot_client_classifier(spark: SparkSession, data_dir: str, work_dir: str | No
 def client_behavior_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
     """Group client IPs into ``k`` behaviour clusters (k-means on standardised features)."""
     feats = stable_layout(client_features(requests(spark, data_dir))).persist()
+    shown = ["requests", *[c for c in FEATURES if c != "log_requests"]]
+    if feats.isEmpty():
+        return feats.select("client_ip", F.lit(None).cast("int").alias("cluster"), *shown)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)]).fit(feats)
     out = model.transform(feats)
-    return out.select("client_ip", F.col("cluster").cast("int").alias("cluster"), "requests",
-                      *[c for c in FEATURES if c != "log_requests"])
+    return out.select("client_ip", F.col("cluster").cast("int").alias("cluster"), *shown)

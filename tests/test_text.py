@@ -101,7 +101,11 @@ def test_observation_reports_dropped_records(spark, sf_small):
     obs = Observation("ip_count")
     counts = ip_count(spark, sf_small, observation=obs).collect()
     assert obs.get["kept"] == sum(r.cnt for r in counts)
-    assert obs.get["dropped_short"] >= 0
+    assert obs.get["dropped_short"] > 0
+    unasked = ip_count(spark, sf_small)
+    unasked.collect()
+    reported = unasked._jdf.queryExecution().observedMetrics().apply("ip_count")
+    assert (reported.getLong(0), reported.getLong(1)) == (obs.get["kept"], obs.get["dropped_short"])
 
 
 def test_split_parallel_numbering_matches_whole_file_lines(spark, tmp_path):
