@@ -48,7 +48,7 @@ class PieceMerger:
         plain = [i for i in range(lib.get_piece_size())
                  if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i))]
         self.ids = {lib.id_to_piece(i): i for i in plain}
-        self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
+        self.order = {piece: -lib.get_score(i) for piece, i in self.ids.items()}  # the best score comes first
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         longer = [piece for piece in self.ids if len(piece) > 1]
         if any(SPACE in piece.lstrip(SPACE) for piece in longer):
@@ -64,9 +64,10 @@ class PieceMerger:
 
     def merge(self, chunk: str) -> list[int]:
         """The ids of one chunk."""
-        scores, symbols, n = self.scores, list(chunk), len(chunk)
+        order, symbols, n = self.order.get, list(chunk), len(chunk)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda = [(-scores[pair], i, pair) for i in range(n - 1) if (pair := chunk[i:i + 2]) in scores]
+        agenda = [(rank, i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:]))
+                  if (rank := order(pair)) is not None]
         heapify(agenda)
         while agenda:
             _, left, pair = heappop(agenda)
@@ -77,10 +78,13 @@ class PieceMerger:
             after[left] = following = after[right]
             if following < n:
                 before[following] = left
-                if (new := pair + symbols[following]) in scores:
-                    heappush(agenda, (-scores[new], left, new))
-            if (previous := before[left]) >= 0 and (new := symbols[previous] + pair) in scores:
-                heappush(agenda, (-scores[new], previous, new))
+                new = pair + symbols[following]
+                if (rank := order(new)) is not None:
+                    heappush(agenda, (rank, left, new))
+            if (previous := before[left]) >= 0:
+                new = symbols[previous] + pair
+                if (rank := order(new)) is not None:
+                    heappush(agenda, (rank, previous, new))
         ids: list[int] = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
@@ -105,8 +109,8 @@ class PieceMerger:
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` (the text that the ids give back) for every row.
 
-    ``agreed`` is false where the merges gave other ids than the library; such
-    a row carries the library's.  There are no begin or end ids.  A null or
+    The ids come from the merges and are checked against the library's: where
+    those differ, ``agreed`` is false and the row carries the library's.  There are no begin or end ids.  A null or
     empty text has no ids.  Repeated rows and null ids stay.  The model needs
     byte pieces, for characters that no piece holds.
     """
@@ -114,10 +118,12 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
         merger = shared_merger(model)
 
         def rows(doc_ids: list, texts: list[str]) -> pa.RecordBatch:
+            merged = [merger.encode(text).tolist() for text in texts]
             expected = merger.library.encode(texts, num_threads=1)
-            agreed = [merger.encode(text).tolist() == ids for text, ids in zip(texts, expected)]
-            decoded = [merger.library.decode(ids) for ids in expected]
-            return pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(expected, pa.list_(pa.int32())),
+            agreed = [ids == checked for ids, checked in zip(merged, expected)]
+            ids = [own if same else checked for own, same, checked in zip(merged, agreed, expected)]
+            decoded = merger.library.decode(ids, num_threads=1)
+            return pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(ids, pa.list_(pa.int32())),
                                     pa.array(decoded, pa.string()), pa.array(agreed)],
                                    ["doc_id", "ids", "decoded", "agreed"])
 
