@@ -31,7 +31,7 @@ EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 NOTE_EVERY = 25
 
 
-def _await(query) -> None:
+def finish(query) -> None:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -54,7 +54,7 @@ def replay_topic(spark: SparkSession, table_dir: str | DataFrame, topic: str | l
     stream = read_topic_stream(spark, table_dir, topic).select(
         "topic", "partition", "offset", decode_utf8("value").alias("value"))
     out = f"{state_dir}/out"
-    _await(run(stream, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b), trigger=trigger))
+    finish(run(stream, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b), trigger=trigger))
     return read_batches(spark, out, "topic STRING, partition INT, offset BIGINT, value STRING")
 
 
@@ -65,7 +65,7 @@ def subscribe_latest(spark: SparkSession, table_dir: str | DataFrame, topics: li
     stream = read_topic_stream(spark, table_dir, topics, starts=starts).select(
         "topic", "partition", "offset", decode_utf8("value").alias("value"))
     out = f"{state_dir}/out"
-    _await(run(stream, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b), trigger=trigger))
+    finish(run(stream, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b), trigger=trigger))
     return read_batches(spark, out, "topic STRING, partition INT, offset BIGINT, value STRING")
 
 
@@ -100,7 +100,7 @@ def start_live_word_count(spark: SparkSession, table_dir: str | DataFrame, state
 def live_word_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                     trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
     """Catch up :func:`start_live_word_count` on what has arrived; returns every batch's counts."""
-    _await(start_live_word_count(spark, table_dir, state_dir, trigger, print_top))
+    finish(start_live_word_count(spark, table_dir, state_dir, trigger, print_top))
     return read_batches(spark, f"{state_dir}/out", "word STRING, cnt BIGINT").select("batch_id", "word", "cnt")
 
 
@@ -136,7 +136,7 @@ def start_live_ip_count(spark: SparkSession, table_dir: str | DataFrame, state_d
 def live_ip_count(spark: SparkSession, table_dir: str | DataFrame, state_dir: str,
                   trigger: dict | None = AVAILABLE_NOW, print_top: bool = True) -> DataFrame:
     """Catch up :func:`start_live_ip_count` on what has arrived; returns every batch's counts."""
-    _await(start_live_ip_count(spark, table_dir, state_dir, trigger, print_top))
+    finish(start_live_ip_count(spark, table_dir, state_dir, trigger, print_top))
     return read_batches(spark, f"{state_dir}/out", "ip STRING, cnt BIGINT").select("batch_id", "ip", "cnt")
 
 
@@ -154,7 +154,7 @@ def live_ip_sliding_count(spark: SparkSession, table_dir: str | DataFrame, state
               .agg(F.count(F.lit(1)).alias("cnt"))
               .select(F.col("w.end").alias("window_end"), "ip", "cnt"))
     out = f"{state_dir}/updates"
-    _await(run(counts, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b),
+    finish(run(counts, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b),
                output_mode="update", trigger=trigger))
     updates = read_batches(spark, out, "window_end TIMESTAMP, ip STRING, cnt BIGINT")
     return latest_per_key(updates, ["window_end", "ip"], ["cnt"])
@@ -168,7 +168,7 @@ def running_word_count(spark: SparkSession, table_dir: str | DataFrame, state_di
               .select(F.explode(words(decode_utf8("value"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
     out = f"{state_dir}/updates"
-    _await(run(totals, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b),
+    finish(run(totals, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, out, b),
                output_mode="update", trigger=trigger))
     return latest_per_key(read_batches(spark, out, "word STRING, cnt BIGINT"), ["word"], ["cnt"])
 
@@ -191,7 +191,7 @@ def profile_state_upsert(spark: SparkSession, table_dir: str | DataFrame, state_
               .agg(F.max_by(F.struct("offset", "timestamp", "value"), F.col("offset")).alias("r"))
               .select("key", "partition", "r.offset", "r.timestamp", "r.value"))
     changes = f"{state_dir}/changes"
-    _await(run(latest, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, changes, b),
+    finish(run(latest, f"{state_dir}/checkpoint", lambda df, b: write_batch(df, changes, b),
                output_mode="update", trigger=trigger))
     return profile_table(spark, state_dir)
 
@@ -238,7 +238,7 @@ def live_error_spike_alerts(spark: SparkSession, table_dir: str | DataFrame, sta
         update_state(minutes, batch_id, df.where(F.col("reason").isNull()), combine)
         df.unpersist()
 
-    _await(run(parsed, f"{state_dir}/checkpoint", batch, trigger=trigger))
+    finish(run(parsed, f"{state_dir}/checkpoint", batch, trigger=trigger))
     state = read_state(spark, minutes)
     if state is None:
         return spark.createDataFrame([], "vhost STRING, minute TIMESTAMP, requests BIGINT, errors BIGINT, error_share DOUBLE")
@@ -271,7 +271,7 @@ def watermark_late_drops(spark: SparkSession, table_dir: str | DataFrame, state_
             note_drops()
 
     started.append(run(counts, f"{state_dir}/checkpoint", batch, output_mode="append", trigger=trigger))
-    _await(started[0])
+    finish(started[0])
     note_drops()
     spark.createDataFrame(sorted(dropped.items()), "batch_id BIGINT, dropped BIGINT").write.mode("append").parquet(
         f"{state_dir}/dropped")
@@ -294,5 +294,5 @@ def archive_stream(spark: SparkSession, table_dir: str | DataFrame, state_dir: s
     def batch(df: DataFrame, batch_id: int) -> None:
         insert_new(archive_dir, df, [*RECORD_ID, "day"], partition_by=["topic", "partition", "day"])
 
-    _await(run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger))
+    finish(run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger))
     return read_or_empty(spark, archive_dir, stream.schema)
