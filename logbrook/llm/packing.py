@@ -10,7 +10,8 @@ token counts.
 
 Packing needs no shuffle: each task packs the documents of its own partition
 while it encodes them, holds a bounded number of open pieces and leaves at most
-one padded sequence at its end.
+one padded sequence at its end.  Step groups run through all tasks: how many
+sequences of each length the tasks made tells where each one's numbers begin.
 """
 
 from __future__ import annotations
@@ -21,13 +22,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from logbrook.llm.chunked_tokenizer import shared_tokenizer
-from logbrook.llm.inputs import id_and_text
+from logbrook.llm.inputs import id_and_text, stored
 
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-          "context int, step_group long, ids binary")
+          "context int, number long, ids binary")
+
+#: Sequence numbers that each task has to itself.
+TASK_BITS = 33
 
 #: Open pieces a task gathers before it packs them, and the ids they may hold.
 HELD_PIECES, HELD_IDS = 20_000, 8_000_000
@@ -36,9 +41,9 @@ HELD_PIECES, HELD_IDS = 20_000, 8_000_000
 class _Packer:
     """Packs the pieces of one task.  A piece is (length, document number, start)."""
 
-    def __init__(self, tiers: tuple[int, ...], step_tokens: int, slack: int, task: int):
-        self.tiers, self.step_tokens, self.slack = sorted(tiers), step_tokens, slack
-        self.first_id = task << 33
+    def __init__(self, tiers: tuple[int, ...], slack: int, task: int):
+        self.tiers, self.slack = sorted(tiers), slack
+        self.first_id = task << TASK_BITS
         self.sequences = 0
         self.by_tier = dict.fromkeys(self.tiers, 0)
         self.placed: list[tuple] = []
@@ -55,14 +60,11 @@ class _Packer:
             (self.tails if piece[0] > self.tiers[-2] else self.short).append(piece)
 
     def _close(self, pieces: list[tuple[int, int, int]], context: int) -> None:
-        tier_number = self.tiers.index(context)
-        step = self.by_tier[context] * context // self.step_tokens
+        number, offset, sequence = self.by_tier[context], 0, self.first_id + self.sequences
         self.by_tier[context] += 1
-        offset, sequence = 0, self.first_id + self.sequences
         self.sequences += 1
         for length, document, start in pieces:
-            self.placed.append((document, start, length, sequence, offset, context,
-                                self.first_id + step * len(self.tiers) + tier_number))
+            self.placed.append((document, start, length, sequence, offset, context, number))
             offset += length
 
     def _fill(self, pieces: list[tuple[int, int, int]], gap: int) -> None:
@@ -118,7 +120,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, tiers: tup
     Returns one row per piece: the ids ``[start, start + length)`` of document
     ``doc_id`` (which has ``doc_tokens`` ids) lie at ``offset`` of sequence
     ``sequence_id``.  ``context`` is the sequence's length after padding and
-    ``step_group`` names sequences of one length that make up a step.  ``ids``
+    ``step_group`` names sequences of one length that make up a step of
+    ``step_tokens``; only the last group of each length may be smaller.  ``ids``
     holds the piece as little-endian unsigned 32-bit integers.
 
     Null and empty texts consist of the end id alone.  Repeated rows are packed
@@ -130,16 +133,16 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, tiers: tup
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(tokenizer_json)
         end = np.array([end_id], "<u4")
-        packer = _Packer(tiers, step_tokens, slack, TaskContext.get().partitionId())
+        packer = _Packer(tiers, slack, TaskContext.get().partitionId())
         documents: dict[int, tuple[int | None, np.ndarray]] = {}
         added = held = 0
 
         def rows() -> pa.RecordBatch:
             placed, packer.placed = packer.placed, []
-            document, start, length, sequence, offset, context, step = zip(*placed) if placed else [()] * 7
+            document, start, length, sequence, offset, context, number = zip(*placed) if placed else [()] * 7
             ids = [documents[d][1][s:s + n].tobytes() for d, s, n in zip(document, start, length)]
             columns = [[documents[d][0] for d in document], start, length, [len(documents[d][1]) for d in document],
-                       sequence, offset, context, step, ids]
+                       sequence, offset, context, number, ids]
             types = [pa.int64()] * 6 + [pa.int32(), pa.int64(), pa.binary()]
             names = [field.split()[0] for field in SCHEMA.split(", ")]
             open_documents = {piece[1] for piece in packer.short}
@@ -160,4 +163,14 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, tiers: tup
         packer.pack(last=True)
         yield rows()
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(packed, SCHEMA)
+    pieces = stored(id_and_text(docs, id_col, text_col).mapInArrow(packed, SCHEMA), "packed").withColumn(
+        "task", F.shiftright("sequence_id", TASK_BITS))
+    # One row for every task and sequence length.
+    made = pieces.groupBy("context", "task").agg((F.max("number") + 1).alias("made"))
+    before = made.select("context", "task", (F.sum("made").over(
+        Window.partitionBy("context").orderBy("task")) - F.col("made")).alias("before"))
+    step = F.floor((F.col("before") + F.col("number")) * F.col("context") / step_tokens)
+    tier = F.array_position(F.array(*map(F.lit, sorted(tiers))), F.col("context")) - 1
+    return pieces.join(F.broadcast(before), ["context", "task"]).select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "context",
+        (step * len(tiers) + tier).alias("step_group"), "ids")

@@ -78,8 +78,9 @@ def test_packing_places_every_id_once(docs, texts, nothing):
     spec = read_bytes(tokenizer_file("byte_bpe_50k.json")).decode()
     tokenizer = ChunkedTokenizer(spec)
     ids = [[*tokenizer.whole(text or "").tolist(), 0] for text in texts]
-    found, sequences = defaultdict(list), defaultdict(list)
-    for row in packing.pack_documents(docs, spec, end_id=0).collect():
+    found, sequences, steps = defaultdict(list), defaultdict(list), defaultdict(set)
+    for row in packing.pack_documents(docs, spec, end_id=0, step_tokens=2048).collect():
+        steps[row.context, row.step_group].add(row.sequence_id)
         assert np.frombuffer(row.ids, "<u4").tolist() == ids[row.doc_id][row.start:row.start + row.length]
         assert row.doc_tokens == len(ids[row.doc_id])
         found[row.doc_id].append((row.start, row.length))
@@ -92,6 +93,10 @@ def test_packing_places_every_id_once(docs, texts, nothing):
             assert offset == at
             at += length
         assert at <= 1024
+    assert len({group for _, group in steps}) == len(steps)
+    for context in {context for context, _ in steps}:
+        sizes = [len(own) * context for (length, _), own in sorted(steps.items()) if length == context]
+        assert all(size == 2048 for size in sizes[:-1]) and sizes[-1] <= 2048
     assert packing.pack_documents(nothing, spec, end_id=0).count() == 0
 
 
