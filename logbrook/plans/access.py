@@ -59,17 +59,31 @@ def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def ip_count(spark: SparkSession, data_dir: str, observation=None, on_error: str = "drop") -> DataFrame:
     """Records of ``web.access`` per field-4 client value; short records are dropped.
 
-    Every run reports ``kept`` and ``dropped_short`` as the observed metrics
-    ``ip_count``, which Spark hands to query listeners.  Pass a
-    :class:`pyspark.sql.Observation` to get them yourself once the result has
-    been computed; ``on_error="fail"`` raises on the first short record instead
-    of dropping it.
+    Pass a :class:`pyspark.sql.Observation` to receive ``kept`` and
+    ``dropped_short`` once the result has been computed (in Spark 4.1 a session
+    that has observed a query can no longer fit some models);
+    :func:`ip_count_with_report` needs none.  ``on_error="fail"`` raises on the first
+    short record instead of dropping it.
     """
-    ips = _client_values(spark, data_dir).observe(
-        observation or "ip_count", F.count("ip").alias("kept"), F.count(F.when(F.col("ip").isNull(), 1)).alias("dropped_short"))
+    ips = _client_values(spark, data_dir)
+    if observation is not None:
+        ips = ips.observe(observation, F.count("ip").alias("kept"),
+                          F.count(F.when(F.col("ip").isNull(), 1)).alias("dropped_short"))
     return count_by(keep_present(ips, "ip", on_error), "ip")
 
 
+def ip_count_with_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """:func:`ip_count` as a stored table, printing how many short records were dropped.
+
+    One pass counts both: the short records are the group without a value.
+    """
+    out = out_dir or f"{new_work_dir(spark, 'ip_count')}/counts"
+    counts = written(count_by(_client_values(spark, data_dir), "ip"), out)
+    dropped = counts.where("ip is null").first()
+    print(f"ip_count: {dropped['cnt'] if dropped else 0} records with fewer than five fields dropped")
+    return counts.where("ip is not null")
+
+
 def _client_values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Field 4 of every ``web.access`` record, each once; null where the record is shorter.
 

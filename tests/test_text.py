@@ -94,18 +94,16 @@ def test_short_rows_drop_or_fail(spark):
         keep_present(df.select(F.get("f", F.lit(4)).alias("ip")), "ip", on_error="skip")
 
 
-def test_observation_reports_dropped_records(spark, sf_small):
+def test_dropped_records_are_reported(spark, sf_small, capsys):
     from pyspark.sql import Observation
 
-    from logbrook.plans.access import ip_count
+    from logbrook.plans.access import ip_count, ip_count_with_report
     obs = Observation("ip_count")
     counts = ip_count(spark, sf_small, observation=obs).collect()
     assert obs.get["kept"] == sum(r.cnt for r in counts)
     assert obs.get["dropped_short"] > 0
-    unasked = ip_count(spark, sf_small)
-    unasked.collect()
-    reported = unasked._jdf.queryExecution().observedMetrics().apply("ip_count")
-    assert (reported.getLong(0), reported.getLong(1)) == (obs.get["kept"], obs.get["dropped_short"])
+    assert sorted(ip_count_with_report(spark, sf_small).collect()) == sorted(counts)
+    assert f"ip_count: {obs.get['dropped_short']} records" in capsys.readouterr().out
 
 
 def test_split_parallel_numbering_matches_whole_file_lines(spark, tmp_path):
