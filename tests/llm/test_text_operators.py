@@ -207,11 +207,13 @@ def test_a_document_that_stands_several_times_stays_once(spark):
     draw = random.Random(7)
     one, two, three, four = (" ".join("".join(draw.choices("abcdefg", k=6)) for _ in range(80)) for _ in range(4))
     rows = [(1, one), (1, one), (2, two), (None, two), (None, three), (None, three), (4, four), (4, one + " end"), (5, four)]
-    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id LONG, text STRING, n_chars LONG")
+    docs = spark.createDataFrame([(i, text, len(text), 77) for i, text in rows],
+                                 "doc_id LONG, text STRING, n_chars LONG, row_key LONG")
     for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_repeats):
         docs = stage(spark, docs, "")
         found = Counter((r.doc_id, r.text) for r in docs.collect())
         assert found == Counter([(1, one), (2, two), (None, three), (4, four)])
+        assert {r.row_key for r in docs.collect()} == {77}
 
 
 def test_additive_model_learns_single_and_joint_effects():
