@@ -17,18 +17,32 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Per-file line counts form a small table (one row per file); their prefix
     sums give each file's first ``seq``, so lines are never globally sorted.
     """
-    counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    bases = _first_numbers(lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n")))
+    return _numbered(lines.join(bases, "path"))
+
+
+def numbered_file_lines(files: DataFrame) -> DataFrame:
+    """The lines of whole files (``path, content``) with their ``seq``, as :func:`number_lines` gives it.
+
+    Each file takes its first number before its lines are taken apart, so
+    lines are not shuffled and a long file is one row of the join.
+    """
+    counts = files.groupBy("path").agg(F.sum(F.size(split_lines(F.col("content")))).alias("_n"))
+    return _numbered(file_lines(files.join(_first_numbers(counts), "path"), "_base"))
+
+
+def _first_numbers(counts: DataFrame) -> DataFrame:
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    return (lines.join(bases, "path")
-            .withColumn("seq", (F.col("_base") + F.col("line_no") - 1).cast("long"))
-            .drop("_base"))
+    return counts.select("path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("seq", (F.col("_base") + F.col("line_no") - 1).cast("long")).drop("_base")
 
 
 def file_lines_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file as lines, numbered per file and densely across files."""
-    lines = file_lines(tables.landed_files(spark, data_dir))
-    return number_lines(lines).select("path", "line_no", "seq", "value")
+    return numbered_file_lines(tables.landed_files(spark, data_dir)).select("path", "line_no", "seq", "value")
 
 
 def manifest(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from logbrook.functions.reference_sql import records_once, utc, utf8_text
 from logbrook.functions.text import decode_utf8
 from logbrook.operators.sequences import with_previous, with_running_max
 from logbrook.session import new_work_dir, written
-from logbrook.sources.topics import PROFILES_TOPIC, RECORD_ID, distinct_records, select_topics
+from logbrook.sources.topics import ENVELOPE_COLUMNS, PROFILES_TOPIC, RECORD_ID, distinct_records, select_topics
 
 STATE_COLUMNS = ["key", "partition", "offset", "timestamp", "value"]
 
@@ -114,6 +114,36 @@ def profile_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
                                    decode_utf8("value").alias("value"), "valid_from", "valid_to"), out)
 
 
+def purge_deleted(records: DataFrame) -> DataFrame:
+    """An archive without the profiles that were deleted later, every record once.
+
+    A deletion marker erases the earlier profiles of its key: those at smaller
+    offsets of its partition, and in other partitions those with no later
+    timestamp.  Markers, records without a key and other topics stay.
+
+    All markers of a key are reduced to one row before they meet its profiles:
+    the last one of each partition, and the latest two of different partitions,
+    of which one lies outside any given partition.
+    """
+    erasable = F.coalesce((F.col("topic") == PROFILES_TOPIC) & F.col("key").isNotNull() & F.col("value").isNotNull(), F.lit(False))
+    markers = (select_topics(records, PROFILES_TOPIC).where("key is not null and value is null")
+               .groupBy("key", "partition").agg(F.max("offset").alias("last"), F.max("timestamp").alias("time"))
+               .groupBy("key").agg(
+                   F.map_from_entries(F.collect_list(F.struct("partition", "last"))).alias("last"),
+                   F.slice(F.sort_array(F.collect_list(F.struct("time", "partition")), False), 1, 2).alias("latest")))
+    erased = (F.col("offset") < F.col("last")[F.col("partition")]) | F.exists(
+        "latest", lambda marker: (marker["partition"] != F.col("partition")) & (F.col("timestamp") <= marker["time"]))
+    profiles = (records.where(erasable).join(markers, "key", "left")
+                .where(~F.coalesce(erased, F.lit(False))).select(*records.columns))
+    return distinct_records(records.where(~erasable).unionByName(profiles))
+
+
+def erased_users_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the archive without any profile of users deleted later, as a new table, and return it."""
+    out = out_dir or f"{new_work_dir(spark, 'erased_users_purge')}/archive"
+    return written(purge_deleted(tables.topic_records(spark, data_dir).select(*ENVELOPE_COLUMNS)), out, ["topic"])
+
+
 # Reference SQL (DuckDB) of the compacted profile state and its history, over the input tables as views.
 COMPACTED_PROFILES_SQL = (
     f"SELECT {utf8_text('key')} AS key, \"partition\", \"offset\", timezone('UTC', timestamp) AS timestamp, "
@@ -130,3 +160,9 @@ PROFILE_HISTORY_SQL = (
     "WHERE n = 1 OR value IS DISTINCT FROM v0) "
     f"SELECT {utf8_text('key')} AS key, \"partition\", \"offset\" AS first_offset, {utf8_text('value')} AS value, "
     "t AS valid_from, valid_to FROM c WHERE value IS NOT NULL")
+
+ERASED_USERS_PURGE_SQL = (
+    f"SELECT topic, \"partition\", \"offset\", key, value, {utc('timestamp')} AS timestamp, timestamp_type, headers "
+    f"FROM {records_once()} r WHERE topic <> 'user.profiles' OR key IS NULL OR value IS NULL OR NOT EXISTS "
+    "(SELECT 1 FROM topic_records m WHERE m.topic = r.topic AND m.key = r.key AND m.value IS NULL AND CASE "
+    "WHEN m.\"partition\" = r.\"partition\" THEN r.\"offset\" < m.\"offset\" ELSE r.timestamp <= m.timestamp END)")

@@ -16,11 +16,10 @@ from logbrook.functions.records import md5_partition
 from logbrook.functions.text import decode_utf8
 from logbrook.operators.sequences import number_rows
 from logbrook.functions.reference_sql import records_once, utf8_text
-from logbrook.plans.files import LANDED_LINES_SQL, landed_lines_sql, number_lines
+from logbrook.plans.files import LANDED_LINES_SQL, landed_lines_sql, numbered_file_lines
 from logbrook.session import new_work_dir
 from logbrook.sinks import kafka
 from logbrook.sinks.topic_table import append_records, assign_offsets, end_offsets_snapshot, read_back
-from logbrook.sources.files import file_lines
 from logbrook.sources.topics import ACCESS_TOPIC, RECORD_ID, distinct_records, select_topics
 
 #: Offsets per bucket when numbering a topic's records in (partition, offset) order.
@@ -61,7 +60,7 @@ def publish_random_partition(spark: SparkSession, data_dir: str, topic: str = AC
 def landed_lines(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
     """Numbered lines of the landed files whose URI starts with ``scheme``."""
     files = tables.landed_files(spark, data_dir).where(F.col("path").startswith(scheme))
-    return number_lines(file_lines(files))
+    return numbered_file_lines(files)
 
 
 def publish_with_echo(lines: DataFrame, target_dir: str, topic: str, echo_dir: str,
@@ -115,19 +114,24 @@ def local_lines_to_topic_echo(spark: SparkSession, data_dir: str, topic: str = "
 
 def hdfs_lines_to_topic_receipts(spark: SparkSession, data_dir: str, topic: str = "landing.web",
                                  partitions: int = 5, target_dir: str | None = None,
-                                 observation=None) -> DataFrame:
+                                 observation=None, kafka_bootstrap: str | None = None) -> DataFrame:
     """Publish the ``hdfs://`` lines round robin and report each record's delivered position.
 
     Receipts are the written records read back between the end offsets before
     and after the write; they are exact when the topic has a single writer.
     Pass a :class:`pyspark.sql.Observation` to receive the ``sent`` count of
     the write itself.
+
+    With ``kafka_bootstrap`` the lines go to a broker, acknowledged by all
+    replicas and without retries; a failed send fails the job.
     """
-    target = target_dir or new_work_dir(spark, "hdfs_lines_to_topic_receipts")
-    before = end_offsets_snapshot(spark, target, topic)
     lines = landed_lines(spark, data_dir, "hdfs://")
     if observation is not None:
         lines = lines.observe(observation, F.count(F.lit(1)).alias("sent"))
+    if kafka_bootstrap:
+        return kafka.publish_with_receipts(lines, kafka_bootstrap, topic, acks="all", retries=0)
+    target = target_dir or new_work_dir(spark, "hdfs_lines_to_topic_receipts")
+    before = end_offsets_snapshot(spark, target, topic)
     rows = assign_offsets(lines, "seq", partitions, prior_ends=before)
     append_records(rows, target, topic)
     written = read_back(spark, target, topic)
@@ -138,10 +142,18 @@ def hdfs_lines_to_topic_receipts(spark: SparkSession, data_dir: str, topic: str
 
 
 def publish_lines(spark: SparkSession, data_dir: str, topic: str = "landing.all",
-                  target_dir: str | None = None) -> DataFrame:
-    """Publish every line of every landed file as a keyless record; read the topic back."""
+                  target_dir: str | None = None, kafka_bootstrap: str | None = None, acks: str | None = None,
+                  retries: int | None = None) -> DataFrame:
+    """Publish every line of every landed file as a keyless record; read the records back.
+
+    With ``kafka_bootstrap`` they go to a broker with the given delivery
+    settings (None keeps the client's defaults); a failed send fails the job.
+    """
+    lines = numbered_file_lines(tables.landed_files(spark, data_dir))
+    if kafka_bootstrap:
+        return kafka.publish_with_receipts(lines, kafka_bootstrap, topic, acks, retries).select(
+            "topic", F.lit(None).cast("string").alias("key"), "value")
     target = target_dir or new_work_dir(spark, "publish_lines")
-    lines = number_lines(file_lines(tables.landed_files(spark, data_dir)))
     append_records(assign_offsets(lines, "seq", 1), target, topic)
     return read_back(spark, target, topic).select("topic", "key", "value")
 

@@ -35,11 +35,10 @@ def split_lines(content: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_END))
 
 
-def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """One row per line: ``path, line_no`` (1-based in its file) and ``value``."""
-    exploded = files.select(path, F.posexplode(split_lines(F.col(content))).alias("pos", "value"))
-    return exploded.select(F.col(path).alias("path"), (F.col("pos") + 1).cast("long").alias("line_no"),
-                           "value")
+def file_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """One row per line: ``path, line_no`` (1-based in its file) and ``value``, and columns to ``keep``."""
+    exploded = files.select("path", *keep, F.posexplode(split_lines(F.col("content"))).alias("pos", "value"))
+    return exploded.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "value", *keep)
 
 
 def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def finish(query) -> None:
         raise query.exception()
 
 
-def _print_top(df: DataFrame, key: str, batch_id: int, n: int = 10) -> None:
+def print_top_rows(df: DataFrame, key: str, batch_id: int, n: int = 10) -> None:
     top = df.orderBy(F.col("cnt").desc(), F.col(key)).limit(n).collect()
     print(f"-- batch {batch_id}: " + ", ".join(f"({r[key]!r},{r['cnt']})" for r in top))
 
@@ -91,7 +91,7 @@ def start_live_word_count(spark: SparkSession, table_dir: str | DataFrame, state
         counts = count_by(lines.select(F.explode(words("text")).alias("word")), "word").persist()
         write_batch(counts, out, batch_id)
         if print_top:
-            _print_top(counts, "word", batch_id)
+            print_top_rows(counts, "word", batch_id)
         counts.unpersist()
 
     return run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger)
@@ -127,7 +127,7 @@ def start_live_ip_count(spark: SparkSession, table_dir: str | DataFrame, state_d
                                F.count(F.lit(1)).alias("records")), dropped, batch_id)
         fields.unpersist()
         if print_top:
-            _print_top(counts, "ip", batch_id)
+            print_top_rows(counts, "ip", batch_id)
         counts.unpersist()
 
     return run(stream, f"{state_dir}/checkpoint", batch, trigger=trigger)

@@ -18,6 +18,12 @@ def test_profile_problems():
     assert profile_problem('{"user": "u1"', "u1") == "invalid_json"
     assert profile_problem("{'user': 'u1'}", "u1") == "invalid_json"
     assert profile_problem('{"user": NaN}', "u1") == "invalid_json"
+    deep = "[" * 60_000 + "]" * 60_000
+    assert profile_problem('{"user": "u1", "x": %s}' % deep, "u1") is None
+    assert profile_problem('{"user": "u2", "x": %s}' % deep, "u1") == "key_mismatch"
+    assert profile_problem(deep, "u1") == "not_object"
+    for broken in ('{"user": "u1", "x": %s]}', '{"user": "u1", "x": %s} 1', '{"user": "u1", "x" %s}'):
+        assert profile_problem(broken % deep, "u1") == "invalid_json"
     assert profile_problem('{"user": "u1"} x', "u1") == "invalid_json"
     assert profile_problem('["u1"]', "u1") == "not_object"
     assert profile_problem('{"user": "u2"}', "u1") == "key_mismatch"
