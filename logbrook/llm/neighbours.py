@@ -2,8 +2,9 @@
 
 Equal vectors are one node, which knows as many of its row ids as a result can
 hold.  Shards hold a bounded number of nodes and are built side by side; each is
-one row of an index table.  Queries travel in blocks to every shard, and
-each query's best rows over all shards are its result.
+one row of an index table.  Queries travel in blocks to every shard, which is
+loaded once and answers one block after the other, and each query's best rows
+over all shards are its result.
 """
 
 from __future__ import annotations
@@ -72,17 +73,21 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 10, degree: int = 16,
             .groupBy("block", "size").agg(F.collect_list("vec_id").alias("query_ids"),
                                           F.flatten(F.collect_list("vector")).alias("queries"))
             .join(shards, "size").select("shard", "block", "query_ids", "queries"))
-    work = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(sent, ["shard", "block"])
+    # Each shard, followed by the blocks of queries for it.
+    work = (index.withColumn("block", F.lit(-1).cast("long")).unionByName(sent, allowMissingColumns=True)
+            .repartition(max(1, shards.count()), "shard").sortWithinPartitions("shard", "block"))
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, ids, links = np.empty((0, 0)), [], []
         for batch in batches:
             for row in range(batch.num_rows):
-                size = batch.column("size")[row].as_py()
-                vectors, queries = (np.array(batch.column(name)[row].values).reshape(-1, size)
-                                    for name in ("vectors", "queries"))
-                ids = batch.column("ids")[row].as_py()
-                links = [np.array(level.values) for level in batch.column("links")[row]]
-                links = [level.reshape(-1, degree * (1 if at else 2)) for at, level in enumerate(links)]
+                if batch.column("block")[row].as_py() < 0:
+                    vectors = np.array(batch.column("vectors")[row].values).reshape(-1, batch.column("size")[row].as_py())
+                    ids = batch.column("ids")[row].as_py()
+                    links = [np.array(level.values) for level in batch.column("links")[row]]
+                    links = [level.reshape(-1, degree * (1 if at else 2)) for at, level in enumerate(links)]
+                    continue
+                queries = np.array(batch.column("queries")[row].values).reshape(-1, vectors.shape[1])
                 found = []
                 for query_id, query in zip(batch.column("query_ids")[row].as_py(), queries):
                     near = [(float(np.sqrt(square)), vec_id)
@@ -94,8 +99,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 10, degree: int = 16,
                                        pa.array(score, pa.float64())], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (work.select("size", "vectors", "ids", "links", "query_ids", "queries")
-            .mapInArrow(answered, "query_id long, vec_id long, score double")
+    return (work.mapInArrow(answered, "query_id long, vec_id long, score double")
             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -3,6 +3,8 @@
 import math
 
 import numpy as np
+import pytest
+from logbrook.llm import neighbours
 from logbrook.llm.bit_planes import close_pairs
 from logbrook.llm.neighbours import nearest
 from logbrook.llm.vector_links import vector_links
@@ -36,7 +38,10 @@ def test_links_equal_all_pairs(spark):
     assert vector_links(table.limit(0)).count() == 0
 
 
-def test_nearest_recall_and_exact_scores(spark):
+@pytest.mark.parametrize("nodes,block", [(neighbours.SHARD_NODES, neighbours.BLOCK_QUERIES), (60, 7)])
+def test_nearest_recall_and_exact_scores(spark, monkeypatch, nodes, block):
+    monkeypatch.setattr(neighbours, "SHARD_NODES", nodes)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", block)
     made = rows()
     vectors = np.array([r[1] for r in made])
     table = spark.createDataFrame([*made, *ODD], SCHEMA)
@@ -51,6 +56,9 @@ def test_nearest_recall_and_exact_scores(spark):
         hits += len({r[1] for r in own} & set(np.lexsort((np.arange(len(made)), apart))[:10].tolist()))
     assert hits >= .95 * len(made)
     assert len({r.query_id for r in found}) == len(made) // 10
+    assert nearest(table.limit(0), table.limit(0)).count() == 0
+    few = nearest(table.where("vec_id < 3"), table.where("vec_id = 0"))
+    assert sorted(r.rank for r in few.collect()) == [1, 2]
 
 
 def test_bit_planes_find_exactly_the_close_pairs():
