@@ -11,13 +11,15 @@ from logbrook.session import new_work_dir
 from logbrook.sources.files import file_lines, line_end_style, split_lines
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, *order: str) -> DataFrame:
     """Add ``seq``: 0-based position over all lines, by path then line number.
 
+    Columns of the file in ``order`` come before the path.
+
     Per-file line counts form a small table (one row per file); their prefix
     sums give each file's first ``seq``, so lines are never globally sorted.
     """
-    bases = _first_numbers(lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n")))
+    bases = _first_numbers(lines.groupBy("path", *order).agg(F.count(F.lit(1)).alias("_n")), *order)
     return _numbered(lines.join(bases, "path"))
 
 
@@ -31,8 +33,8 @@ def numbered_file_lines(files: DataFrame) -> DataFrame:
     return _numbered(file_lines(files.join(_first_numbers(counts), "path"), "_base"))
 
 
-def _first_numbers(counts: DataFrame) -> DataFrame:
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+def _first_numbers(counts: DataFrame, *order: str) -> DataFrame:
+    before = Window.orderBy(*order, "path").rowsBetween(Window.unboundedPreceding, -1)
     return counts.select("path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
 
 

@@ -90,12 +90,12 @@ def numbered_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     return number_split_lines(raw)
 
 
-def number_split_lines(raw: DataFrame) -> DataFrame:
-    """``line_no`` from ``path, block, _id`` as produced by a split file scan."""
+def number_split_lines(raw: DataFrame, *keep: str) -> DataFrame:
+    """``line_no`` from ``path, block, _id`` as produced by a split file scan, and columns to ``keep``."""
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = splits.select("path", "block", "_first",
                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     return (raw.join(bases, ["path", "block"])
             .select("path", (F.col("_base") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
-                    "value"))
+                    "value", *keep))

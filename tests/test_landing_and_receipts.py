@@ -1,5 +1,6 @@
 """Landed files published as they arrive, and delivery receipts.  All rows are made up."""
 
+import os
 import shutil
 from collections import Counter
 
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from logbrook.plans import publish
 from logbrook.sinks import kafka
+from logbrook.sinks.topic_table import read_topic_table
 from logbrook.streaming import landing
+from logbrook.streaming.files import ingest_landing
 from logbrook.streaming.jobs import AVAILABLE_NOW, finish
 
 
@@ -55,3 +58,35 @@ def test_receipts_from_a_broker_hold_only_the_records_of_the_run(spark, sf_small
     assert sent["options"]["kafka.acks"] == "all" and sent["options"]["kafka.retries"] == "0"
     assert publish.publish_lines(spark, sf_small, "t", kafka_bootstrap="broker.invalid:9092").columns == ["topic", "key", "value"]
     assert "kafka.acks" not in sent["options"]
+
+
+def test_many_small_files_are_published_in_one_batch_and_once_when_it_is_repeated(spark, tmp_path):
+    landing, table, state = (str(tmp_path / name) for name in ("landing", "topic", "state"))
+    os.makedirs(landing)
+    expected = set()
+
+    def land(name, lines, time):
+        with open(f"{landing}/{name}", "w") as out:
+            out.write("\n".join(lines))
+        os.utime(f"{landing}/{name}", (time, time))
+        expected.update((name, n, line) for n, line in enumerate(lines, 1))
+
+    def ingest():
+        rows = ingest_landing(spark, landing, table, "t", state, partitions=2).collect()
+        assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.value) for r in rows) == sorted(expected)
+
+    def batches():
+        return sorted(int(name) for name in os.listdir(f"{state}/checkpoint/commits") if name.isdigit())
+
+    for k in range(5):  # later names are older
+        land(f"f{k}", [f"{k}-{n}" for n in range(k + 1)], 1_000_000 - k)
+    ingest()
+    assert batches() == [0]
+    first = read_topic_table(spark, table).where("offset = 0 and partition = 0").first()
+    assert bytes(first.value) == b"4-0"
+    land("late", ["x", "", "y"], 1_000_100)
+    ingest()
+    for name in ("1", ".1.crc"):  # made up: the job stopped after it wrote the lines, before it saved that it had
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    ingest()
+    assert batches() == [0, 1]
