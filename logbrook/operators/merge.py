@@ -1,7 +1,7 @@
 """Idempotent merges into tables stored as Parquet folders.
 
 Without a transactional table format, a merge that only inserts new keys is
-an anti-join followed by an append: rerunning it with the same batch finds
+a search for the keys it holds followed by an append: rerunning it with the same batch finds
 nothing new and appends nothing.  Tables whose rows change on merge are kept
 as numbered snapshots (``v=<n>`` folders, each written as a committed
 attempt); a merge reads the latest snapshot and writes the next one, so a
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ from logbrook.sinks.attempts import committed_children, committed_path, write_co
 #: Most distinct values per partition column used to prune the existing table.
 PRUNE_MAX_VALUES = 10_000
 
+#: Rows of one batch that go into one file of a partitioned table.
+FILE_ROWS = 250_000
+
 
 def read_or_empty(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """A table that grows by appends; empty while nothing has been written."""
@@ -40,31 +43,42 @@ def insert_new(table_dir: str, batch: DataFrame, keys: Sequence[str],
     """Append the rows of ``batch`` whose key is not yet in the table (each key once).
 
     When the table is partitioned, only the partitions the batch touches are
-    read for the anti-join: the batch's distinct partition values (a short
+    read for their keys: the batch's distinct partition values (a short
     list, checked against a bound) become filters on the partition columns,
     which Spark applies by listing only those folders.
+
+    Rows meet the keys that the table holds where they are written: one shuffle
+    brings together what belongs in one file, and one sort finds the copies and
+    orders the rows for the writer.  So a folder gets a new file for every
+    ``FILE_ROWS`` rows, not one from every task.
     """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(keys)).persist()
+    spark, files = batch.sparkSession, 1
+    rows = batch.withColumn("_held", F.lit(False))
+    touched = []
+    if partition_by:
+        touched = (batch.groupBy(*partition_by).count().orderBy(F.desc("count")).limit(PRUNE_MAX_VALUES + 1).collect())
+        files = -(-touched[0]["count"] // FILE_ROWS) if touched else 1
     try:
         existing = spark.read.schema(batch.schema).parquet(table_dir)
-        if partition_by:
-            touched = fresh.select(*partition_by).distinct().limit(PRUNE_MAX_VALUES + 1).collect()
-            if len(touched) <= PRUNE_MAX_VALUES:
-                for i, col in enumerate(partition_by):
-                    values = {r[i] for r in touched}
-                    cond = F.col(col).isin(sorted((v for v in values if v is not None), key=str))
-                    existing = existing.where(cond | F.col(col).isNull() if None in values else cond)
-        new_rows = fresh.join(existing.select(*keys), list(keys), "left_anti")
+        if len(touched) <= PRUNE_MAX_VALUES:
+            for i, col in enumerate(partition_by):
+                values = {r[i] for r in touched}
+                cond = F.col(col).isin(sorted((v for v in values if v is not None), key=str))
+                existing = existing.where(cond | F.col(col).isNull() if None in values else cond)
+        held = [F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema]
+        rows = rows.unionByName(existing.select(*held, F.lit(True).alias("_held")))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        new_rows = fresh
-    writer = new_rows.write.mode("append")
+    order = [*(c for c in partition_by if c in keys), "_file", *(k for k in keys if k not in partition_by)]
+    rows = rows.withColumn("_file", F.pmod(F.xxhash64(*keys), F.lit(files)))
+    if partition_by:
+        rows = rows.repartition(*partition_by, "_file")
+    first = F.row_number().over(Window.partitionBy(*order).orderBy(F.desc("_held")))
+    writer = rows.withColumn("_copy", first).where("_copy = 1 and not _held").select(*batch.columns).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_dir)
-    fresh.unpersist()
 
 
 def versions(spark: SparkSession, table_dir: str) -> list[int]:

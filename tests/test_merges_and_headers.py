@@ -57,3 +57,18 @@ def test_valid_profiles_pass_on_whole(spark):
 
 def test_numbers_of_any_length_are_json():
     assert profile_problem('{"user": "u1", "n": ' + "9" * 5000 + "}", "u1") is None
+
+
+def test_a_merge_writes_one_file_per_folder_and_each_key_once(spark, tmp_path):
+    table = str(tmp_path / "t")
+    keep = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for upto in (100, 150):  # the second batch repeats the first
+            rows = spark.range(upto).selectExpr("id % 2 AS part", "id", "cast(cast(id AS STRING) AS BINARY) AS v")
+            insert_new(table, rows.union(rows), ["part", "id"], partition_by=["part"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", keep)
+    merged = spark.read.parquet(table)
+    assert merged.count() == merged.select("id").distinct().count() == 150
+    assert [len(list((tmp_path / "t" / f"part={p}").glob("*.parquet"))) for p in (0, 1)] == [2, 2]
