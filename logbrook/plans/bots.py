@@ -30,7 +30,12 @@ FEATURES = ["log_requests", "path_ratio", "log_vhosts", "log_agents", "share_4xx
 
 
 def client_features(req: DataFrame) -> DataFrame:
-    """One row per client IP with numeric behaviour features."""
+    """One row per client IP with numeric behaviour features.
+
+    Distinct values are counted exactly: a sketch per client, some kilobytes in
+    every group that a task holds, takes far more memory than the few numbers
+    that are kept here.
+    """
     n = F.count(F.lit(1))
 
     def share(cond):
@@ -38,7 +43,7 @@ def client_features(req: DataFrame) -> DataFrame:
 
     agg = req.groupBy("client_ip").agg(
         n.alias("requests"),
-        F.approx_count_distinct("path", 0.02).alias("paths"),
+        F.count_distinct("path").alias("paths"),
         F.count_distinct("vhost").alias("vhosts"),
         F.count_distinct("user_agent").alias("agents"),
         share(F.col("status").between(400, 499)).alias("share_4xx"),
@@ -48,7 +53,7 @@ def client_features(req: DataFrame) -> DataFrame:
         share(F.col("method") == "HEAD").alias("share_head"),
         share(F.col("method") == "POST").alias("share_post"),
         share(F.col("user_agent").rlike(AGENT_WORDS)).alias("share_agent_words"),
-        F.count_distinct(F.hour("event_time")).alias("hours"),
+        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("event_time")))).alias("hours"),
         share(F.col("path").startswith("/static/")).alias("share_static"),
         share(F.col("path").startswith("/search")).alias("share_search"))
     return agg.select(

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from logbrook.plans import access, archive, clients, groups, words
+from logbrook.plans import access, archive, bots, clients, groups, words
 from logbrook.sinks import kafka
 
 
@@ -73,3 +73,12 @@ def test_command_line_runner_writes_a_job_result(spark, sf_small, tmp_path):
     assert spark.read.parquet(out).count() == archive.partition_skew_report(spark, sf_small).count()
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_paths_of_a_client_are_counted_exactly(spark):
+    # Requests made up for the test: every client asks for 1000 different pages, twice each.
+    requests = spark.range(10_000).selectExpr(
+        "concat('10.0.0.', id % 5) AS client_ip", "concat('/p', id div 10) AS path", "'h' AS vhost", "'a' AS user_agent", "200 AS status",
+        "1L AS duration_ms", "cast(null AS STRING) AS referer", "'GET' AS method", "timestamp_seconds(id % 7 * 3600) AS event_time")
+    found = bots.client_features(requests).select("requests", "path_ratio", "hour_spread").distinct().collect()
+    assert [tuple(row) for row in found] == [(2000, 0.5, 7 / 24)]
