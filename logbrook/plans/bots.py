@@ -28,6 +28,9 @@ FEATURES = ["log_requests", "path_ratio", "log_vhosts", "log_agents", "share_4xx
             "log_mean_duration", "share_no_referer", "share_head", "share_post", "share_agent_words",
             "hour_spread", "share_static", "share_search"]
 
+#: What the features are made from.
+REQUEST_COLUMNS = ["client_ip", "event_time", "vhost", "method", "path", "status", "referer", "user_agent", "duration_ms"]
+
 
 def client_features(req: DataFrame) -> DataFrame:
     """One row per client IP with numeric behaviour features.
@@ -79,7 +82,7 @@ def stable_layout(df: DataFrame, key: str = "client_ip") -> DataFrame:
 
 
 def labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = client_features(requests(spark, data_dir))
+    feats = client_features(requests(spark, data_dir, *REQUEST_COLUMNS))
     labels = resolve_labels(tables.client_verdicts(spark, data_dir)).select(
         F.col("ip").alias("client_ip"), F.col("is_bot").cast("double").alias("label"))
     return stable_layout(feats.join(labels, "client_ip", "left"))
@@ -122,7 +125,7 @@ def bot_client_classifier(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def client_behavior_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
     """Group client IPs into ``k`` behaviour clusters (k-means on standardised features)."""
-    feats = stable_layout(client_features(requests(spark, data_dir))).persist()
+    feats = stable_layout(client_features(requests(spark, data_dir, *REQUEST_COLUMNS))).persist()
     shown = ["requests", *[c for c in FEATURES if c != "log_requests"]]
     if feats.isEmpty():
         return feats.select("client_ip", F.lit(None).cast("int").alias("cluster"), *shown)
