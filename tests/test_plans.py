@@ -1,11 +1,14 @@
 """Physical plans: filters reach the scan, no Python in the hot path, no pairing of all rows."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from logbrook.plans import access, archive, bots, clients, groups, words
 from logbrook.sinks import kafka
+from logbrook.sources.topics import TOPIC_TABLE_SCHEMA
+from logbrook.streaming import enrich
 
 
 def plan_text(df):
@@ -82,3 +85,21 @@ def test_paths_of_a_client_are_counted_exactly(spark):
         "1L AS duration_ms", "cast(null AS STRING) AS referer", "'GET' AS method", "timestamp_seconds(id % 7 * 3600) AS event_time")
     found = bots.client_features(requests).select("requests", "path_ratio", "hour_spread").distinct().collect()
     assert [tuple(row) for row in found] == [(2000, 0.5, 7 / 24)]
+
+
+def test_enriched_requests_are_numbered_once(spark, tmp_path, monkeypatch):
+    table, plans, write = str(tmp_path / "t"), [], enrich.write_committed
+
+    def noting(parts, target):
+        plans.append(parts["rows"]._jdf.queryExecution().analyzed().toString())
+        return write(parts, target)
+
+    monkeypatch.setattr(enrich, "write_committed", noting)
+    # An access line made up for the test.
+    line = b"r1\t2026-03-02 00:00:00\th\tGET / HTTP/1.1\t10.0.0.1\t200\t5\t-\ta\t1"
+    record = (0, None, line, dt.datetime(2026, 3, 2), 0, None, "web.access", 0)
+    spark.createDataFrame([record], TOPIC_TABLE_SCHEMA).write.partitionBy("topic", "partition").parquet(table)
+    ranges = spark.createDataFrame([], "range_id LONG, first_num LONG, last_num LONG, owner STRING, country STRING")
+    verdicts = spark.createDataFrame([], "ip STRING, is_bot INT, labeled_at TIMESTAMP, labeler STRING")
+    assert enrich.publish_enriched_access(spark, table, ranges, verdicts, str(tmp_path / "s")).count() == 1
+    assert [plan.count("row_number()") for plan in plans] == [1]
