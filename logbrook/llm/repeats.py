@@ -32,9 +32,12 @@ SYMBOLS, STEPS = 8, 2
 #: Passages of a text that are hashed at a time, and starts in a stretch at most.
 AT_ONCE, STRETCH = 1 << 20, 2_048
 
-#: Bytes whose suffixes a task orders at a time, about.  A hash whose stretches may be longer is crowded.
+#: A hash whose stretches may have more bytes than this is crowded.
 SORTED_BYTES = 2_000_000
 
+#: Bytes of smaller groups whose suffixes a task orders at a time, about.
+AT_A_TIME = 500_000
+
 _ODD = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 
@@ -81,21 +84,35 @@ def _chosen(hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
     return np.flatnonzero(hashes == _sliding(np.concatenate([edge, least, edge]), reach + 1, np.maximum))
 
 
+def _turns(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and after last start of neighbouring passages with the same smallest hash."""
+    turns = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    return turns, np.append(turns[1:], len(least))
+
+
 def anchors(data: np.ndarray, length: int, most: int) -> np.ndarray:
-    """The smallest hashes of all passages, each listed for every place where it stands, up to ``most`` times."""
-    found = [hashes[_chosen(hashes, least)] for _, hashes, least in _passages(data, length)]
-    if not found:
+    """The smallest hashes of all passages, each listed for every ``length`` bytes of its stretches, up to ``most`` times.
+
+    One that stands at several places is listed twice at least.
+    """
+    places, owners, sizes = [], [], []
+    for _, hashes, least in _passages(data, length):
+        first, end = _turns(least)
+        places.append(hashes[_chosen(hashes, least)])
+        owners.append(least[first])
+        sizes.append((end - first + length - 1) // length)
+    if not places:
         return np.empty(0, np.uint64)
-    values, counts = np.unique(np.concatenate(found), return_counts=True)
-    return np.repeat(values, np.minimum(counts, most))
+    values, counts = np.unique(np.concatenate(places), return_counts=True)
+    lengths = np.bincount(np.searchsorted(values, np.concatenate(owners)), np.concatenate(sizes), len(values))
+    return np.repeat(values, np.minimum(np.maximum(np.minimum(counts, 2), lengths.astype(np.int64)), most))
 
 
 def stretches(data: np.ndarray, length: int, shared: np.ndarray) -> list[tuple[int, int, int]]:
     """(hash, first, after last) start of neighbouring passages whose smallest hash is one of ``shared``."""
     found = []
     for start, _, least in _passages(data, length):
-        turns = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        ends = np.append(turns[1:], len(least))
+        turns, ends = _turns(least)
         own = np.isin(least[turns], shared)
         for anchor, low, high in zip(least[turns[own]].view(np.int64).tolist(), turns[own].tolist(), ends[own].tolist()):
             found += [(anchor, start + x, start + min(x + STRETCH, high)) for x in range(low, high, STRETCH)]
@@ -157,7 +174,7 @@ def _sorted_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
             if anchor != last:
                 close()
                 last = anchor
-                if size >= SORTED_BYTES:
+                if size >= AT_A_TIME:
                     yield decided()
             same_hash.setdefault((own, more), [text, 0])[1] += n
     close()
@@ -209,7 +226,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     if length < 2 * SYMBOLS or length % SYMBOLS or length > 4096:
         raise ValueError(f"a passage has up to 4096 bytes, a multiple of {SYMBOLS}")
     key = ["text_hash", "more_hash"]
-    crowd = max(2, SORTED_BYTES // (2 * length))  # a place adds a stretch of about 1.5 passages
+    crowd = max(2, SORTED_BYTES // (2 * length))  # what is listed once has less than two passages
     texts = id_and_text(docs, id_col, text_col).select(
         "doc_id", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64(F.lit(1), "text").alias("more_hash"))
 
@@ -278,15 +295,29 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
             yield table(list(distinct.values()), ["anchor", *OWN, "n", "bytes"])
 
     def with_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hash of every passage of distinct stretches."""
+        """The hash of every passage of distinct stretches, once a stretch, at its first start.
+
+        ``n`` counts all its places in the copies of the stretch, so a long run of one character adds one row.
+        """
         for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
-            passages = [_hashes(np.frombuffer(part.as_py(), np.uint8), length).view(np.int64) for part in batch.column("bytes")]
-            sizes = [len(own) for own in passages]
-            names = ["anchor", *OWN, "n"]
-            yield pa.record_batch(
-                [*(pa.array(np.repeat(batch.column(name).to_numpy(), sizes)) for name in names),
-                 pa.array(np.concatenate(passages)), pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]))],
-                [*names, "passage", "start"])
+            found = [np.unique(_hashes(np.frombuffer(part.as_py(), np.uint8), length).view(np.int64),
+                               return_index=True, return_counts=True) for part in batch.column("bytes")]
+            sizes = [len(own) for own, _, _ in found]
+            passages, starts, times = (np.concatenate(column) for column in zip(*found))
+            anchor, *own, n = (np.repeat(batch.column(name).to_numpy(), sizes) for name in ["anchor", *OWN, "n"])
+            yield pa.record_batch([pa.array(c) for c in (anchor, *own, n * times, passages, starts.astype(np.int32))],
+                                  ["anchor", *OWN, "n", "passage", "start"])
+
+    def repeated_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The starts that need no comparison: all of a stretch with copies, and passages that stand in one twice."""
+        for batch in batches:
+            found = []
+            for n, part in zip(batch.column("n").to_pylist(), batch.column("bytes")):
+                _, passage, times = np.unique(_hashes(np.frombuffer(part.as_py(), np.uint8), length),
+                                              return_inverse=True, return_counts=True)
+                found.append(np.flatnonzero(n * times[passage] > 1).astype(np.int32))
+            yield pa.record_batch([*(batch.column(name) for name in OWN), pa.array(found, pa.list_(pa.int32()))],
+                                  [*OWN, "repeated"])
 
     def distinct_stretches(column: str) -> DataFrame:
         return suspects.where(F.size(column) > 0).select(*key, "text", column).mapInArrow(
@@ -297,7 +328,8 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
                            "own_hash long, own_more long, repeated array<int>"))
     crowds = stored(distinct_stretches("crowded").groupBy("anchor", *OWN).agg(
         F.sum("n").alias("n"), F.first("bytes").alias("bytes")), "crowds")
-    copied_whole = crowds.where("n > 1").select(*OWN, F.sequence(F.lit(0), F.octet_length("bytes") - length).alias("repeated"))
+    known_within = crowds.mapInArrow(repeated_within, "own_hash long, own_more long, repeated array<int>").where(
+        F.size("repeated") > 0)
     passages = crowds.mapInArrow(
         with_passages, "anchor long, own_hash long, own_more long, n long, passage long, start int")
     beside = stored(passages.repartitionByRange(F.col("anchor"), F.col("passage"), F.col("own_hash"), F.col("start"))
@@ -313,7 +345,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
                .groupBy(OWN).agg(F.collect_list("start").alias("repeated")))
     per_text = (suspects.select(*key, "text", F.concat("shared", "crowded").alias("all"))
                 .mapInArrow(places_of, "text_hash long, more_hash long, at long, own_hash long, own_more long")
-                .join(ordered.union(copied_whole).union(counted), OWN).groupBy(key)
+                .join(ordered.union(known_within).union(counted), OWN).groupBy(key)
                 .agg(F.collect_list(F.struct("at", "repeated")).alias("stretches")))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

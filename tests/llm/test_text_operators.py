@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from logbrook.llm import licenses, packing, pieces, quality, repeats, simhash, simple8b, token_counts, token_files
@@ -194,6 +195,43 @@ def test_a_common_passage_is_not_ordered_in_one_task(spark, monkeypatch):
         assert (row.n_removed, row.kept_sha256) == (len(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_a_long_run_of_one_character_is_compared_once(spark, monkeypatch):
+    length, most = 200, 20
+    # Made up: rules of different length, drawn with one character.
+    texts = [chr(97 + k) + "-" * (900 + k) + chr(65 + k) for k in range(12)]
+    assert len(repeats.anchors(np.frombuffer(b"-" * 3000, np.uint8), length, 5000)) <= 3000 // length
+    neighbours = repeats._equal_neighbours
+
+    def watched(batches, columns):
+        def seen():
+            met = Counter()
+            for batch in batches:
+                met.update(zip(*(batch.column(name).to_pylist() for name in ("own_hash", "own_more", "passage"))))
+                assert max(met.values(), default=0) <= 1
+                yield batch
+        return neighbours(seen(), columns)
+
+    monkeypatch.setattr(repeats, "_equal_neighbours", watched)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", most * 2 * length)
+    rows = repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"), length).collect()
+    assert {row.doc_id: row.n_removed for row in rows} == {k: 900 + k for k in range(12)}
+
+
+def test_small_groups_are_ordered_a_few_at_a_time(monkeypatch):
+    draw, length, ordered = random.Random(9), 200, []
+    starts = repeats.repeated_starts
+
+    def watched(texts, counts, length):
+        ordered.append(sum(map(len, texts)))
+        return starts(texts, counts, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", watched)
+    rows = [(k // 2, k, 0, 1, draw.randbytes(1000)) for k in range(1600)]
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows)], ["anchor", *repeats.OWN, "n", "bytes"])
+    assert sum(found.num_rows for found in repeats._sorted_stretches(iter([batch]), length)) == 0
+    assert sum(ordered) == 1_600_000 and max(ordered) < 600_000
+
+
 def test_repeated_rows_are_cut_once_each(spark):
     draw = random.Random(6)
     one, two, other = ("".join(draw.choices("abcdefg ", k=400)) for _ in range(3))
